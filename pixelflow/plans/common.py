@@ -12,5 +12,10 @@ AS_OF_MS = AS_OF * 1000
 
 
 def membership(spark: SparkSession, root: str) -> DataFrame:
-    """Site-segment membership rebuilt from the whole hit log."""
+    """Site-segment membership rebuilt from the whole hit log, canonical host only."""
     return seg.segment_membership(read_table(spark, root, "site_hit"))
+
+
+def any_host_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Segment membership from hits on every tracking host, as the overlap report counts it."""
+    return seg.segment_membership(read_table(spark, root, "site_hit"), host=None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelflow.operators import experiments as ex
-from pixelflow.plans.common import AS_OF_MS, membership
+from pixelflow.plans.common import AS_OF_MS, any_host_membership, membership
 from pixelflow.sources.state import quarantine, snapshot
 from pixelflow.sources.tables import read_table
 
@@ -57,7 +57,7 @@ def arm_segment_overlap(spark: SparkSession, root: str, segments=MEASURED_SEGMEN
 
 def experiment_overlap_report(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: T and C users of every campaign and strategy reaching every site segment."""
-    return ex.experiment_overlap(arms_table(spark, root), membership(spark, root))
+    return ex.experiment_overlap(arms_table(spark, root), any_host_membership(spark, root))
 
 
 def triple_overlap(spark: SparkSession, root: str, targeting=TARGETING_SEGMENT, measured=TRIPLE_MEASURED) -> DataFrame:
@@ -122,3 +122,184 @@ def id_split(spark: SparkSession, root: str, segment: str = SPLIT_SEGMENT) -> Da
     clean = _clean_arms(spark, root, arms_table(spark, root))
     return ex.id_split(clean, membership(spark, root), segment)
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the log tables registered as views under their own names. They state
+# the same results record by record (row numbers, window functions) rather than through the
+# closed forms used above, and the tests compare both.
+
+# A cookie text decoded to its hex uid (NULL when it is not base64 of 16 bytes).
+_DECODE = """CASE WHEN regexp_full_match(rpad(translate({c}, ' -_', '++/'),
+        (ceil(length({c}) / 4) * 4)::INT, '='), '[A-Za-z0-9+/]{{22}}==')
+    THEN regexp_replace(hex(from_base64(rpad(translate({c}, ' -_', '++/'),
+        (ceil(length({c}) / 4) * 4)::INT, '='))), '(..)(..)(..)(..)', '\\4\\3\\2\\1', 'g') END"""
+
+# Campaign arms: the first record that differs from the first arm makes the user dirty.
+CAMPAIGN_ARMS_SQL = """
+WITH rec AS (
+  SELECT entity_id, uid, arm, at_ms, seq,
+         row_number() OVER (PARTITION BY entity_id, uid ORDER BY at_ms, seq) AS rn,
+         first_value(arm) OVER (PARTITION BY entity_id, uid ORDER BY at_ms, seq) AS a0
+  FROM assignment WHERE level = 'C' AND uid <> '-' AND arm IN ('T', 'C', 'N')
+), s AS (
+  SELECT entity_id, uid, min(rn) FILTER (WHERE arm <> a0) AS crn, max(rn) AS lrn
+  FROM rec GROUP BY entity_id, uid
+)
+SELECT r.entity_id, r.uid,
+       CASE WHEN s.crn IS NOT NULL THEN 'dirty' ELSE r.a0 END AS arm, r.at_ms
+FROM rec r JOIN s ON r.entity_id = s.entity_id AND r.uid = s.uid AND r.rn = coalesce(s.crn, s.lrn)
+"""
+
+_PARENT_CONFLICTS = """
+pc_rec AS (
+  SELECT entity_id, uid, arm, at_ms, seq,
+         first_value(arm) OVER (PARTITION BY entity_id, uid ORDER BY at_ms, seq) AS a0
+  FROM assignment WHERE level = 'C' AND uid <> '-' AND arm IN ('T', 'C', 'N')
+), pconf AS (
+  SELECT entity_id AS campaign_id, uid, arg_min(at_ms, (at_ms, seq)) AS p_at,
+         arg_min(seq, (at_ms, seq)) AS p_seq
+  FROM pc_rec WHERE arm <> a0 GROUP BY entity_id, uid
+)"""
+
+# Strategy arms: anchor, own conflict, records inherited after the campaign's conflict, and
+# the extra N row, each found by record number.
+STRATEGY_ARMS_SQL = (
+    "WITH"
+    + _PARENT_CONFLICTS
+    + """,
+rec AS (
+  SELECT a.entity_id, a.uid, a.arm, a.at_ms, a.seq,
+         row_number() OVER (PARTITION BY a.entity_id, a.uid ORDER BY a.at_ms, a.seq) AS rn,
+         coalesce(p.p_at IS NOT NULL AND (a.at_ms > p.p_at OR (a.at_ms = p.p_at AND a.seq > p.p_seq)), false) AS inh
+  FROM assignment a
+  LEFT JOIN hierarchy h ON h.strategy_id = a.entity_id
+  LEFT JOIN pconf p ON p.campaign_id = h.campaign_id AND p.uid = a.uid
+  WHERE a.level = 'TS' AND a.uid <> '-' AND a.arm IN ('T', 'C', 'N')
+), anc AS (
+  SELECT entity_id, uid, min(rn) FILTER (WHERE arm IN ('T', 'C')) AS arn FROM rec GROUP BY entity_id, uid
+), anc2 AS (
+  SELECT k.entity_id, k.uid, k.arn, r.arm AS aarm
+  FROM anc k LEFT JOIN rec r ON r.entity_id = k.entity_id AND r.uid = k.uid AND r.rn = k.arn
+), s AS (
+  SELECT r.entity_id, r.uid, max(r.rn) AS lrn,
+         min(r.rn) FILTER (WHERE k.arn IS NOT NULL AND r.rn > k.arn AND r.arm <> k.aarm) AS own_rn,
+         max(r.rn) FILTER (WHERE r.inh) AS inh_last,
+         min(r.rn) FILTER (WHERE r.inh) AS inh_first,
+         any_value(k.arn) AS arn, any_value(k.aarm) AS aarm
+  FROM rec r JOIN anc2 k ON k.entity_id = r.entity_id AND k.uid = r.uid
+  GROUP BY r.entity_id, r.uid
+), main AS (
+  SELECT entity_id, uid,
+         CASE WHEN inh_last IS NOT NULL OR own_rn IS NOT NULL THEN 'dirty' ELSE aarm END AS arm,
+         coalesce(inh_last, own_rn, lrn) AS at_rn
+  FROM s WHERE inh_last IS NOT NULL OR own_rn IS NOT NULL OR arn IS NOT NULL
+), nrow AS (
+  SELECT r.entity_id, r.uid, 'N' AS arm, max(r.rn) AS at_rn
+  FROM rec r JOIN s ON s.entity_id = r.entity_id AND s.uid = r.uid
+  WHERE r.arm = 'N' AND (s.arn IS NULL OR r.rn < s.arn) AND (s.inh_first IS NULL OR r.rn < s.inh_first)
+  GROUP BY r.entity_id, r.uid
+), rows AS (SELECT * FROM main UNION ALL SELECT * FROM nrow)
+SELECT x.entity_id, x.uid, x.arm, r.at_ms
+FROM rows x JOIN rec r ON r.entity_id = x.entity_id AND r.uid = x.uid AND r.rn = x.at_rn
+"""
+)
+
+_ARMS = f"""
+camp AS ({CAMPAIGN_ARMS_SQL}),
+strat AS ({STRATEGY_ARMS_SQL}),
+arms AS (
+  SELECT 'C' AS level, entity_id, uid, arm FROM camp
+  UNION ALL SELECT 'TS' AS level, entity_id, uid, arm FROM strat
+)"""
+
+_ARM_USERS = f"""
+users AS (
+  SELECT DISTINCT level, entity_id, arm, {_DECODE.format(c="uid")} AS uid
+  FROM arms WHERE arm IN ('T', 'C')
+), dusers AS (SELECT * FROM users WHERE uid IS NOT NULL)"""
+
+_HIT_UID = "upper(regexp_replace(CASE WHEN uid_got <> '-' THEN uid_got ELSE nullif(uid_set, '-') END, '^ruid=', ''))"
+
+_CANONICAL_MEMBERS = f"""
+members AS (
+  SELECT DISTINCT segment, {_HIT_UID} AS uid FROM site_hit
+  WHERE host = 'px.adsnet.test' AND segment <> '-' AND {_HIT_UID} IS NOT NULL
+)"""
+
+# Arm sizes over the hierarchy grid of campaigns and strategies, zeros included.
+ARM_SIZES_SQL = f"""
+WITH {_ARMS},
+grid AS (
+  SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
+  UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
+), counts AS (
+  SELECT level, entity_id, arm, count(DISTINCT uid) AS n FROM arms WHERE arm IN ('T', 'C') GROUP BY ALL
+)
+SELECT g.level, g.entity_id, a.arm, coalesce(c.n, 0)::BIGINT AS users
+FROM grid g CROSS JOIN (VALUES ('T'), ('C')) a(arm)
+LEFT JOIN counts c ON c.level = g.level AND c.entity_id = g.entity_id AND c.arm = a.arm
+"""
+
+# The flagship report: every entity with T or C users, both arms, every segment of any host.
+EXPERIMENT_OVERLAP_REPORT_SQL = f"""
+WITH {_ARMS}, {_ARM_USERS},
+members AS (
+  SELECT DISTINCT segment, {_HIT_UID} AS uid FROM site_hit
+  WHERE segment <> '-' AND {_HIT_UID} IS NOT NULL
+), sizes AS (SELECT level, entity_id, arm, count(*) AS n FROM dusers GROUP BY ALL),
+ents AS (SELECT DISTINCT level, entity_id FROM dusers),
+segs AS (SELECT DISTINCT segment FROM members),
+hits AS (
+  SELECT u.level, u.entity_id, u.arm, m.segment, count(*) AS n
+  FROM dusers u JOIN members m ON m.uid = u.uid GROUP BY ALL
+)
+SELECT e.level, e.entity_id, a.arm, s.segment,
+       coalesce(z.n, 0)::BIGINT AS arm_size, coalesce(h.n, 0)::BIGINT AS users
+FROM ents e CROSS JOIN (VALUES ('T'), ('C')) a(arm) CROSS JOIN segs s
+LEFT JOIN sizes z ON z.level = e.level AND z.entity_id = e.entity_id AND z.arm = a.arm
+LEFT JOIN hits h ON h.level = e.level AND h.entity_id = e.entity_id AND h.arm = a.arm AND h.segment = s.segment
+"""
+
+_MEASURED = ", ".join(f"('{s}')" for s in MEASURED_SEGMENTS)
+_TRIPLE = ", ".join(f"('{s}')" for s in TRIPLE_MEASURED)
+
+# Arm users in each measured segment over the hierarchy grid.
+ARM_SEGMENT_OVERLAP_SQL = f"""
+WITH {_ARMS}, {_ARM_USERS}, {_CANONICAL_MEMBERS},
+grid AS (
+  SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
+  UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
+), sizes AS (SELECT level, entity_id, arm, count(*) AS n FROM dusers GROUP BY ALL),
+hits AS (
+  SELECT u.level, u.entity_id, u.arm, m.segment, count(*) AS n
+  FROM dusers u JOIN members m ON m.uid = u.uid GROUP BY ALL
+)
+SELECT g.level, g.entity_id, a.arm, s.segment,
+       coalesce(z.n, 0)::BIGINT AS arm_size, coalesce(h.n, 0)::BIGINT AS users
+FROM grid g CROSS JOIN (VALUES ('T'), ('C')) a(arm) CROSS JOIN (VALUES {_MEASURED}) s(segment)
+LEFT JOIN sizes z ON z.level = g.level AND z.entity_id = g.entity_id AND z.arm = a.arm
+LEFT JOIN hits h ON h.level = g.level AND h.entity_id = g.entity_id AND h.arm = a.arm AND h.segment = s.segment
+"""
+
+# Arm, arm within the targeting segment, and arm within targeting and each measured segment.
+TRIPLE_OVERLAP_SQL = f"""
+WITH {_ARMS}, {_ARM_USERS}, {_CANONICAL_MEMBERS},
+grid AS (
+  SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
+  UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
+), targeted AS (
+  SELECT * FROM dusers WHERE uid IN (SELECT uid FROM members WHERE segment = '{TARGETING_SEGMENT}')
+), sizes AS (SELECT level, entity_id, arm, count(*) AS n FROM dusers GROUP BY ALL),
+tsizes AS (SELECT level, entity_id, arm, count(*) AS n FROM targeted GROUP BY ALL),
+both_ AS (
+  SELECT t.level, t.entity_id, t.arm, m.segment AS measured, count(*) AS n
+  FROM targeted t JOIN members m ON m.uid = t.uid GROUP BY ALL
+)
+SELECT g.level, g.entity_id, a.arm, s.measured, coalesce(z.n, 0)::BIGINT AS arm_size,
+       coalesce(t.n, 0)::BIGINT AS targeted, coalesce(b.n, 0)::BIGINT AS both
+FROM grid g CROSS JOIN (VALUES ('T'), ('C')) a(arm) CROSS JOIN (VALUES {_TRIPLE}) s(measured)
+LEFT JOIN sizes z ON z.level = g.level AND z.entity_id = g.entity_id AND z.arm = a.arm
+LEFT JOIN tsizes t ON t.level = g.level AND t.entity_id = g.entity_id AND t.arm = a.arm
+LEFT JOIN both_ b ON b.level = g.level AND b.entity_id = g.entity_id AND b.arm = a.arm AND b.measured = s.measured
+"""
