@@ -303,3 +303,49 @@ LEFT JOIN sizes z ON z.level = g.level AND z.entity_id = g.entity_id AND z.arm =
 LEFT JOIN tsizes t ON t.level = g.level AND t.entity_id = g.entity_id AND t.arm = a.arm
 LEFT JOIN both_ b ON b.level = g.level AND b.entity_id = g.entity_id AND b.arm = a.arm AND b.measured = s.measured
 """
+
+_WINS = """
+wins AS (SELECT DISTINCT ON (auction_id) * FROM win WHERE price IS NOT NULL)"""
+
+_TREATED = """
+SELECT 'TS' AS level, w.strategy_id AS entity_id, count(*)::BIGINT AS impressions,
+       sum(w.price)::DECIMAL(38, 6) AS spend
+FROM wins w
+WHERE EXISTS (SELECT 1 FROM strat s WHERE s.entity_id = w.strategy_id AND s.uid = w.uid AND s.arm = 'T')
+GROUP BY ALL
+UNION ALL
+SELECT 'C', h.campaign_id, count(*)::BIGINT, sum(w.price)::DECIMAL(38, 6)
+FROM wins w JOIN hierarchy h ON h.strategy_id = w.strategy_id
+WHERE EXISTS (SELECT 1 FROM camp c WHERE c.entity_id = h.campaign_id AND c.uid = w.uid AND c.arm = 'T')
+GROUP BY ALL
+"""
+
+# Impressions and spend on test users, each level against its own arms; zero prices count.
+TREATED_SPEND_SQL = f"WITH {_ARMS}, {_WINS} {_TREATED}"
+
+# Treated spend over positive prices of strategies known to the hierarchy.
+PAID_TREATED_SPEND_SQL = f"""WITH {_ARMS},
+wins AS (
+  SELECT DISTINCT ON (auction_id) * FROM win
+  WHERE price IS NOT NULL AND price > 0 AND strategy_id <> '-'
+    AND strategy_id IN (SELECT strategy_id FROM hierarchy)
+) {_TREATED}"""
+
+# The four test and control cells of every pair of hierarchy strategies, zeros included.
+STRATEGY_PAIR_OVERLAP_SQL = f"""
+WITH {_ARMS},
+s AS (SELECT DISTINCT entity_id, uid, arm FROM strat WHERE arm IN ('T', 'C')),
+ids AS (SELECT DISTINCT strategy_id FROM hierarchy),
+pairs AS (
+  SELECT a.strategy_id AS sa, b.strategy_id AS sb FROM ids a JOIN ids b
+  ON CAST(a.strategy_id AS BIGINT) < CAST(b.strategy_id AS BIGINT)
+), cnt AS (
+  SELECT x.entity_id AS sa, y.entity_id AS sb, x.arm AS aa, y.arm AS ab, count(DISTINCT x.uid) AS n
+  FROM s x JOIN s y ON x.uid = y.uid AND CAST(x.entity_id AS BIGINT) < CAST(y.entity_id AS BIGINT)
+  GROUP BY ALL
+)
+SELECT p.sa AS strategy_a, p.sb AS strategy_b, a1.arm AS arm_a, a2.arm AS arm_b,
+       coalesce(c.n, 0)::BIGINT AS users
+FROM pairs p CROSS JOIN (VALUES ('T'), ('C')) a1(arm) CROSS JOIN (VALUES ('T'), ('C')) a2(arm)
+LEFT JOIN cnt c ON c.sa = p.sa AND c.sb = p.sb AND c.aa = a1.arm AND c.ab = a2.arm
+"""

@@ -83,3 +83,51 @@ def audience_overlap(spark: SparkSession, root: str, exchange: str = "adx") -> D
 
 def sample_panel(spark: SparkSession, root: str, segments=PANEL_SEGMENTS, n: int = PANEL_SIZE, seed: int = 0) -> DataFrame:
     return seg.sample_panel(membership(spark, root), segments, n, seed)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the log tables registered as views under their own names.
+
+_HIT_UID = "upper(regexp_replace(CASE WHEN uid_got <> '-' THEN uid_got ELSE nullif(uid_set, '-') END, '^ruid=', ''))"
+
+# First and last whole second per (segment, uid) on the canonical host.
+SEGMENT_MEMBERSHIP_SQL = f"""
+SELECT segment, {_HIT_UID} AS uid, min(floor(at_ms / 1000))::BIGINT AS first_seen,
+       max(floor(at_ms / 1000))::BIGINT AS last_seen
+FROM site_hit WHERE host = 'px.adsnet.test' AND segment <> '-' AND {_HIT_UID} IS NOT NULL
+GROUP BY ALL
+"""
+
+# Members last seen within the trailing hour that ends at the job time.
+ACTIVE_MEMBERS_SQL = f"""
+SELECT segment, uid, last_seen FROM ({SEGMENT_MEMBERSHIP_SQL})
+WHERE last_seen BETWEEN {AS_OF} - {seg.HOUR} AND {AS_OF}
+"""
+
+# Members, old and current rows per segment at a cutoff one week before the job time.
+SEGMENT_FRESHNESS_SQL = f"""
+SELECT segment, count(*)::BIGINT AS members,
+       count(*) FILTER (WHERE last_seen <= {AS_OF} - {seg.WEEK})::BIGINT AS old,
+       count(*) FILTER (WHERE last_seen >= {AS_OF} - {seg.WEEK})::BIGINT AS current
+FROM ({SEGMENT_MEMBERSHIP_SQL}) GROUP BY segment
+"""
+
+# Membership without rows last seen at or before the cutoff.
+EXPIRE_MEMBERS_SQL = f"""
+SELECT * FROM ({SEGMENT_MEMBERSHIP_SQL}) WHERE last_seen > {AS_OF} - {seg.WEEK}
+"""
+
+# Each user's sorted set of segments active in the trailing 30 days.
+USER_SEGMENT_SETS_SQL = f"""
+SELECT uid, list_sort(list(DISTINCT segment)) AS segments FROM ({SEGMENT_MEMBERSHIP_SQL})
+WHERE last_seen BETWEEN {AS_OF} - {seg.MONTH} AND {AS_OF} GROUP BY uid
+"""
+
+_SIZE_LIST = ", ".join(f"('{s}')" for s in dict.fromkeys(SIZE_SEGMENTS))
+
+# Users in each requested segment, zero when it has none.
+SEGMENT_SIZES_SQL = f"""
+SELECT r.segment, count(m.uid)::BIGINT AS users
+FROM (VALUES {_SIZE_LIST}) r(segment) LEFT JOIN ({SEGMENT_MEMBERSHIP_SQL}) m ON m.segment = r.segment
+GROUP BY r.segment
+"""

@@ -53,3 +53,33 @@ def inbound_sync_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Outcome counts of sync requests classified as exchange-initiated syncs."""
     partners = spark.createDataFrame(list(INBOUND_PARTNERS), "partner_code int, name string")
     return sy.inbound_sync_outcomes(read_table(spark, root, "sync_request"), partners)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the log tables registered as views under their own names.
+
+_CHECKED = """
+WITH r AS (
+  SELECT feed, at_ms,
+         nullif(nullif(CASE WHEN starts_with(gid, 'GID: ') THEN substr(gid, 6) ELSE gid END, '-'), '') AS partner_uid,
+         upper(regexp_replace(CASE WHEN uid_set <> '-' THEN uid_set ELSE nullif(uid_got, '-') END, '^ruid=', '')) AS uid
+  FROM sync_response
+), c AS (
+  SELECT *, CASE WHEN partner_uid IS NULL THEN 'no_partner_id'
+                 WHEN octet_length(encode(partner_uid)) <> 27 THEN 'bad_length'
+                 WHEN uid IS NULL THEN 'no_uid' ELSE 'ok' END AS status
+  FROM r
+)"""
+
+# Responses per feed and status of their first failing check.
+VALIDATE_MATCHES_SQL = _CHECKED + """
+SELECT feed, status, count(*)::BIGINT AS responses FROM c GROUP BY ALL
+"""
+
+# Latest valid partner ID per uid with its renewed lifetime, expired rows dropped.
+MATCH_TABLE_SQL = _CHECKED + f"""
+SELECT uid, arg_max(partner_uid, (at_ms, partner_uid)) AS partner_uid, max(at_ms) AS matched_at,
+       (floor(max(at_ms) / 1000) + {sy.MATCH_LIFETIME_S})::BIGINT AS expires_at
+FROM c WHERE status = 'ok' GROUP BY uid
+HAVING floor(max(at_ms) / 1000) + {sy.MATCH_LIFETIME_S} >= {AS_OF}
+"""
