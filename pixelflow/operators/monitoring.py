@@ -31,10 +31,15 @@ def sync_error_counts(responses: DataFrame) -> DataFrame:
     )
 
 
-def error_limits(spark, factor: float = 1.0, limits: Mapping[int, int] = SYNC_ERROR_LIMITS) -> DataFrame:
-    """(code, allowed): each limit times `factor`, floored, computed exactly in decimal."""
+def scaled_limits(factor: float = 1.0, limits: Mapping[int, int] = SYNC_ERROR_LIMITS) -> dict[int, int]:
+    """Each code's limit times `factor`, floored, computed exactly in decimal."""
     f = Decimal(str(factor))
-    rows = [(int(c), int((Decimal(v) * f).to_integral_value(rounding=ROUND_FLOOR))) for c, v in limits.items()]
+    return {int(c): int((Decimal(v) * f).to_integral_value(rounding=ROUND_FLOOR)) for c, v in limits.items()}
+
+
+def error_limits(spark, factor: float = 1.0, limits: Mapping[int, int] = SYNC_ERROR_LIMITS) -> DataFrame:
+    """(code, allowed) as a small table, one row per known error code."""
+    rows = list(scaled_limits(factor, limits).items())
     return spark.createDataFrame(rows, T.StructType([T.StructField("code", T.IntegerType()), T.StructField("allowed", T.LongType())]))
 
 

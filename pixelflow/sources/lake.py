@@ -82,8 +82,13 @@ def quarantine_input(hits: DataFrame, checks=("bad_uid", "bad_client", "bad_time
 
 def typed_hits(hits: DataFrame) -> DataFrame:
     """Distinct logged lines typed for the lake: partition columns, uid, `-` as NULL."""
+    return type_hit_lines(hits.dropDuplicates(LINE_KEY))
+
+
+def type_hit_lines(hits: DataFrame) -> DataFrame:
+    """Every line typed for the lake, repeats kept; callers choose how to drop repeats."""
     p = file_partition_columns()
-    return hits.dropDuplicates(LINE_KEY).select(
+    return hits.select(
         "src_file",
         "line_no",
         p["tenant"].alias("tenant"),
