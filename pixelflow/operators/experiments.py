@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.fields import MISSING
 from pixelflow.functions.ids import cookie_is_fragile, cookie_to_uid
-from pixelflow.operators.grid import expand_grid, fill_counts
+from pixelflow.operators.grid import dimension_frame, dimension_rows, fill_counts, with_each
 
 ARMS = ("T", "C", "N")
 REPORTED_ARMS = ("T", "C")
@@ -230,7 +230,7 @@ def experiment_overlap(arms: DataFrame, membership: DataFrame) -> DataFrame:
         users.select("level", "entity_id").distinct().withColumn("arm", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
     )
     segments = membership.select("segment").distinct()
-    grid = expand_grid(segments, entity_arms, "entity arms")
+    grid = with_each(segments, entity_arms, "entity arms")
     hits = (
         users.join(membership.select("segment", "uid"), "uid")
         .groupBy("level", "entity_id", "arm", "segment")
@@ -301,17 +301,27 @@ def strategy_pair_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy("strategy_a", "strategy_b", "arm_a", "arm_b")
         .agg(F.sum("count").alias("users"))
     )
-    s = hierarchy.select(F.col("strategy_id")).distinct()
-    grid = (
-        s.alias("x")
-        .join(s.alias("y"), F.col("x.strategy_id").cast("long") < F.col("y.strategy_id").cast("long"))
-        .select(F.col("x.strategy_id").alias("strategy_a"), F.col("y.strategy_id").alias("strategy_b"))
-        .withColumn("arm_a", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
-        .withColumn("arm_b", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
-    )
+    ids = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies")]
+    cells = [
+        (a, b, x, y)
+        for a in ids
+        for b in ids
+        if _numeric(a) is not None and _numeric(b) is not None and _numeric(a) < _numeric(b)
+        for x in REPORTED_ARMS
+        for y in REPORTED_ARMS
+    ]
+    grid = dimension_frame(arms.sparkSession, cells, "strategy_a string, strategy_b string, arm_a string, arm_b string")
     return fill_counts(F.broadcast(grid), counts, ["strategy_a", "strategy_b", "arm_a", "arm_b"], ["users"])
 
 
+def _numeric(entity_id: str):
+    """An entity id as a number for ordering pairs, or None when it is not one."""
+    try:
+        return int(entity_id)
+    except (TypeError, ValueError):
+        return None
+
+
 def strategy_campaign_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """The four T/C cells of every hierarchy strategy against every hierarchy campaign."""
     s_cells = _cells(arms, STRATEGY, hierarchy, "strategy_id")
@@ -335,13 +345,10 @@ def strategy_campaign_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFram
         .groupBy("strategy_id", "campaign_id", "arm_s", "arm_c")
         .agg(F.sum("count").alias("users"))
     )
-    grid = (
-        hierarchy.select("strategy_id")
-        .distinct()
-        .crossJoin(hierarchy.select("campaign_id").distinct())
-        .withColumn("arm_s", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
-        .withColumn("arm_c", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
-    )
+    strategies = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies")]
+    campaigns = [r.campaign_id for r in dimension_rows(hierarchy.select("campaign_id").distinct(), "campaigns")]
+    cells = [(s, c, x, y) for s in strategies for c in campaigns for x in REPORTED_ARMS for y in REPORTED_ARMS]
+    grid = dimension_frame(arms.sparkSession, cells, "strategy_id string, campaign_id string, arm_s string, arm_c string")
     return fill_counts(F.broadcast(grid), counts, ["strategy_id", "campaign_id", "arm_s", "arm_c"], ["users"])
 
 
