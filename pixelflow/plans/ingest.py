@@ -55,3 +55,26 @@ def hit_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     lake.write_lake(lake.lake_rows(good), out)
     append_ledger(lake.ingest_manifest(hits).withColumn("lake", F.lit(out)), "ingest_manifest")
     return lake.read_lake(spark, out).select(*INGEST_COLUMNS)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the log tables registered as views under their own names.
+
+# Lake partition of each rotated file, from its name.
+HIT_FILE_PARTITIONS_SQL = """
+WITH f AS (
+  SELECT DISTINCT src_file, string_split(regexp_replace(src_file, '^.*/', ''), '.') AS p FROM site_hit
+)
+SELECT src_file, p[1] AS tenant, p[2] AS table_name, try_strptime(p[5], '%Y%m%d')::DATE AS day,
+       ((TRY_CAST(p[6] AS BIGINT) // 3600) % 24)::INTEGER AS hour, TRY_CAST(p[6] AS BIGINT) AS rotated_at
+FROM f
+"""
+
+_HIT_UID = "upper(regexp_replace(CASE WHEN uid_got <> '-' THEN uid_got ELSE nullif(uid_set, '-') END, '^ruid=', ''))"
+
+# One lake row per distinct logged line; repeated lines are exact copies.
+WRITE_HIT_LAKE_SQL = f"""
+SELECT DISTINCT h.src_file, h.line_no, f.day, f.hour, f.tenant, {_HIT_UID} AS uid, h.at_ms,
+       nullif(h.segment, '-') AS segment
+FROM site_hit h JOIN ({HIT_FILE_PARTITIONS_SQL}) f ON f.src_file = h.src_file
+"""

@@ -131,3 +131,24 @@ SELECT r.segment, count(m.uid)::BIGINT AS users
 FROM (VALUES {_SIZE_LIST}) r(segment) LEFT JOIN ({SEGMENT_MEMBERSHIP_SQL}) m ON m.segment = r.segment
 GROUP BY r.segment
 """
+
+# First and last whole second per ad-event segment and uid.
+EVENT_SEGMENTS_SQL = f"""
+SELECT CASE WHEN cid <> '-' THEN event || ':sp:ts=' || cid ELSE event || ':sp:all' END AS segment,
+       {_HIT_UID} AS uid, min(floor(at_ms / 1000))::BIGINT AS first_seen,
+       max(floor(at_ms / 1000))::BIGINT AS last_seen
+FROM ad_event WHERE {_HIT_UID} IS NOT NULL
+GROUP BY ALL
+"""
+
+# Hit rows on the canonical host, repeats kept.
+FILTER_CANONICAL_HOST_SQL = f"""
+SELECT src_file, line_no, host, at_ms, segment FROM site_hit WHERE host = '{seg.CANONICAL_HOST}'
+"""
+
+# Last firing per uid and pixel, kept within 30 days of the job time.
+PIXEL_RECENCY_SQL = f"""
+SELECT {_HIT_UID} AS uid, pixel_id, max(floor(at_ms / 1000))::BIGINT AS last_fired
+FROM site_hit WHERE pixel_id <> '-' AND {_HIT_UID} IS NOT NULL
+GROUP BY ALL HAVING max(floor(at_ms / 1000)) >= {AS_OF} - {seg.MONTH}
+"""

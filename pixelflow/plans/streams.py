@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pixelflow.operators import monitoring as mo
 from pixelflow.plans.common import AS_OF
-from pixelflow.plans.monitoring import SAMPLE_FACTOR
+from pixelflow.plans.experiments import CAMPAIGN_ARMS_SQL, STRATEGY_ARMS_SQL
+from pixelflow.plans.ingest import WRITE_HIT_LAKE_SQL
+from pixelflow.plans.monitoring import INVALID_ID_ALERTS_SQL, SAMPLE_FACTOR, SYNC_ERROR_ALERTS_SQL
+from pixelflow.plans.segments import EVENT_SEGMENTS_SQL, SEGMENT_MEMBERSHIP_SQL
+from pixelflow.plans.sync import MATCH_TABLE_SQL
 from pixelflow.sources.tables import read_table
 from pixelflow.streaming import alerts, arms, ingest, matches, membership, profiles
 from pixelflow.streaming.runner import BatchSnapshots, job_dir, table_stream
@@ -76,3 +80,34 @@ def stream_profiles(spark: SparkSession, root: str) -> DataFrame:
         AS_OF,
     )
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# What each stream holds after all input, as DuckDB statements over the same tables.
+
+# Site and ad-event membership together.
+STREAM_MEMBERSHIP_SQL = f"({SEGMENT_MEMBERSHIP_SQL}) UNION ALL ({EVENT_SEGMENTS_SQL})"
+
+# The match table at the job time.
+STREAM_MATCH_TABLE_SQL = MATCH_TABLE_SQL
+
+# Campaign arms (level C) beside strategy arms (level TS).
+STREAM_ARMS_SQL = f"""
+SELECT 'C' AS level, entity_id, uid, arm, at_ms FROM ({CAMPAIGN_ARMS_SQL})
+UNION ALL
+SELECT 'TS' AS level, entity_id, uid, arm, at_ms FROM ({STRATEGY_ARMS_SQL})
+"""
+
+# Alerting sync-error hours and invalid-cookie days.
+STREAM_ALERTS_SQL = f"""
+SELECT 'sync' AS kind, feed || ':' || CAST(code AS VARCHAR) AS key, hour_start AS window_start,
+       responses AS "count"
+FROM ({SYNC_ERROR_ALERTS_SQL}) WHERE alert
+UNION ALL
+SELECT 'invalid_uid' AS kind, NULL AS key, CAST(epoch(CAST(day AS TIMESTAMP)) AS BIGINT) AS window_start,
+       lines AS "count"
+FROM ({INVALID_ID_ALERTS_SQL}) WHERE alert
+"""
+
+# The lake after all hit files: one row per distinct logged line.
+STREAM_HIT_INGEST_SQL = WRITE_HIT_LAKE_SQL
