@@ -143,9 +143,10 @@ def panel_running_ranks(panel: DataFrame, bids: DataFrame, exchanges: Sequence[s
     cumulative requests since the start, ranked within (segment, exchange, hour)."""
     hourly = panel_requests(panel, bids, exchanges).groupBy("exchange", "uid", "src_hour").agg(F.count(F.lit(1)).alias("n"))
     fmt = "yyyyMMddHH"
-    first = bids.select(F.min("src_hour")).scalar()
-    last = bids.select(F.max("src_hour")).scalar()
-    hours = F.sequence(F.to_timestamp(first, fmt), F.to_timestamp(last, fmt), F.expr("INTERVAL 1 HOUR"))
+    span = bids.agg(F.min("src_hour").alias("first"), F.max("src_hour").alias("last")).first()
+    hours = F.sequence(
+        F.to_timestamp(F.lit(span["first"]), fmt), F.to_timestamp(F.lit(span["last"]), fmt), F.expr("INTERVAL 1 HOUR")
+    )
     grid = (
         _panel_grid(panel, exchanges)
         .withColumn("hour_ts", F.explode(hours))
