@@ -91,3 +91,14 @@ def load_stats(spark: SparkSession, root: str) -> DataFrame:
     rows = snapshot(daily.unionByName(fed), "ledger_rows")
     append_ledger(rows, "profile_loads")
     return rows
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the log tables registered as views under their own names.
+
+# Distinct (cookie, segment id) pairs of the partner feed, ids trimmed, empty ones dropped.
+READ_AUDIENCE_FEED_SQL = r"""
+SELECT DISTINCT cookie, t AS segment_id FROM (
+  SELECT cookie, regexp_replace(unnest(string_split(segments, ',')), '^\s+|\s+$', '', 'g') AS t FROM audience_feed
+) WHERE t <> ''
+"""

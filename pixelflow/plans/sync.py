@@ -83,3 +83,18 @@ SELECT uid, arg_max(partner_uid, (at_ms, partner_uid)) AS partner_uid, max(at_ms
 FROM c WHERE status = 'ok' GROUP BY uid
 HAVING floor(max(at_ms) / 1000) + {sy.MATCH_LIFETIME_S} >= {AS_OF}
 """
+
+
+def _unlabel(c: str, label: str) -> str:
+    return f"nullif(nullif(CASE WHEN starts_with({c}, '{label}') THEN substr({c}, {len(label) + 1}) ELSE {c} END, '-'), '')"
+
+
+# The match-response log typed, labels removed, repeats kept.
+TYPED_MATCH_RESPONSES_SQL = f"""
+SELECT feed, at_ms, CAST(request_time AS DOUBLE) AS request_time, {_unlabel('gid', 'GID: ')} AS partner_uid,
+       {_unlabel('cver', 'CVER: ')} AS cver, TRY_CAST({_unlabel('error', 'ERROR: ')} AS INTEGER) AS error_code,
+       upper(regexp_replace(nullif(uid_got, '-'), '^ruid=', '')) AS uid_got,
+       upper(regexp_replace(nullif(uid_set, '-'), '^ruid=', '')) AS uid_set,
+       TRY_CAST(status AS INTEGER) AS status
+FROM sync_response
+"""
