@@ -98,3 +98,53 @@ SELECT feed, at_ms, CAST(request_time AS DOUBLE) AS request_time, {_unlabel('gid
        TRY_CAST(status AS INTEGER) AS status
 FROM sync_response
 """
+
+_RULES = ", ".join(f"('{p}', {list(codes)})" for p, codes in sy.DEFAULT_PIXEL_RULES.items())
+_EXCHANGES = " ".join(f"WHEN exch = '{x}' THEN {list(codes)}" for x, codes in sy.EXCHANGE_EXCLUSIONS.items())
+_FIRST, _LAST = sy.PARTNER_CODES[0], sy.PARTNER_CODES[-1]
+
+# Excluded partner codes per request: the numeric pixel's rule, else the request's own list,
+# plus the exchange's codes.
+EFFECTIVE_EXCLUSIONS_SQL = rf"""
+WITH rules(pixel_id, codes) AS (VALUES {_RULES}),
+base AS (
+  SELECT q.req_id,
+         CASE WHEN regexp_full_match(q.pixel_id, '[0-9]+') THEN coalesce(rules.codes, []::INTEGER[])
+              ELSE list_filter(
+                     list_transform(string_split(q.npcs, ','),
+                                    lambda t: TRY_CAST(regexp_replace(t, '^\s+|\s+$', '', 'g') AS INTEGER)),
+                     lambda c: c BETWEEN {_FIRST} AND {_LAST}) END AS own,
+         CASE {_EXCHANGES} ELSE []::INTEGER[] END AS by_exchange
+  FROM sync_request q LEFT JOIN rules ON rules.pixel_id = q.pixel_id
+)
+SELECT req_id, list_sort(list_distinct(list_concat(own, by_exchange)))::INTEGER[] AS excluded FROM base
+"""
+
+# Every partner code a request may go to, ranked in code order.
+ELIGIBLE_PARTNERS_SQL = f"""
+WITH x AS ({EFFECTIVE_EXCLUSIONS_SQL})
+SELECT req_id, code::INTEGER AS partner_code,
+       row_number() OVER (PARTITION BY req_id ORDER BY code)::INTEGER AS rank
+FROM x, range({_FIRST}, {_LAST + 1}) t(code)
+WHERE NOT list_contains(excluded, code::INTEGER)
+"""
+
+# One partner per request: a known explicit code, else an md5-seeded pick among the eligible.
+ALLOCATE_PARTNERS_SQL = f"""
+WITH x AS ({EFFECTIVE_EXCLUSIONS_SQL}),
+e AS (
+  SELECT req_id, list_filter(range({_FIRST}, {_LAST + 1}), lambda c: NOT list_contains(excluded, c::INTEGER)) AS el
+  FROM x
+),
+j AS (
+  SELECT q.req_id, e.el,
+         regexp_full_match(q.pc, '[0-9]+') AND TRY_CAST(q.pc AS INTEGER) BETWEEN {_FIRST} AND {_LAST} AS known,
+         TRY_CAST(q.pc AS INTEGER) AS explicit,
+         ('0x' || substr(md5('0:' || CAST(q.req_id AS VARCHAR)), 1, 15))::UBIGINT AS h
+  FROM sync_request q JOIN e ON e.req_id = q.req_id
+)
+SELECT req_id,
+       (CASE WHEN known THEN explicit WHEN len(el) > 0 THEN el[(h % len(el))::INTEGER + 1] END)::INTEGER AS partner_code,
+       CASE WHEN known THEN 'explicit' WHEN len(el) > 0 THEN 'random' ELSE 'none' END AS source
+FROM j
+"""
