@@ -130,7 +130,7 @@ def id_split(spark: SparkSession, root: str, segment: str = SPLIT_SEGMENT) -> Da
 # closed forms used above, and the tests compare both.
 
 # A cookie text decoded to its hex uid (NULL when it is not base64 of 16 bytes).
-_DECODE = """CASE WHEN regexp_full_match(rpad(translate({c}, ' -_', '++/'),
+COOKIE_UID_SQL = """CASE WHEN regexp_full_match(rpad(translate({c}, ' -_', '++/'),
         (ceil(length({c}) / 4) * 4)::INT, '='), '[A-Za-z0-9+/]{{22}}==')
     THEN regexp_replace(hex(from_base64(rpad(translate({c}, ' -_', '++/'),
         (ceil(length({c}) / 4) * 4)::INT, '='))), '(..)(..)(..)(..)', '\\4\\3\\2\\1', 'g') END"""
@@ -215,7 +215,7 @@ arms AS (
 
 _ARM_USERS = f"""
 users AS (
-  SELECT DISTINCT level, entity_id, arm, {_DECODE.format(c="uid")} AS uid
+  SELECT DISTINCT level, entity_id, arm, {COOKIE_UID_SQL.format(c="uid")} AS uid
   FROM arms WHERE arm IN ('T', 'C')
 ), dusers AS (SELECT * FROM users WHERE uid IS NOT NULL)"""
 

@@ -78,3 +78,12 @@ SELECT DISTINCT h.src_file, h.line_no, f.day, f.hour, f.tenant, {_HIT_UID} AS ui
        nullif(h.segment, '-') AS segment
 FROM site_hit h JOIN ({HIT_FILE_PARTITIONS_SQL}) f ON f.src_file = h.src_file
 """
+
+# Lines, distinct lines, time range and late lines per rotated file.
+INGEST_MANIFEST_SQL = """
+SELECT src_file, count(*)::BIGINT AS lines, count(DISTINCT line_no)::BIGINT AS distinct_lines,
+       min(at_ms) AS first_at_ms, max(at_ms) AS last_at_ms,
+       count(*) FILTER (WHERE at_ms < TRY_CAST(split_part(regexp_replace(src_file, '^.*/', ''), '.', 6) AS BIGINT) * 1000
+                                      - 86400000)::BIGINT AS late_lines
+FROM site_hit GROUP BY src_file
+"""

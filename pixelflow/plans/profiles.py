@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pixelflow.operators import profiles as pr
 from pixelflow.operators import segments as seg
 from pixelflow.plans.common import AS_OF, membership
+from pixelflow.plans.experiments import COOKIE_UID_SQL
 from pixelflow.sources.state import append_ledger, new_path, snapshot, write_snapshot
 from pixelflow.sources.tables import read_table
 
@@ -102,3 +103,9 @@ SELECT DISTINCT cookie, t AS segment_id FROM (
   SELECT cookie, regexp_replace(unnest(string_split(segments, ',')), '^\s+|\s+$', '', 'g') AS t FROM audience_feed
 ) WHERE t <> ''
 """
+
+# Feed segments re-keyed to uids as third-party segment names of owner 1.
+IMPORT_AUDIENCE_SQL = f"""
+WITH d AS (SELECT {COOKIE_UID_SQL.format(c="cookie")} AS uid, segment_id FROM ({READ_AUDIENCE_FEED_SQL}))
+SELECT uid, list_sort(list(DISTINCT segment_id || ':tp:1')) AS segments FROM d WHERE uid IS NOT NULL GROUP BY uid
+"""
