@@ -102,21 +102,82 @@ OPTOUT_COLUMNS = (
 )
 
 
+def _text(*pairs) -> tuple:
+    return tuple((p, n, "string") for p, n in pairs)
+
+
+# The 47-field site-hit log.
+SITE_HIT = PREFIX + _text(
+    (19, "host"), (20, "misc"), (22, "client"), (23, "collection"), (24, "segment"), (25, "pixel_id"),
+    (26, "path"), (27, "cookies"), (29, "pixel_cookie"), (33, "browser"),
+    (34, "a1"), (35, "a2"), (36, "a3"), (37, "a4"), (38, "a5"), (39, "a6"), (40, "a7"), (41, "a8"), (42, "a9"),
+    (44, "comment"),
+)
+SITE_HIT_FIELDS = 47
+
+# The 34-field impression, click and video event log.
+AD_EVENT = PREFIX + _text(
+    (20, "event"), (21, "iid"), (22, "cid"), (23, "crid"), (24, "r"), (25, "bid"), (26, "brid"), (27, "comment"),
+    (28, "exchange"), (29, "ssp"), (30, "cookies"), (32, "redirect"),
+)
+AD_EVENT_FIELDS = 34
+
+# Outbound (34 fields) and inbound (27 fields) ID-sync logs; inbound cookies are bracketed.
+OUTBOUND_SYNC = PREFIX + _text(
+    (20, "partner"), (21, "npc"), (22, "offer_ids"), (23, "redirect"), (28, "debug_step"), (29, "debug"),
+    (31, "segment"), (32, "cookies"), (33, "comment"),
+)
+OUTBOUND_SYNC_FIELDS = 34
+INBOUND_SYNC = PREFIX + _text(
+    (20, "partner"), (21, "redirect"), (22, "cookies"), (23, "comment"), (24, "comment2"), (25, "host"), (26, "push"),
+)
+INBOUND_SYNC_FIELDS = 27
+
+# Partner match responses: 14 fields, 15 with the status of the second feed; labels kept.
+MATCH_RESPONSE = (
+    (0, "time_iso", "string"), (1, "at_ms", "long"), (2, "request_time", "double"),
+) + _text(
+    (3, "origin"), (4, "gid"), (5, "cver"), (6, "push"), (7, "error"), (8, "ula"), (9, "cm"), (10, "hm"),
+    (11, "uid_got"), (12, "uid_set"), (13, "cookies"),
+)
+MATCH_RESPONSE_FIELDS = 14
+
+# Field positions the bidder-side readers use, by log kind.
+BIDDER = {
+    "assignment": (8, ((1, "at_ms", "long"), (4, "uid", "string"), (5, "level", "string"), (6, "entity_id", "string"), (7, "arm", "string"))),
+    "win": (33, ((5, "strategy_id", "string"), (8, "price", "decimal(18,6)"), (32, "uid", "string"))),
+    "win_extract": (3, ((0, "strategy_id", "string"), (1, "price", "decimal(18,6)"), (2, "uid", "string"))),
+    "bid_request": (7, ((3, "exchange", "string"), (6, "cookie", "string"))),
+    "conversion": (24, ((3, "time_iso", "string"), (21, "campaign_id", "string"), (23, "cookies", "string"))),
+}
+
+# The web server's access log: address, user, [time], "request", status, bytes, "referer",
+# "user agent", "forwarded for".
+ACCESS_LINE = r'^(\S+) - (\S+) \[([^\]]*)\] "([^"]*)" (\d{3}) (\d+) "([^"]*)" "([^"]*)" "([^"]*)"$'
+ACCESS_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
+
+
 def fields(lines: DataFrame, column: str = "value") -> Column:
     """The tab-separated fields of a line, empty trailing fields kept."""
     return F.split(F.col(column), "\t", -1)
 
 
-def typed_field(parts: Column, position: int, kind: str) -> Column:
+def typed_field(parts: Column, position: int, kind: str, missing_as_null: bool = True) -> Column:
+    """One field by position: numbers via `try_cast` (`-` and bad text become NULL); text as
+    logged, or with `-` as NULL."""
     raw = F.get(parts, position)
     value = F.when(raw != F.lit(MISSING), raw)
-    return value if kind == "string" else value.try_cast(kind)
+    if kind == "string":
+        return value if missing_as_null else raw
+    return value.try_cast(kind)
 
 
-def apply_layout(lines: DataFrame, layout: Sequence[tuple[int, str, str]], keep: Sequence[str] = ()) -> DataFrame:
+def apply_layout(
+    lines: DataFrame, layout: Sequence[tuple[int, str, str]], keep: Sequence[str] = (), missing_as_null: bool = True
+) -> DataFrame:
     """One typed column per layout entry, plus the `keep` columns of the line rows."""
     parts = fields(lines)
-    return lines.select(*keep, *[typed_field(parts, p, t).alias(n) for p, n, t in layout])
+    return lines.select(*keep, *[typed_field(parts, p, t, missing_as_null).alias(n) for p, n, t in layout])
 
 
 def short_lines(lines: DataFrame, expected: int, keep: Sequence[str] = ()) -> DataFrame:
@@ -162,3 +223,78 @@ def read_quoted_logs(spark: SparkSession, path: str, columns: Sequence[str] = OP
     """A quoted, comma-separated log with a fixed column list; every field is text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.schema(schema).option("quote", '"').option("escape", '"').csv(path)
+
+
+def _typed_lines(lines: DataFrame, layout, count: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines with at least `count` fields, typed as the tables hold them: text as logged."""
+    return apply_layout(lines.filter(F.size(fields(lines)) >= F.lit(count)), layout, keep, missing_as_null=False)
+
+
+def read_site_hits(lines: DataFrame) -> DataFrame:
+    """The 47-field site-hit log as typed columns; short lines are left to `short_lines`."""
+    return _typed_lines(lines, SITE_HIT, SITE_HIT_FIELDS)
+
+
+def read_ad_events(lines: DataFrame) -> DataFrame:
+    """The 34-field ad-event log as typed columns."""
+    return _typed_lines(lines, AD_EVENT, AD_EVENT_FIELDS)
+
+
+def read_sync_requests(outbound: DataFrame, inbound: DataFrame) -> DataFrame:
+    """Outbound and inbound sync logs as one table with a `direction` column; the inbound
+    cookie header loses its square brackets."""
+    out = _typed_lines(outbound, OUTBOUND_SYNC, OUTBOUND_SYNC_FIELDS).withColumn("direction", F.lit("out"))
+    inb = _typed_lines(inbound, INBOUND_SYNC, INBOUND_SYNC_FIELDS).withColumn("direction", F.lit("in"))
+    inb = inb.withColumn("cookies", F.regexp_replace("cookies", r"^\[|\]$", ""))
+    return out.unionByName(inb, allowMissingColumns=True)
+
+
+def read_match_responses(lines: DataFrame, feed: str) -> DataFrame:
+    """Match-response lines of one feed, fields as logged (labels such as `GID: ` kept for the
+    typing step); the 15th field, when present, is the status."""
+    parts = fields(lines)
+    return lines.filter(F.size(parts) >= F.lit(MATCH_RESPONSE_FIELDS)).select(
+        F.lit(feed).alias("feed"),
+        *[typed_field(parts, p, t, missing_as_null=False).alias(n) for p, n, t in MATCH_RESPONSE],
+        F.get(parts, 14).alias("status"),
+    )
+
+
+def read_bidder_logs(lines: DataFrame, kind: str) -> DataFrame:
+    """The fields the reports use from one bidder log kind: assignment, win, win_extract,
+    bid_request or conversion."""
+    count, layout = BIDDER[kind]
+    return _typed_lines(lines, layout, count)
+
+
+def read_access_log(lines: DataFrame) -> DataFrame:
+    """Access-log lines as (ip, user, logged_at, request, status, bytes, referer, user_agent,
+    forwarded_for); lines that do not match the layout are left out."""
+    groups = ["ip", "user", "time_local", "request", "status", "bytes", "referer", "user_agent", "forwarded_for"]
+    cols = {g: F.regexp_extract("value", ACCESS_LINE, i + 1) for i, g in enumerate(groups)}
+    return lines.filter(F.col("value").rlike(ACCESS_LINE)).select(
+        cols["ip"].alias("ip"),
+        cols["user"].alias("user"),
+        F.try_to_timestamp(cols["time_local"], F.lit(ACCESS_TIME)).alias("logged_at"),
+        cols["request"].alias("request"),
+        cols["status"].try_cast("int").alias("status"),
+        cols["bytes"].try_cast("long").alias("bytes"),
+        cols["referer"].alias("referer"),
+        cols["user_agent"].alias("user_agent"),
+        cols["forwarded_for"].alias("forwarded_for"),
+    )
+
+
+def scan_logs(spark: SparkSession, root: str, start, end, types: Sequence[str]) -> DataFrame:
+    """Lines of the log lake `root/year=/month=/day=/hour=/type=` for an inclusive day range
+    and the given types, with the partition values as columns.
+
+    The filter is on partition columns only, so Spark prunes the folders of other days and
+    types before reading. gzip files are not splittable: each file is read by one task, which
+    the 128 MB rotation size keeps small.
+    """
+    lines = spark.read.option("basePath", root.rstrip("/")).text(root.rstrip("/"))
+    day = F.make_date("year", "month", "day")
+    return lines.filter(day.between(F.lit(start), F.lit(end)) & F.col("type").isin(*types)).select(
+        "value", "type", day.alias("day"), F.col("hour").cast("int").alias("hour")
+    )
