@@ -298,3 +298,13 @@ def scan_logs(spark: SparkSession, root: str, start, end, types: Sequence[str])
     return lines.filter(day.between(F.lit(start), F.lit(end)) & F.col("type").isin(*types)).select(
         "value", "type", day.alias("day"), F.col("hour").cast("int").alias("hour")
     )
+
+
+def read_audience_files(spark: SparkSession, path: str, kind: str = "feed") -> DataFrame:
+    """Partner audience files: `feed` lines are `cookie TAB seg,seg` as (cookie, segments);
+    `list` files hold one cookie per line as (cookie). Blank lines are skipped."""
+    lines = spark.read.text(path).filter(F.trim(F.col("value")) != F.lit(""))
+    if kind == "list":
+        return lines.select(F.trim(F.col("value")).alias("cookie"))
+    parts = F.split(F.col("value"), "\t", 2)
+    return lines.select(F.get(parts, 0).alias("cookie"), F.coalesce(F.get(parts, 1), F.lit("")).alias("segments"))

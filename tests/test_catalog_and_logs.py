@@ -142,3 +142,26 @@ def test_legacy_shapes_align_to_hit_columns(spark):
     assert got == {"A": ("22", "50", 5, 0.1), "C": ("22", "51", 5, 0.1), "D": ("14", "52", 5, 0.1)}
     assert "cookies" in out.columns and "age" in out.columns
     assert out.filter(F.col("shape") == "D").select("host").first().host is None
+
+
+def test_routes_exact_beats_pattern_and_patterns_keep_order(spark):
+    # made-up requests and routes
+    requests = spark.createDataFrame(
+        [("/man/adx/?x=1",), ("/man/osfa/7/3/1007:fp:3/3301/?ref=a%20b&evt=buy",), ("/MAN/OSFA/1/2/s/p/",), ("/nope/",)],
+        "request_uri string",
+    )
+    exact = spark.createDataFrame([("/man/adx/", "sys", "adx")], "path string, tenant string, table_name string")
+    patterns = spark.createDataFrame(
+        [
+            (2, "^/man/([^/]+)/", True, "any", "generic", ["client"]),
+            (1, "^/man/osfa/([^/]+)/([^/]+)/([^/]+)/([^/]+)/", True, "site", "hit", ["client", "collection", "segment", "pixel_id"]),
+        ],
+        "priority int, pattern string, case_insensitive boolean, tenant string, table_name string, captures array<string>",
+    )
+    got = {r.request_uri: r for r in en.route_hits(requests, exact, patterns, args=("ref", "evt")).collect()}
+    assert got["/man/adx/?x=1"].route == "exact" and got["/man/adx/?x=1"].client is None
+    site = got["/man/osfa/7/3/1007:fp:3/3301/?ref=a%20b&evt=buy"]
+    assert (site.route, site.client, site.collection, site.segment, site.pixel_id) == ("pattern:1", "7", "3", "1007:fp:3", "3301")
+    assert (site.arg_ref, site.arg_evt) == ("a b", "buy")
+    assert got["/MAN/OSFA/1/2/s/p/"].tenant == "site"
+    assert got["/nope/"].route is None

@@ -124,3 +124,13 @@ def test_scan_prunes_days_and_types(spark, odd, tmp_path):
     assert got.count() == want.count() > 0
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "type" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_audience_files_feed_and_list(spark, tmp_path):
+    # made-up partner files: a segment feed and a plain cookie list
+    (tmp_path / "feed.txt").write_text("AQAAfwDEoxJXLD0bCgUEAw==\t101, 102,\n\nbad\n")
+    (tmp_path / "list.txt").write_text(" AQAAfwDEoxJXLD0bCgUEAw== \n\n")
+    feed = logs.read_audience_files(spark, str(tmp_path / "feed.txt"), "feed").collect()
+    assert [(r.cookie, r.segments) for r in feed] == [("AQAAfwDEoxJXLD0bCgUEAw==", "101, 102,"), ("bad", "")]
+    cookies = logs.read_audience_files(spark, str(tmp_path / "list.txt"), "list").collect()
+    assert [r.cookie for r in cookies] == ["AQAAfwDEoxJXLD0bCgUEAw=="]
