@@ -134,16 +134,29 @@ def lake_rows(typed: DataFrame) -> DataFrame:
 
 def write_lake(rows: DataFrame, root: str) -> None:
     """Writes rows twice, under `root/date_first` and `root/tenant_first`, replacing only the
-    partitions present in `rows`. The rebalance hint lets adaptive execution split a hot
-    partition across writers and merge small ones."""
-    for name, keys in (("date_first", DATE_FIRST), ("tenant_first", TENANT_FIRST)):
-        (
-            rows.hint("rebalance", *keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys)
-            .parquet(f"{root.rstrip('/')}/{name}")
-        )
+    partitions present in `rows`.
+
+    The date-first copy is written from `rows`; the tenant-first copy is then written from the
+    date-first files of the partitions just written, so the source is typed and de-duplicated
+    once, and the second copy reads columnar files instead of the raw log. The rebalance hint
+    lets adaptive execution split a hot partition across writers and merge small ones.
+    """
+    spark = rows.sparkSession
+    first = f"{root.rstrip('/')}/date_first"
+    _write_partitioned(rows, first, DATE_FIRST)
+    written = rows.select(*DATE_FIRST).distinct()
+    copy = read_lake(spark, root, "date_first").join(written, list(DATE_FIRST), "left_semi")
+    _write_partitioned(copy.select(*[f.name for f in LAKE_SCHEMA.fields]), f"{root.rstrip('/')}/tenant_first", TENANT_FIRST)
+
+
+def _write_partitioned(rows: DataFrame, path: str, keys) -> None:
+    (
+        rows.hint("rebalance", *keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*keys)
+        .parquet(path)
+    )
 
 
 def read_lake(spark: SparkSession, root: str, order: str = "date_first") -> DataFrame:
