@@ -87,3 +87,20 @@ SELECT src_file, count(*)::BIGINT AS lines, count(DISTINCT line_no)::BIGINT AS d
                                       - 86400000)::BIGINT AS late_lines
 FROM site_hit GROUP BY src_file
 """
+
+_UID_OK = "({c} = '-' OR regexp_full_match({c}, 'ruid=[0-9A-Fa-f]{{32}}'))"
+
+# Lines that cannot be typed, with the first failing check, repeats kept. A time must carry
+# its offset as `Z` or `+hh:mm`.
+QUARANTINE_INPUT_SQL = f"""
+SELECT * FROM (
+  SELECT src_file, line_no,
+         CASE WHEN NOT ({_UID_OK.format(c="uid_got")} AND {_UID_OK.format(c="uid_set")} AND {_UID_OK.format(c="uid_reset")})
+                THEN 'bad_uid'
+              WHEN NOT regexp_full_match(client, '[0-9]+') THEN 'bad_client'
+              WHEN NOT regexp_full_match(time_iso, '.*(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
+                   OR try_strptime(regexp_replace(time_iso, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') IS NULL
+                THEN 'bad_time' END AS reason
+  FROM site_hit
+) WHERE reason IS NOT NULL
+"""

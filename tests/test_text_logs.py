@@ -134,3 +134,16 @@ def test_audience_files_feed_and_list(spark, tmp_path):
     assert [(r.cookie, r.segments) for r in feed] == [("AQAAfwDEoxJXLD0bCgUEAw==", "101, 102,"), ("bad", "")]
     cookies = logs.read_audience_files(spark, str(tmp_path / "list.txt"), "list").collect()
     assert [r.cookie for r in cookies] == ["AQAAfwDEoxJXLD0bCgUEAw=="]
+
+
+def test_quarantine_reasons_on_bad_lines(spark, odd):
+    from pixelflow.sources import lake
+
+    hits = spark.read.parquet(os.path.join(odd, "site_hit.parquet")).limit(4).toPandas()
+    # made-up damage: a short uid, a non-numeric client, and two times without a usable offset
+    hits.loc[0, "uid_got"] = "ruid=ABC"
+    hits.loc[1, "client"] = "x1"
+    hits.loc[2, "time_iso"] = "2025-03-01T00:16:40+0500"
+    hits.loc[3, "time_iso"] = "2025-03-01T00:16:40Z"
+    got = lake.quarantine_input(spark.createDataFrame(hits)).collect()
+    assert sorted(r.reason for r in got) == ["bad_client", "bad_time", "bad_uid"]
