@@ -5,6 +5,8 @@ collide, tie on time and switch arms) and the closed-form arms are compared with
 record-by-record SQL fold in DuckDB.
 """
 
+import os
+
 import duckdb
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -60,8 +62,6 @@ def test_closed_form_arms_equal_the_serial_fold(spark, rows):
 
 
 def test_arms_have_one_row_per_key_but_the_extra_n(spark, data_root):
-    import os
-
     root = os.path.join(data_root, "odd")
     arms = xp.all_arms(
         xp.split_assignments(spark.read.parquet(os.path.join(root, "assignment.parquet")))[0],
@@ -74,8 +74,6 @@ def test_arms_have_one_row_per_key_but_the_extra_n(spark, data_root):
 
 
 def test_membership_is_ordered_and_survives_repartitioning(spark, data_root):
-    import os
-
     hits = spark.read.parquet(os.path.join(data_root, "odd", "site_hit.parquet"))
     m = seg.segment_membership(hits)
     assert m.filter(F.col("first_seen") > F.col("last_seen")).count() == 0
@@ -86,8 +84,6 @@ def test_membership_is_ordered_and_survives_repartitioning(spark, data_root):
 
 
 def test_merging_a_merge_again_changes_nothing(spark, data_root):
-    import os
-
     root = os.path.join(data_root, "odd")
     stored = pr.repair_profiles(spark.read.parquet(os.path.join(root, "stored_profile.parquet")))
     hits = spark.read.parquet(os.path.join(root, "site_hit.parquet"))
