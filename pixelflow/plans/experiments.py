@@ -349,3 +349,94 @@ SELECT p.sa AS strategy_a, p.sb AS strategy_b, a1.arm AS arm_a, a2.arm AS arm_b,
 FROM pairs p CROSS JOIN (VALUES ('T'), ('C')) a1(arm) CROSS JOIN (VALUES ('T'), ('C')) a2(arm)
 LEFT JOIN cnt c ON c.sa = p.sa AND c.sb = p.sb AND c.aa = a1.arm AND c.ab = a2.arm
 """
+
+
+def _over(sql: str, source: str) -> str:
+    """The same arm SQL over another relation of assignment records."""
+    return sql.replace("FROM assignment", f"FROM {source}")
+
+
+# Campaign and strategy arms after dropping records of fragile cookie IDs.
+STABLE_ID_ARMS_SQL = f"""
+WITH stable AS (SELECT * FROM assignment WHERE NOT regexp_matches(uid, '[+/]'))
+SELECT 'C' AS level, entity_id, uid, arm, at_ms FROM ({_over(CAMPAIGN_ARMS_SQL, "stable")})
+UNION ALL
+SELECT 'TS' AS level, entity_id, uid, arm, at_ms FROM ({_over(STRATEGY_ARMS_SQL, "stable")})
+"""
+
+# Fragile test and control rows moved to N at the job time, merged with an existing N row.
+NEUTRALIZE_FRAGILE_IDS_SQL = f"""
+WITH a AS (
+  SELECT 'C' AS level, entity_id, uid, arm, at_ms FROM ({CAMPAIGN_ARMS_SQL})
+  UNION ALL SELECT 'TS' AS level, entity_id, uid, arm, at_ms FROM ({STRATEGY_ARMS_SQL})
+), moved AS (
+  SELECT level, entity_id, uid,
+         CASE WHEN arm IN ('T', 'C') AND regexp_matches(uid, '[+/]') THEN 'N' ELSE arm END AS arm,
+         CASE WHEN arm IN ('T', 'C') AND regexp_matches(uid, '[+/]') THEN {AS_OF_MS} ELSE at_ms END AS at_ms
+  FROM a
+)
+SELECT level, entity_id, uid, arm, max(at_ms) AS at_ms FROM moved GROUP BY ALL
+"""
+
+_ROLLED = f"""
+strat AS ({STRATEGY_ARMS_SQL}),
+rolled AS (
+  SELECT h.campaign_id, s.uid, CASE WHEN bool_or(s.arm = 'T') THEN 'T' ELSE 'C' END AS arm
+  FROM strat s JOIN hierarchy h ON h.strategy_id = s.entity_id WHERE s.arm IN ('T', 'C') GROUP BY ALL
+)"""
+
+# Campaign test and control rolled up from strategy arms.
+ROLLUP_CAMPAIGN_ARMS_SQL = f"WITH {_ROLLED} SELECT campaign_id, uid, arm FROM rolled"
+
+_CLEAN = f"""{_ROLLED},
+mapped AS (SELECT w.uid, w.strategy_id, h.campaign_id FROM win w JOIN hierarchy h ON h.strategy_id = w.strategy_id),
+clean AS (
+  SELECT r.campaign_id, r.uid, r.arm FROM rolled r
+  WHERE NOT (r.arm = 'C' AND EXISTS (SELECT 1 FROM mapped m WHERE m.campaign_id = r.campaign_id AND m.uid = r.uid))
+    AND NOT (r.arm = 'T' AND EXISTS (
+      SELECT 1 FROM mapped m WHERE m.campaign_id = r.campaign_id AND m.uid = r.uid
+        AND NOT EXISTS (SELECT 1 FROM strat s WHERE s.entity_id = m.strategy_id AND s.uid = m.uid AND s.arm = 'T')))
+)"""
+
+# Rolled arms without contaminated users.
+DECONTAMINATE_ARMS_SQL = f"WITH {_CLEAN} SELECT campaign_id, uid, arm FROM clean"
+
+# Campaign impressions and spend on the clean test users.
+CLEAN_TREATED_SPEND_SQL = f"""
+WITH {_CLEAN}, {_WINS}
+SELECT h.campaign_id, count(*)::BIGINT AS impressions, sum(w.price)::DECIMAL(38, 6) AS spend
+FROM wins w JOIN hierarchy h ON h.strategy_id = w.strategy_id
+WHERE EXISTS (SELECT 1 FROM clean c WHERE c.campaign_id = h.campaign_id AND c.uid = w.uid AND c.arm = 'T')
+GROUP BY h.campaign_id
+"""
+
+# Clean arms split on the first hex digit of the user's uid, with members of the segment.
+ID_SPLIT_SQL = f"""
+WITH {_CLEAN}, {_CANONICAL_MEMBERS},
+d AS (
+  SELECT DISTINCT campaign_id, arm, {COOKIE_UID_SQL.format(c="uid")} AS uid FROM clean
+), g AS (
+  SELECT campaign_id, arm, uid, CASE WHEN substr(uid, 1, 1) < '5' THEN 'low' ELSE 'high' END AS grp
+  FROM d WHERE uid IS NOT NULL
+)
+SELECT g.campaign_id, g.arm, g.grp AS "group", count(*)::BIGINT AS group_size, count(m.uid)::BIGINT AS users
+FROM g LEFT JOIN (SELECT uid FROM members WHERE segment = '{SPLIT_SEGMENT}') m ON m.uid = g.uid
+GROUP BY ALL
+"""
+
+# The four test and control cells of every hierarchy strategy against every campaign.
+STRATEGY_CAMPAIGN_OVERLAP_SQL = f"""
+WITH {_ARMS},
+s AS (SELECT DISTINCT entity_id, uid, arm FROM strat WHERE arm IN ('T', 'C')),
+c AS (SELECT DISTINCT entity_id, uid, arm FROM camp WHERE arm IN ('T', 'C')),
+counts AS (
+  SELECT s.entity_id AS strategy_id, c.entity_id AS campaign_id, s.arm AS arm_s, c.arm AS arm_c, count(DISTINCT s.uid) AS n
+  FROM s JOIN c ON c.uid = s.uid GROUP BY ALL
+), grid AS (
+  SELECT * FROM (SELECT DISTINCT strategy_id FROM hierarchy) CROSS JOIN (SELECT DISTINCT campaign_id FROM hierarchy)
+  CROSS JOIN (VALUES ('T'), ('C')) a(arm_s) CROSS JOIN (VALUES ('T'), ('C')) b(arm_c)
+)
+SELECT g.strategy_id, g.campaign_id, g.arm_s, g.arm_c, coalesce(n, 0)::BIGINT AS users
+FROM grid g LEFT JOIN counts k
+  ON k.strategy_id = g.strategy_id AND k.campaign_id = g.campaign_id AND k.arm_s = g.arm_s AND k.arm_c = g.arm_c
+"""
