@@ -8,6 +8,7 @@ from pixelflow.operators import profiles as pr
 from pixelflow.operators import segments as seg
 from pixelflow.plans.common import AS_OF, membership
 from pixelflow.plans.experiments import COOKIE_UID_SQL
+from pixelflow.plans.segments import ACTIVE_MEMBERS_SQL, USER_SEGMENT_SETS_SQL
 from pixelflow.sources.state import append_ledger, new_path, snapshot, write_snapshot
 from pixelflow.sources.tables import read_table
 
@@ -109,3 +110,97 @@ IMPORT_AUDIENCE_SQL = f"""
 WITH d AS (SELECT {COOKIE_UID_SQL.format(c="cookie")} AS uid, segment_id FROM ({READ_AUDIENCE_FEED_SQL}))
 SELECT uid, list_sort(list(DISTINCT segment_id || ':tp:1')) AS segments FROM d WHERE uid IS NOT NULL GROUP BY uid
 """
+
+_RETRY = "replace(segments_json, '''', '\"')"
+
+# The stored profile table cleaned: strict JSON array, else single quotes replaced, else empty.
+REPAIR_PROFILES_SQL = f"""
+WITH p AS (
+  SELECT uid_key AS uid, segments_json AS s,
+         CASE WHEN json_valid(segments_json) AND json_type(segments_json) = 'ARRAY'
+              THEN from_json(segments_json, '["VARCHAR"]') END AS strict,
+         CASE WHEN json_valid({_RETRY}) AND json_type({_RETRY}) = 'ARRAY'
+              THEN from_json({_RETRY}, '["VARCHAR"]') END AS retry
+  FROM stored_profile WHERE uid_key <> '{pr.STATUS_ROW}'
+), t AS (
+  SELECT *, CASE WHEN s IS NULL OR trim(s) = '' OR trim(s) = 'null' OR len(strict) = 0 THEN 'empty'
+                 WHEN strict IS NOT NULL THEN 'ok' WHEN retry IS NOT NULL THEN 'repaired' ELSE 'malformed' END AS status
+  FROM p
+)
+SELECT uid,
+       CASE WHEN status IN ('ok', 'repaired')
+            THEN list_sort(list_distinct(list_filter(coalesce(strict, retry), lambda x: x IS NOT NULL)))
+            ELSE []::VARCHAR[] END AS segments,
+       status
+FROM t
+"""
+
+def merge_sql(incoming: str) -> str:
+    """SQL merging (uid, segments) rows of `incoming` into the repaired store, with outcomes."""
+    return f"""
+WITH inc AS ({incoming}), rep AS ({REPAIR_PROFILES_SQL}),
+m AS (
+  SELECT i.uid, coalesce(r.segments, []::VARCHAR[]) AS old, r.status,
+         list_sort(list_distinct(list_concat(coalesce(r.segments, []::VARCHAR[]), i.segments))) AS merged
+  FROM inc i LEFT JOIN rep r ON r.uid = i.uid
+)
+SELECT uid, merged AS segments,
+       CASE WHEN status IS NULL OR status = 'empty' THEN 'new' WHEN status = 'malformed' THEN 'malformed'
+            WHEN len(merged) = len(old) THEN 'same' ELSE 'updated' END AS outcome
+FROM m
+"""
+
+
+# Incoming 30-day segment sets merged into the repaired store, with each merge's outcome.
+MERGE_PROFILES_SQL = merge_sql(USER_SEGMENT_SETS_SQL)
+
+# Profiles the daily export changes: members of the last 30 days merged into the store.
+DAILY_PROFILE_EXPORT_SQL = f"SELECT * FROM ({MERGE_PROFILES_SQL}) WHERE outcome <> 'same'"
+
+# Profiles the hourly export changes: members of the last hour merged into the store.
+HOURLY_PROFILE_EXPORT_SQL = f"""
+SELECT * FROM ({merge_sql(f"SELECT uid, list_sort(list(DISTINCT segment)) AS segments FROM ({ACTIVE_MEMBERS_SQL}) GROUP BY uid")})
+WHERE outcome <> 'same'
+"""
+
+# Profiles the partner feed changes, its segments named third party of owner 1.
+AUDIENCE_FEED_IMPORT_SQL = f"SELECT * FROM ({merge_sql(IMPORT_AUDIENCE_SQL)}) WHERE outcome <> 'same'"
+
+_REGIONS = ", ".join(f"('{r}')" for r in REGIONS)
+
+# The daily export's changed profiles as compact JSON documents for every region.
+PUBLISH_PROFILES_SQL = f"""
+SELECT g.region, d.uid, '{pr.PROFILE_TYPE}' AS type_tag, to_json(d.segments)::VARCHAR AS doc
+FROM ({DAILY_PROFILE_EXPORT_SQL}) d CROSS JOIN (VALUES {_REGIONS}) g(region)
+"""
+
+# Stored sets of feed users holding a first-party label, rewritten to third party.
+RELABEL_PARTY_SQL = f"""
+WITH rep AS ({REPAIR_PROFILES_SQL}), feed AS ({IMPORT_AUDIENCE_SQL})
+SELECT r.uid, list_sort(list_distinct(list_transform(r.segments, lambda x: trim(replace(x, ':fp:', ':tp:'))))) AS segments
+FROM rep r WHERE r.uid IN (SELECT uid FROM feed) AND len(list_filter(r.segments, lambda x: contains(x, ':fp:'))) > 0
+"""
+
+
+def _ledger(load: str, merged: str, undecodable: str) -> str:
+    return f"""
+SELECT '{load}' AS load, {AS_OF}::BIGINT AS as_of,
+       count(*) FILTER (WHERE outcome = 'new')::BIGINT AS new,
+       count(*) FILTER (WHERE outcome = 'updated')::BIGINT AS updated,
+       count(*) FILTER (WHERE outcome = 'same')::BIGINT AS same,
+       count(*) FILTER (WHERE outcome = 'malformed')::BIGINT AS malformed,
+       count(*) FILTER (WHERE outcome IN ('new', 'updated', 'malformed'))::BIGINT AS written,
+       ({undecodable})::BIGINT AS undecodable
+FROM ({merged})"""
+
+
+# Ledger rows of the daily membership load and of the partner feed load.
+LOAD_STATS_SQL = (
+    _ledger("daily", MERGE_PROFILES_SQL, "0")
+    + "\nUNION ALL"
+    + _ledger(
+        "feed",
+        merge_sql(IMPORT_AUDIENCE_SQL),
+        f"SELECT count(DISTINCT cookie) FROM audience_feed WHERE ({COOKIE_UID_SQL.format(c='cookie')}) IS NULL",
+    )
+)

@@ -15,6 +15,7 @@ from pixelflow.operators import monitoring as mo
 from pixelflow.plans.common import AS_OF
 from pixelflow.plans.experiments import CAMPAIGN_ARMS_SQL, STRATEGY_ARMS_SQL
 from pixelflow.plans.ingest import WRITE_HIT_LAKE_SQL
+from pixelflow.plans.profiles import MERGE_PROFILES_SQL, REPAIR_PROFILES_SQL
 from pixelflow.plans.monitoring import INVALID_ID_ALERTS_SQL, SAMPLE_FACTOR, SYNC_ERROR_ALERTS_SQL
 from pixelflow.plans.segments import EVENT_SEGMENTS_SQL, SEGMENT_MEMBERSHIP_SQL
 from pixelflow.plans.sync import MATCH_TABLE_SQL
@@ -111,3 +112,11 @@ FROM ({INVALID_ID_ALERTS_SQL}) WHERE alert
 
 # The lake after all hit files: one row per distinct logged line.
 STREAM_HIT_INGEST_SQL = WRITE_HIT_LAKE_SQL
+
+# The profile store after all hits: merged users replaced, other stored users kept.
+STREAM_PROFILES_SQL = f"""
+WITH rep AS ({REPAIR_PROFILES_SQL}), mer AS ({MERGE_PROFILES_SQL})
+SELECT uid, segments FROM rep WHERE uid NOT IN (SELECT uid FROM mer)
+UNION ALL
+SELECT uid, segments FROM mer
+"""
