@@ -440,3 +440,47 @@ SELECT g.strategy_id, g.campaign_id, g.arm_s, g.arm_c, coalesce(n, 0)::BIGINT AS
 FROM grid g LEFT JOIN counts k
   ON k.strategy_id = g.strategy_id AND k.campaign_id = g.campaign_id AND k.arm_s = g.arm_s AND k.arm_c = g.arm_c
 """
+
+# Cohorts of two strategies' test and control users, overall and per canonical-host segment.
+EXCLUSIVE_COHORTS_SQL = f"""
+WITH strat AS ({STRATEGY_ARMS_SQL}), {_CANONICAL_MEMBERS},
+sa AS (SELECT * FROM strat WHERE entity_id IN ('{COHORT_STRATEGIES[0]}', '{COHORT_STRATEGIES[1]}') AND arm IN ('T', 'C')),
+users AS (
+  SELECT uid, max(arm) FILTER (WHERE entity_id = '{COHORT_STRATEGIES[0]}') AS arm_a,
+         max(arm) FILTER (WHERE entity_id = '{COHORT_STRATEGIES[1]}') AS arm_b
+  FROM sa GROUP BY uid
+), overall AS (SELECT arm_a, arm_b, count(*) AS n FROM users GROUP BY ALL),
+grid AS (
+  SELECT * FROM (VALUES ('T'), ('C'), (NULL)) a(arm_a) CROSS JOIN (VALUES ('T'), ('C'), (NULL)) b(arm_b)
+  WHERE arm_a IS NOT NULL OR arm_b IS NOT NULL
+), per AS (
+  SELECT u.arm_a, u.arm_b, m.segment, count(*) AS n
+  FROM (SELECT arm_a, arm_b, {COOKIE_UID_SQL.format(c="uid")} AS hex FROM users) u JOIN members m ON m.uid = u.hex
+  GROUP BY ALL
+)
+SELECT g.arm_a, g.arm_b, NULL::VARCHAR AS segment, coalesce(o.n, 0)::BIGINT AS users
+FROM grid g LEFT JOIN overall o ON o.arm_a IS NOT DISTINCT FROM g.arm_a AND o.arm_b IS NOT DISTINCT FROM g.arm_b
+UNION ALL
+SELECT arm_a, arm_b, segment, n::BIGINT FROM per
+"""
+
+# Each clean arm split into its first half by md5 of `0:<uid>` and the rest, with segment members.
+RANDOM_HALF_SPLIT_SQL = f"""
+WITH {_CLEAN}, {_CANONICAL_MEMBERS},
+r AS (
+  SELECT campaign_id, arm, uid,
+         row_number() OVER (PARTITION BY campaign_id, arm ORDER BY md5('0:' || uid), uid) AS rk,
+         count(*) OVER (PARTITION BY campaign_id, arm) AS n
+  FROM clean
+), h AS (
+  SELECT campaign_id, arm, CASE WHEN rk <= n // 2 THEN 'a' ELSE 'b' END AS half,
+         {COOKIE_UID_SQL.format(c="uid")} AS hex
+  FROM r
+), counted AS (
+  SELECT h.campaign_id, h.arm, h.half, count(*) AS half_size, count(s.uid) AS users
+  FROM h LEFT JOIN (SELECT uid FROM members WHERE segment = '{SPLIT_SEGMENT}') s ON s.uid = h.hex
+  GROUP BY ALL
+), grid AS (SELECT DISTINCT c.campaign_id, c.arm, x.half FROM clean c CROSS JOIN (VALUES ('a'), ('b')) x(half))
+SELECT g.campaign_id, g.arm, g.half, coalesce(k.half_size, 0)::BIGINT AS half_size, coalesce(k.users, 0)::BIGINT AS users
+FROM grid g LEFT JOIN counted k ON k.campaign_id = g.campaign_id AND k.arm = g.arm AND k.half = g.half
+"""

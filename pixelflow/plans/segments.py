@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.operators import segments as seg
 from pixelflow.plans.common import AS_OF, membership
+from pixelflow.plans.experiments import COOKIE_UID_SQL
 from pixelflow.sources.state import snapshot
 from pixelflow.sources.tables import read_table
 
@@ -152,3 +153,43 @@ SELECT {_HIT_UID} AS uid, pixel_id, max(floor(at_ms / 1000))::BIGINT AS last_fir
 FROM site_hit WHERE pixel_id <> '-' AND {_HIT_UID} IS NOT NULL
 GROUP BY ALL HAVING max(floor(at_ms / 1000)) >= {AS_OF} - {seg.MONTH}
 """
+
+# The archive after one hourly upsert into an empty archive: active members at the job time.
+ARCHIVE_MEMBERS_SQL = f"SELECT segment, uid, {AS_OF}::BIGINT AS archived_at FROM ({ACTIVE_MEMBERS_SQL})"
+
+# Each canonical-host segment hit with its user's first-seen second and whether it repeats.
+FLAG_REPEAT_VISITS_SQL = f"""
+WITH h AS (
+  SELECT DISTINCT src_file, line_no, segment, {_HIT_UID} AS uid, at_ms FROM site_hit
+  WHERE host = '{seg.CANONICAL_HOST}' AND segment <> '-' AND {_HIT_UID} IS NOT NULL
+)
+SELECT src_file, line_no, segment, uid,
+       (min(floor(at_ms / 1000)) OVER (PARTITION BY segment, uid))::BIGINT AS first_seen,
+       row_number() OVER (PARTITION BY segment, uid ORDER BY at_ms, src_file, line_no) > 1 AS is_repeat
+FROM h
+"""
+
+_PANEL_LIST = ", ".join(f"'{s}'" for s in PANEL_SEGMENTS)
+
+# The first 100 members of each panel segment by md5 of `0:<segment>:<uid>`, ties by uid.
+SAMPLE_PANEL_SQL = f"""
+WITH r AS (
+  SELECT segment, uid,
+         row_number() OVER (PARTITION BY segment ORDER BY md5('0:' || segment || ':' || uid), uid) AS rn
+  FROM ({SEGMENT_MEMBERSHIP_SQL}) WHERE segment IN ({_PANEL_LIST})
+)
+SELECT segment, uid FROM r WHERE rn <= {PANEL_SIZE}
+"""
+
+# Valid users of the adx bid-request cookie list and their overlap with each segment.
+AUDIENCE_OVERLAP_SQL = f"""
+WITH d AS (
+  SELECT cookie, {COOKIE_UID_SQL.format(c="cookie")} AS uid
+  FROM (SELECT DISTINCT cookie FROM bid_request WHERE exchange = 'adx')
+), users AS (SELECT DISTINCT uid FROM d WHERE uid IS NOT NULL)
+SELECT NULL::VARCHAR AS segment, NULL::BIGINT AS users, (SELECT count(*) FROM users)::BIGINT AS list_users,
+       (SELECT count(*) FROM d WHERE uid IS NULL)::BIGINT AS rejects
+UNION ALL
+SELECT m.segment, count(*)::BIGINT, NULL::BIGINT, NULL::BIGINT
+FROM ({SEGMENT_MEMBERSHIP_SQL}) m JOIN users u ON u.uid = m.uid GROUP BY m.segment
+"""
