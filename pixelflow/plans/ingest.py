@@ -104,3 +104,14 @@ SELECT * FROM (
   FROM site_hit
 ) WHERE reason IS NOT NULL
 """
+
+_UIDS_OK = " AND ".join(_UID_OK.format(c=c) for c in ("uid_got", "uid_set", "uid_reset"))
+
+# The typed good lines of an ingest, once per logged line.
+HIT_LOG_INGEST_SQL = f"""
+SELECT DISTINCT h.src_file, h.line_no, f.tenant, f.day, f.hour, {_HIT_UID} AS uid, h.at_ms, h.host, h.client,
+       h.collection, nullif(h.segment, '-') AS segment, nullif(h.pixel_id, '-') AS pixel_id,
+       nullif(h.referer, '-') AS referer
+FROM site_hit h JOIN ({HIT_FILE_PARTITIONS_SQL}) f ON f.src_file = h.src_file
+WHERE {_UIDS_OK} AND regexp_full_match(h.client, '[0-9]+')
+"""
