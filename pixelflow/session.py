@@ -8,14 +8,31 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "pixelflow") -> SparkSession:
-    """A session configured the way every job here expects: UTC, AQE on, UI off."""
+def build_session(
+    master: str | None = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "pixelflow",
+    partition_bytes: str = "128m",
+) -> SparkSession:
+    """A session configured the way every job here expects: UTC, adaptive execution, UI off.
+
+    On a cluster pass `master=None` (the launcher decides) and a shuffle partition count sized
+    for the data, for example input bytes / 128 MB; adaptive execution then merges small
+    shuffle partitions up to `partition_bytes` and splits skewed join partitions, so a hot key
+    is read by several tasks instead of one. File scans are split at the same size.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     return (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "4")
+        .config("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256m")
+        .config("spark.sql.files.maxPartitionBytes", partition_bytes)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
