@@ -83,8 +83,11 @@ def rollup_campaign_arms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean_arms(spark: SparkSession, root: str, arms: DataFrame) -> DataFrame:
+    """Clean campaign arms, written once: the A/A checks and the clean spend read them more
+    than once, and the roll-up and the win joins behind them should run only once."""
     hierarchy = read_table(spark, root, "hierarchy")
-    return ex.decontaminate_arms(ex.rollup_campaign_arms(arms, hierarchy), arms, read_table(spark, root, "win"), hierarchy)
+    clean = ex.decontaminate_arms(ex.rollup_campaign_arms(arms, hierarchy), arms, read_table(spark, root, "win"), hierarchy)
+    return snapshot(clean, "clean_arms")
 
 
 def decontaminate_arms(spark: SparkSession, root: str) -> DataFrame:
