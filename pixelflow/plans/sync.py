@@ -10,8 +10,6 @@ from pixelflow.plans.common import AS_OF
 from pixelflow.sources.state import append_ledger, snapshot
 from pixelflow.sources.tables import read_table
 
-# Partners that start syncs themselves, by code; any other code is unknown.
-INBOUND_PARTNERS = tuple((c, f"partner{c}") for c in range(1, 10))
 
 
 def typed_match_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -49,9 +47,9 @@ def allocate_partners(spark: SparkSession, root: str, seed: int = 0) -> DataFram
     return sy.allocate_partners(read_table(spark, root, "sync_request"), _exclusions(spark, root), seed)
 
 
-def inbound_sync_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome counts of sync requests classified as exchange-initiated syncs."""
-    partners = spark.createDataFrame(list(INBOUND_PARTNERS), "partner_code int, name string")
+def inbound_sync_outcomes(spark: SparkSession, root: str, partners: DataFrame) -> DataFrame:
+    """Outcome counts of sync requests classified as exchange-initiated syncs; `partners` is
+    the (partner_code, name) table of partners that start syncs themselves."""
     return sy.inbound_sync_outcomes(read_table(spark, root, "sync_request"), partners)
 
 
