@@ -32,6 +32,8 @@ DIRTY = "dirty"
 CAMPAIGN = "C"
 STRATEGY = "TS"
 ARM_KEY = ["level", "entity_id", "uid", "arm"]
+# Pair reports list every pair of strategies, so their grid grows with the square of this.
+MAX_PAIR_ENTITIES = 2_000
 
 
 # --------------------------------------------------------------------------- records
@@ -301,7 +303,7 @@ def strategy_pair_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy("strategy_a", "strategy_b", "arm_a", "arm_b")
         .agg(F.sum("count").alias("users"))
     )
-    ids = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies")]
+    ids = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies", MAX_PAIR_ENTITIES)]
     cells = [
         (a, b, x, y)
         for a in ids
@@ -345,8 +347,8 @@ def strategy_campaign_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFram
         .groupBy("strategy_id", "campaign_id", "arm_s", "arm_c")
         .agg(F.sum("count").alias("users"))
     )
-    strategies = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies")]
-    campaigns = [r.campaign_id for r in dimension_rows(hierarchy.select("campaign_id").distinct(), "campaigns")]
+    strategies = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies", MAX_PAIR_ENTITIES)]
+    campaigns = [r.campaign_id for r in dimension_rows(hierarchy.select("campaign_id").distinct(), "campaigns", MAX_PAIR_ENTITIES)]
     cells = [(s, c, x, y) for s in strategies for c in campaigns for x in REPORTED_ARMS for y in REPORTED_ARMS]
     grid = dimension_frame(arms.sparkSession, cells, "strategy_id string, campaign_id string, arm_s string, arm_c string")
     return fill_counts(F.broadcast(grid), counts, ["strategy_id", "campaign_id", "arm_s", "arm_c"], ["users"])
