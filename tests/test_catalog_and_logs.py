@@ -165,3 +165,13 @@ def test_routes_exact_beats_pattern_and_patterns_keep_order(spark):
     assert (site.arg_ref, site.arg_evt) == ("a b", "buy")
     assert got["/MAN/OSFA/1/2/s/p/"].tenant == "site"
     assert got["/nope/"].route is None
+
+
+def test_large_dimensions_are_not_broadcast(spark, hits):
+    from pixelflow.operators import grid
+
+    dim = spark.createDataFrame([(str(i),) for i in range(8, 13)], "client string")
+    assert "broadcast" in grid.checked_dimension(dim, "clients", limit=5).hint("x")._jdf.queryExecution().logical().toString().lower()
+    plain = grid.checked_dimension(dim, "clients", limit=4)
+    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
+    assert hits.join(plain, "client").count() == 4
