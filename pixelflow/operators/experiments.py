@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.fields import MISSING
 from pixelflow.functions.ids import cookie_is_fragile, cookie_to_uid
-from pixelflow.operators.grid import dimension_frame, dimension_rows, fill_counts, with_each
+from pixelflow.operators.grid import checked_dimension, dimension_frame, dimension_rows, fill_counts, with_each
 
 ARMS = ("T", "C", "N")
 REPORTED_ARMS = ("T", "C")
@@ -111,7 +111,7 @@ def strategy_arms(kept: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .filter(F.col("conflict").isNotNull())
         .select(F.col("entity_id").alias("campaign_id"), "uid", F.col("conflict").alias("P"))
     )
-    strategy_to_campaign = F.broadcast(
+    strategy_to_campaign = checked_dimension(
         hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id").distinct()
     )
     summary = (
@@ -191,7 +191,7 @@ def arm_sizes(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy("level", "entity_id", "arm")
         .agg(F.countDistinct("uid").alias("users"))
     )
-    grid = F.broadcast(entity_grid(hierarchy))
+    grid = checked_dimension(entity_grid(hierarchy))
     return fill_counts(grid, counts, ["level", "entity_id", "arm"], ["users"])
 
 
@@ -214,7 +214,7 @@ def arm_segment_overlap(arms: DataFrame, membership: DataFrame, hierarchy: DataF
     users = decoded_arm_users(arms)
     members = membership.filter(F.col("segment").isin(*segments)).select("segment", "uid")
     hits = users.join(members, "uid").groupBy("level", "entity_id", "arm", "segment").agg(F.count(F.lit(1)).alias("users"))
-    grid = F.broadcast(entity_grid(hierarchy).withColumn("segment", F.explode(F.array(*[F.lit(s) for s in segments]))))
+    grid = checked_dimension(entity_grid(hierarchy).withColumn("segment", F.explode(F.array(*[F.lit(s) for s in segments]))))
     out = fill_counts(grid, _arm_size_counts(users), ["level", "entity_id", "arm"], ["arm_size"])
     out = fill_counts(out, hits, ["level", "entity_id", "arm", "segment"], ["users"])
     return out.select("level", "entity_id", "arm", "segment", "arm_size", "users")
@@ -257,7 +257,7 @@ def triple_overlap(
         .groupBy("level", "entity_id", "arm", "measured")
         .agg(F.count(F.lit(1)).alias("both"))
     )
-    grid = F.broadcast(entity_grid(hierarchy).withColumn("measured", F.explode(F.array(*[F.lit(s) for s in measured]))))
+    grid = checked_dimension(entity_grid(hierarchy).withColumn("measured", F.explode(F.array(*[F.lit(s) for s in measured]))))
     out = fill_counts(grid, _arm_size_counts(users), ["level", "entity_id", "arm"], ["arm_size"])
     out = fill_counts(out, t_counts, ["level", "entity_id", "arm"], ["targeted"])
     out = fill_counts(out, both, ["level", "entity_id", "arm", "measured"], ["both"])
@@ -268,7 +268,7 @@ def _cells(arms: DataFrame, level: str, entities: DataFrame, id_col: str) -> Dat
     """T and C rows of one level restricted to the entities of a dimension, as (uid, cell)."""
     return (
         arms.filter((F.col("level") == F.lit(level)) & F.col("arm").isin(*REPORTED_ARMS))
-        .join(F.broadcast(entities.select(F.col(id_col).alias("entity_id")).distinct()), "entity_id", "left_semi")
+        .join(checked_dimension(entities.select(F.col(id_col).alias("entity_id")).distinct()), "entity_id", "left_semi")
         .select("uid", F.struct(F.col("entity_id").cast("long").alias("k"), F.col("entity_id").alias("id"), "arm").alias("cell"))
     )
 
@@ -396,7 +396,7 @@ def rollup_campaign_arms(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Campaign arms from strategy arms: T if T in any of its strategies, else C."""
     return (
         arms.filter((F.col("level") == F.lit(STRATEGY)) & F.col("arm").isin(*REPORTED_ARMS))
-        .join(F.broadcast(hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id")), "entity_id")
+        .join(checked_dimension(hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id")), "entity_id")
         .groupBy("campaign_id", "uid")
         .agg(F.bool_or(F.col("arm") == F.lit("T")).alias("t"))
         .select("campaign_id", "uid", F.when(F.col("t"), F.lit("T")).otherwise(F.lit("C")).alias("arm"))
@@ -406,7 +406,7 @@ def rollup_campaign_arms(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def decontaminate_arms(rolled: DataFrame, arms: DataFrame, wins: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Drops control users with any win in the campaign and test users with a win from a
     strategy of the campaign where they are not T."""
-    mapped = wins.select("strategy_id", "uid").join(F.broadcast(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
+    mapped = wins.select("strategy_id", "uid").join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
     t_at = arms.filter((F.col("level") == F.lit(STRATEGY)) & (F.col("arm") == F.lit("T"))).select(
         F.col("entity_id").alias("strategy_id"), "uid", F.lit(True).alias("is_t")
     )
@@ -433,7 +433,7 @@ def unique_wins(wins: DataFrame) -> DataFrame:
 def paid_wins(wins: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): kept wins have a positive price and a strategy of the hierarchy."""
     w = unique_wins(wins).filter((F.col("price") > 0) & (F.col("strategy_id") != F.lit(MISSING)))
-    strategies = F.broadcast(hierarchy.select("strategy_id").distinct())
+    strategies = checked_dimension(hierarchy.select("strategy_id").distinct())
     kept = w.join(strategies, "strategy_id", "left_semi")
     quarantined = (
         wins.join(strategies, "strategy_id", "left_anti").withColumn(
@@ -459,7 +459,7 @@ def treated_spend(wins: DataFrame, arms: DataFrame, hierarchy: DataFrame) -> Dat
         F.lit(STRATEGY).alias("level"), F.col("strategy_id").alias("entity_id"), "impressions", "spend"
     )
     by_campaign = _spend(
-        wins.join(F.broadcast(hierarchy.select("strategy_id", "campaign_id")), "strategy_id").join(
+        wins.join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id").join(
             c_t, ["campaign_id", "uid"], "left_semi"
         ),
         "campaign_id",
@@ -470,7 +470,7 @@ def treated_spend(wins: DataFrame, arms: DataFrame, hierarchy: DataFrame) -> Dat
 def clean_treated_spend(wins: DataFrame, clean: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Campaign impressions and spend on test users who survive decontamination."""
     t_users = clean.filter(F.col("arm") == F.lit("T")).select("campaign_id", "uid")
-    mapped = unique_wins(wins).join(F.broadcast(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
+    mapped = unique_wins(wins).join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
     return _spend(mapped.join(t_users, ["campaign_id", "uid"], "left_semi"), "campaign_id")
 
 

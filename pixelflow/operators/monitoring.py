@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING, date_of_text, hour_start, strip_label
 from pixelflow.functions.ids import cookie_to_uid
+from pixelflow.operators.grid import checked_dimension
 
 # Tolerated responses per feed and hour for each sync error code; other codes never alert.
 SYNC_ERROR_LIMITS = {1: 1000, 2: 1, 3: 8000, 4: 1, 5: 50}
@@ -45,7 +46,7 @@ def error_limits(spark, factor: float = 1.0, limits: Mapping[int, int] = SYNC_ER
 
 def sync_error_alerts(counts: DataFrame, limits: DataFrame) -> DataFrame:
     """Every count with its limit (NULL for unknown codes) and whether it is strictly above."""
-    return counts.join(F.broadcast(limits), "code", "left").select(
+    return counts.join(checked_dimension(limits), "code", "left").select(
         "feed",
         "hour_start",
         "code",

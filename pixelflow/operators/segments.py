@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.fields import MISSING, epoch_seconds
 from pixelflow.functions.ids import cookie_to_uid, hit_uid
+from pixelflow.operators.grid import checked_dimension
 
 CANONICAL_HOST = "px.adsnet.test"
 HOUR = 3600
@@ -197,7 +198,7 @@ def retarget_segments(hits: DataFrame, routes: DataFrame, prior: DataFrame | Non
     """Last-seen membership where the route (path) fixes the segment; several routes may feed
     one segment. `routes` is (path, segment), a small catalog table."""
     rows = (
-        hits.join(F.broadcast(routes.select("path", F.col("segment").alias("route_segment"))), "path")
+        hits.join(checked_dimension(routes.select("path", F.col("segment").alias("route_segment"))), "path")
         .select(F.col("route_segment").alias("segment"), hit_uid().alias("uid"), epoch_seconds("at_ms").alias("last_seen"))
         .filter(F.col("uid").isNotNull())
     )

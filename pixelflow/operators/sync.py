@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING, is_digits, strip_label
 from pixelflow.functions.ids import sync_uid, uid_from_field
+from pixelflow.operators.grid import checked_dimension
 
 PARTNER_CODES = tuple(range(1, 14))
 PARTNER_ID_BYTES = 27
@@ -111,7 +112,7 @@ def effective_exclusions(requests: DataFrame, pixel_rules: DataFrame) -> DataFra
         _requested_exclusions(F.col("npcs"))
     )
     excluded = F.array_sort(F.array_distinct(F.concat(base, F.coalesce(exchange, F.array().cast("array<int>")))))
-    return requests.join(F.broadcast(pixel_rules), "pixel_id", "left").select("req_id", excluded.alias("excluded"))
+    return requests.join(checked_dimension(pixel_rules), "pixel_id", "left").select("req_id", excluded.alias("excluded"))
 
 
 def eligible_partners(exclusions: DataFrame, partners: Sequence[int] = PARTNER_CODES) -> DataFrame:
@@ -147,7 +148,7 @@ def inbound_sync_outcomes(requests: DataFrame, partners: DataFrame) -> DataFrame
     uid = sync_uid()
     code = F.when(F.col("pc") != F.lit(MISSING), F.col("pc"))
     j = requests.join(
-        F.broadcast(partners.select(F.col("partner_code").cast("string").alias("pc"), F.col("name"))), "pc", "left"
+        checked_dimension(partners.select(F.col("partner_code").cast("string").alias("pc"), F.col("name"))), "pc", "left"
     )
     outcome = (
         F.when(uid.isNull(), F.lit("no_id"))
