@@ -21,10 +21,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING
 from pixelflow.functions.ids import cookie_is_fragile, cookie_to_uid
-from pixelflow.operators.grid import checked_dimension, dimension_frame, dimension_rows, fill_counts, with_each
+from pixelflow.operators.grid import (
+    MAX_LITERAL_DIM_ROWS,
+    checked_dimension,
+    dimension_frame,
+    dimension_rows,
+    fill_counts,
+    with_each_value,
+)
 
 ARMS = ("T", "C", "N")
 REPORTED_ARMS = ("T", "C")
@@ -223,23 +231,27 @@ def arm_segment_overlap(arms: DataFrame, membership: DataFrame, hierarchy: DataF
 def experiment_overlap(arms: DataFrame, membership: DataFrame) -> DataFrame:
     """Every active entity and arm against every segment of membership, zeros included.
 
-    The grid is segments (data-sized, stays distributed) times entity arms (bounded by the
-    number of campaigns and strategies, size-checked and broadcast).
+    The arm sizes are bounded by the number of campaigns and strategies; they are counted in
+    one job, size-checked, and carried as a literal grid that each distinct segment row
+    explodes, so the segment side (data-sized) stays distributed and no join is needed for
+    the sizes. Only the overlap counts need the join on uid.
     """
     users = decoded_arm_users(arms)
-    sizes = _arm_size_counts(users)
-    entity_arms = (
-        users.select("level", "entity_id").distinct().withColumn("arm", F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
-    )
-    segments = membership.select("segment").distinct()
-    grid = with_each(segments, entity_arms, "entity arms")
+    found = dimension_rows(_arm_size_counts(users), "entity arms", MAX_LITERAL_DIM_ROWS)
+    by_entity: dict = {}
+    for r in found:
+        by_entity.setdefault((r["level"], r["entity_id"]), {})[r["arm"]] = r["arm_size"]
+    cells = [(lv, e, a, sizes.get(a, 0)) for (lv, e), sizes in sorted(by_entity.items()) for a in REPORTED_ARMS]
+    schema = T.StructType(
+        [T.StructField(n, T.LongType() if n == "arm_size" else T.StringType()) for n in ("level", "entity_id", "arm", "arm_size")]
+    )
+    grid = with_each_value(membership.select("segment").distinct(), cells, schema)
     hits = (
         users.join(membership.select("segment", "uid"), "uid")
         .groupBy("level", "entity_id", "arm", "segment")
         .agg(F.count(F.lit(1)).alias("users"))
     )
-    out = fill_counts(grid, sizes, ["level", "entity_id", "arm"], ["arm_size"])
-    out = fill_counts(out, hits, ["level", "entity_id", "arm", "segment"], ["users"])
+    out = fill_counts(grid, hits, ["level", "entity_id", "arm", "segment"], ["users"])
     return out.select("level", "entity_id", "arm", "segment", "arm_size", "users")
 
 
