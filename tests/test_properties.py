@@ -92,3 +92,24 @@ def test_merging_a_merge_again_changes_nothing(spark, data_root):
     store = pr.profile_store(stored, merged).withColumn("status", F.lit("ok"))
     twice = pr.merge_profiles(incoming, store)
     assert twice.filter(F.col("outcome") != "same").count() == 0
+
+
+def test_eight_cohorts_partition_the_union(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    kept, _ = xp.split_assignments(spark.read.parquet(os.path.join(root, "assignment.parquet")))
+    arms = xp.all_arms(kept, spark.read.parquet(os.path.join(root, "hierarchy.parquet")))
+    membership = seg.segment_membership(spark.read.parquet(os.path.join(root, "site_hit.parquet")))
+    pairs = (
+        arms.filter((F.col("level") == "TS") & F.col("arm").isin("T", "C"))
+        .groupBy("entity_id")
+        .count()
+        .orderBy(F.desc("count"), "entity_id")
+        .limit(2)
+        .collect()
+    )
+    a, b = pairs[0].entity_id, pairs[1].entity_id
+    cohorts = xp.exclusive_cohorts(arms, membership, a, b)
+    overall = cohorts.filter(F.col("segment").isNull()).collect()
+    assert len(overall) == 8
+    union = arms.filter((F.col("level") == "TS") & F.col("entity_id").isin(a, b) & F.col("arm").isin("T", "C"))
+    assert sum(r.users for r in overall) == union.select("uid").distinct().count() > 0
