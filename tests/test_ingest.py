@@ -17,3 +17,22 @@ def test_rerun_writes_no_line_twice(spark, data_root, tmp_path):
     tenant_first = sorted(map(tuple, lake.read_lake(spark, out, "tenant_first").select(*cols).collect()), key=repr)
     assert len(date_first) == n == len({(r[0], r[1]) for r in date_first})
     assert date_first == tenant_first
+
+
+def test_rewriting_one_day_replaces_only_that_day(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    hits = spark.read.parquet(os.path.join(data_root, "sf0.001", "site_hit.parquet"))
+    rows = lake.lake_rows(lake.typed_hits(hits))
+    out = str(tmp_path / "lake")
+    lake.write_lake(rows, out)
+    cols = rows.columns
+    before = {
+        order: sorted(map(tuple, lake.read_lake(spark, out, order).select(*cols).collect()), key=repr)
+        for order in ("date_first", "tenant_first")
+    }
+    day = rows.select(F.min("day")).first()[0]
+    lake.write_lake(rows.filter(F.col("day") == F.lit(day)), out)
+    for order, want in before.items():
+        got = sorted(map(tuple, lake.read_lake(spark, out, order).select(*cols).collect()), key=repr)
+        assert got == want, order
