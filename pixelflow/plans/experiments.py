@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pixelflow.operators import experiments as ex
 from pixelflow.plans.common import AS_OF_MS, any_host_membership, membership
