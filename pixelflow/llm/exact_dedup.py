@@ -8,6 +8,7 @@ from itertools import chain, repeat
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelflow.llm.id_filter import may_be_in
 from pixelflow.llm.storage import staged
 from pixelflow.sources.tables import read_table
 
@@ -26,7 +27,7 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     is finished, and so is one whose texts end there: their texts are equal byte by byte. The
     others go on to the next level with the rest of their texts. Buckets are counted before
     documents meet them, so copies are combined where they are read and a bucket of any size is
-    joined by many tasks.
+    joined by many tasks. Only documents whose bucket is probably shared move their texts.
 
     Of a group, the row with the most characters stays, then the smallest id. Null and empty
     texts are equal to white space alone. Rows that share an id stay or go together.
@@ -46,7 +47,17 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         )
         shared = staged(shared.filter("members > 1"), "exact_buckets")
         goes_on = F.col("members").isNotNull() & ~F.col("ended")
-        level = rows.join(shared, key, "left").select(
+        rows = may_be_in(rows, F.struct(key), shared, F.struct(key))
+        alone = rows.filter("NOT listed").select(
+            "id",
+            "chars",
+            "text_sha256",
+            F.col("id").alias("keep_id"),
+            F.lit(1).cast("long").alias("group_size"),
+            "bucket",
+            F.lit(None).cast("binary").alias("body"),
+        )
+        level = rows.filter("listed").join(shared, key, "left").select(
             "id",
             "chars",
             "text_sha256",
@@ -55,7 +66,7 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             F.col("next_bucket").alias("bucket"),
             F.when(goes_on, F.expr(f"substring(body, {width + 1})")).alias("body"),
         )
-        level = staged(level, "exact_levels")
+        level = staged(level.unionByName(alone), "exact_levels")
         finished.append(level.filter("body IS NULL").select("id", "keep_id", "group_size", "text_sha256"))
         rows = level.filter("body IS NOT NULL").select("id", "chars", "text_sha256", "bucket", "body")
         if rows.isEmpty():

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelflow.llm.counting import count_keys
+from pixelflow.llm.id_filter import may_be_in
 from pixelflow.llm.storage import staged
 from pixelflow.llm.words import TextSlice, mix, text_slices, words
 from pixelflow.operators.components import connected_components
@@ -31,8 +32,6 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Frequent shingles that the common order puts last, at most. Any order gives the same links.
 ORDERED_LAST = 1 << 18
-#: Bits of the filter that keeps the sets of compared documents; more documents only let more pass.
-FILTER_BITS = 1 << 26
 
 _WORD_FACTORS = np.random.default_rng(5).integers(0, 2**63, SHINGLE_WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -136,36 +135,19 @@ def shared_postings(index: DataFrame) -> DataFrame:
 def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """(set_id, shingles) of the wanted (set_id, id): the whole sets of these texts.
 
-    A bitmap of fixed size passes the wanted ids, and few others, before texts are cut up.
+    Only texts that are probably wanted are cut up.
     """
 
-    def bit_of(key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-
-    filled = wanted.groupBy(F.bitmap_bucket_number(bit_of("id")).alias("bucket"))
-    parts = filled.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit_of("id"))).alias("bits")).collect()
-    bits = {part.bucket: np.frombuffer(bytes(part.bits), np.uint8) for part in parts}
-    bucket_bits = 8 * len(next(iter(bits.values()), b"0"))
-    bitmap = np.zeros(-(-FILTER_BITS // bucket_bits) * bucket_bits // 8, np.uint8)
-    for bucket, own in bits.items():
-        bitmap[(bucket - 1) * len(own) : bucket * len(own)] = own
-    held = texts.sparkSession.sparkContext.broadcast(bitmap)
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column(2).to_numpy()
-            passed = held.value[place >> 3] >> (place & 7).astype(np.uint8) & 1
-            batch = batch.filter(pa.array(passed.astype(bool)))
             for part in text_slices(batch.column(1)):
                 shingle, row = shingle_sets(part)
                 bounds = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=part.rows))), pa.int32())
                 ids = batch.column(0).slice(part.first, part.rows)
                 yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, pa.array(shingle))], ["id", "shingles"])
 
-    # Bit 0 has bucket 1 and position 0; a bucket of bits begins behind the one before it.
-    at = (F.bitmap_bucket_number(bit_of("id")) - 1) * bucket_bits + F.bitmap_bit_position(bit_of("id"))
-    kind = texts.schema["id"].dataType.simpleString()
-    sets = texts.select("id", "text", at.alias("place")).mapInArrow(cut, f"id {kind}, shingles array<long>")
+    probable = may_be_in(texts, F.col("id"), wanted, F.col("id")).filter("listed").select("id", "text")
+    sets = probable.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
     return staged(wanted.join(sets, "id").select("set_id", "shingles"), "compared_sets")
 
 
