@@ -5,11 +5,11 @@ in any order of shingles that holds for all sets. The join indexes these first s
 ones last, and leaves out what relations between sets already tell:
 
 - Equal sets are one set.
-- Every set is first compared with the one that leads most of its index lists. Linked sets form
-  a class, and a set inherits the links of its class: it looks for partners outside it only.
+- Every set is first compared with the hub of most of its index lists. Linked sets form a class,
+  and a set inherits the links of its class: it looks for partners outside it only.
 - Index lists are cut into blocks by how much of a set lies behind the shingle's position. Where
-  two similar sets meet first, these remainders are similar too, so a set reads the blocks next
-  to its own and skips all others.
+  two similar sets meet, these remainders are similar too, so a set reads the blocks next to its
+  own and skips all others.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingles that occur in many texts, and the logarithm of their counts."""
-    seen = count_keys(texts, lambda part: shingle_sets(part)[0], most_frequent=ORDERED_LAST // 4, least=4)
+    seen = count_keys(texts, lambda part: shingle_sets(part)[0], most_frequent=ORDERED_LAST, least=2)
     top = seen.groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(ORDERED_LAST).toPandas()
     top = top.sort_values("key")
     return top["key"].to_numpy(np.int64), np.log2(top["n"].to_numpy(np.float64)).astype(np.int64)
@@ -95,41 +95,54 @@ def index_sets(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Dat
     return staged(texts.mapInArrow(index, f"id {kind}, set_id long, size long, leading array<long>"), "shingle_index")
 
 
+POSTING = ("shingle", "set_id", "size", "position", "hub", "hub_size")
+
+
 def shared_postings(index: DataFrame) -> DataFrame:
-    """(shingle, lead, set_id, size, position) of all index lists with several sets.
+    """(shingle, set_id, size, position, hub, hub_size) of all index lists with several sets.
 
-    `lead` is the smallest set of the list. Lists stream through sorted partitions, so their
-    length needs no memory.
+    The hub of a list is the set that has the shingle first of all: an original, whose edited
+    copies have rare shingles of their own in front. Lists stream through sorted partitions, so
+    their length needs no memory.
     """
 
+    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in rows], list(POSTING))
+
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.full((5, 1), -1)  # the row before this batch, with its lead; written once its list has a second set
+        last = np.full((len(POSTING), 1), -1)  # held back until the next row tells whether its list goes on
+        begun = False  # whether an earlier row of the held-back row's list was written
         for batch in batches:
-            if not len(batch):
-                continue
-            shingle, sets, size, position = (c.to_numpy() for c in batch.columns)
-            opens = np.append(shingle[0] != last[0], np.diff(shingle) != 0)
-            opener = np.maximum.accumulate(np.where(opens, np.arange(len(shingle)), -1))
-            lead = np.where(opener < 0, last[1], sets[np.maximum(opener, 0)])
-            rows = np.column_stack([last, np.stack([shingle, lead, sets, size, position])])
-            fresh = np.append(True, np.diff(rows[0]) != 0) | np.append(True, np.diff(rows[2]) != 0)
-            rows = rows[:, fresh]
-            follows = np.append(rows[0, 1:] == rows[0, :-1], False)
-            is_lead = rows[1] == rows[2]
-            written = np.where(is_lead, follows, True)
-            written[-1] = False
-            written &= rows[0] >= 0
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in rows[:, written]], ["shingle", "lead", "set_id", "size", "position"]
-            )
-            last = rows[:, -1:]
-        if last[0, 0] >= 0 and last[1, 0] != last[2, 0]:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in last], ["shingle", "lead", "set_id", "size", "position"])
+            rows = np.stack([column.to_numpy() for column in batch.columns])
+            rows = np.column_stack([last, np.concatenate([rows, rows[1:3]])])
+            rows = rows[:, np.append(True, np.any(np.diff(rows[:2]) != 0, axis=0))]
+            goes_on = np.diff(rows[0]) == 0
+            opener = np.maximum.accumulate(np.append(0, np.where(goes_on, 0, np.arange(1, rows.shape[1]))))
+            rows[4:] = rows[4:, opener]
+            follows = np.append(begun, goes_on)
+            yield batch_of(rows[:, :-1][:, goes_on | follows[:-1]])
+            last, begun = rows[:, -1:], bool(follows[-1])
+        if begun:
+            yield batch_of(last)
 
     postings = index.select("set_id", "size", F.posexplode("leading").alias("position", "shingle"))
     ordered = postings.select("shingle", "set_id", "size", F.col("position").cast("long")).repartition("shingle")
-    lists = ordered.sortWithinPartitions("shingle", "set_id")
-    return staged(lists.mapInArrow(share, "shingle long, lead long, set_id long, size long, position long"), "shared_postings")
+    lists = ordered.sortWithinPartitions("shingle", "position", "set_id")
+    return staged(lists.mapInArrow(share, ", ".join(f"{column} long" for column in POSTING)), "shared_postings")
+
+
+def leading_count(size: Column) -> Column:
+    return size - F.ceil(PERCENT * size / 100) + 1
+
+
+def least_shared(size_a: Column, size_b: Column) -> Column:
+    """How many of their leading shingles two similar sets have in common at least.
+
+    Beyond its leading fifth a set of n holds less than 0.8 n shingles. All others that similar
+    sets share lie among the leading ones of both.
+    """
+    needed = F.ceil(PERCENT * (size_a + size_b) / (100 + PERCENT))
+    return F.greatest(needed - F.ceil(PERCENT * F.greatest(size_a, size_b) / 100) + 1, F.lit(1))
 
 
 def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,34 +164,58 @@ def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return staged(wanted.join(sets, "id").select("set_id", "shingles"), "compared_sets")
 
 
+def with_common(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the sizes of both sets in `column` and how much they have in common."""
+    for side in ("a", "b"):
+        own = sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
+        pairs = pairs.join(own, side)
+    sizes = {"size_a": F.size("of_a"), "size_b": F.size("of_b"), "common": F.size(F.array_intersect("of_a", "of_b"))}
+    return pairs.withColumns(sizes).drop("of_a", "of_b")
+
+
+def paired_sets(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame, index: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose similarity is high enough, by their whole sets."""
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = staged(index.join(compared, "set_id").groupBy("set_id").agg(F.min("id").alias("id")), "compared_ids")
-    sets = sets_of(wanted, texts)
-    met = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-    met = met.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - common
-    return staged(met.filter(100 * common >= PERCENT * union).select("a", "b"), "linked_sets")
+    ids = index.select("set_id", "id").join(paired_sets(pairs), "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
+    met = with_common(pairs, sets_of(staged(ids, "compared_ids"), texts), "shingles")
+    union = F.col("size_a") + F.col("size_b") - F.col("common")
+    return staged(met.filter(100 * F.col("common") >= PERCENT * union).select("a", "b"), "linked_sets")
+
+
+def likely_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that share enough of their leading shingles."""
+    wanted = staged(paired_sets(pairs), "likely_sets")
+    probable = may_be_in(index.select("set_id", "size", "leading"), F.col("set_id"), wanted, F.col("set_id")).filter("listed")
+    leading = staged(probable.groupBy("set_id").agg(F.first("leading").alias("leading"), F.first("size").alias("size")), "leading_shingles")
+    met = with_common(pairs, leading, "leading").drop("size_a", "size_b")
+    for side in ("a", "b"):
+        met = met.join(leading.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}")), side)
+    return met.filter(F.col("common") >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
-def may_meet(size_a: Column, left_a: Column, size_b: Column, left_b: Column) -> Column:
-    """Whether two sets that first meet with so much of them left can share enough shingles."""
-    return (100 + PERCENT) * F.least(left_a, left_b) >= PERCENT * (size_a + size_b)
+def similar_sizes(a: str, b: str) -> Column:
+    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
 
 
-def leading_pairs(postings: DataFrame) -> DataFrame:
-    """(a, b): each set with the set that leads most of its index lists."""
-    shared = postings.filter("lead <> set_id").groupBy("set_id", "lead").count()
-    return shared.groupBy("set_id").agg(F.max_by("lead", F.struct("count", "lead")).alias("b")).select(F.col("set_id").alias("a"), "b")
+def hub_pairs(postings: DataFrame) -> DataFrame:
+    """(a, b): each set with the hub that it shares most index lists with, where these may be similar."""
+    shared = postings.filter((F.col("set_id") != F.col("hub")) & similar_sizes("size", "hub_size"))
+    shared = shared.groupBy("set_id", "hub", "size", "hub_size").count()
+    likely = shared.filter(F.col("count") >= least_shared(F.col("size"), F.col("hub_size")))
+    return likely.groupBy("set_id").agg(F.max_by("hub", F.struct("count", "hub")).alias("b")).select(F.col("set_id").alias("a"), "b")
 
 
 def pairs_between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """(a, b): sets of different classes that may be similar.
 
-    Of each index list, the sets outside its largest class meet all sets of other classes, block
-    by block. A list of one class, however long, gives no pairs.
+    Of each index list, the sets outside its largest class meet the sets of other classes, block
+    by block. A list of one class, however long, gives no pairs. Similar sets meet first where as
+    much is left of either as they must share, and early enough for the other leading shingles
+    that they share. What is left of one is then at most a quarter longer than what is left of
+    the other, so blocks that grow by a quarter are read up to one away.
     """
     inside = classes.select(F.col("node").alias("set_id"), F.col("component").alias("class"))
     members = postings.join(inside, "set_id", "left").select(
@@ -193,13 +230,17 @@ def pairs_between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
     stock = mixed.withColumn("block", block)
     probes = mixed.filter("class <> main").select(
         "shingle",
-        F.explode(F.array(block - 1, block, block + 1)).alias("block"),
+        F.explode(F.sequence(block - 1, block + 1)).alias("block"),
         *[F.col(c).alias(f"probe_{c}") for c in ("set_id", "size", "left", "class")],
     )
+    size, left, probe_size, probe_left = (F.col(c) for c in ("size", "left", "probe_size", "probe_left"))
+    later = least_shared(size, probe_size)
     met = probes.join(stock, ["shingle", "block"]).filter(
         (F.col("class") != F.col("probe_class"))
         & ((F.col("class") == F.col("main")) | (F.col("probe_set_id") < F.col("set_id")))
-        & may_meet(F.col("size"), F.col("left"), F.col("probe_size"), F.col("probe_left"))
+        & ((100 + PERCENT) * F.least(left, probe_left) >= PERCENT * (size + probe_size))
+        & (size - left + later <= leading_count(size))
+        & (probe_size - probe_left + later <= leading_count(probe_size))
     )
     return met.select(F.least("set_id", "probe_set_id").alias("a"), F.greatest("set_id", "probe_set_id").alias("b")).distinct()
 
@@ -215,9 +256,10 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     index = index_sets(texts, frequent_shingles(texts.select("text")))
     postings = shared_postings(index)
-    links = linked_pairs(staged(leading_pairs(postings), "leading_pairs"), texts, index)
+    links = linked_pairs(staged(hub_pairs(postings), "hub_pairs"), texts, index)
     between = staged(pairs_between_classes(postings, connected_components(links)), "pairs_between_classes")
-    links = links.unionByName(linked_pairs(between, texts, index))
+    likely = staged(likely_pairs(between, index), "likely_pairs")
+    links = links.unionByName(linked_pairs(likely, texts, index))
     classes = connected_components(links).select(F.col("node").alias("set_id"), "component")
     rows = index.join(classes, "set_id", "left").select("id", "size", F.coalesce("component", "set_id").alias("class"))
     smallest = staged(rows.filter("size > 0").groupBy("class").agg(F.min("id").alias("component_id")), "class_ids")
