@@ -53,6 +53,14 @@ def shingle_sets(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return shingle[new], row[new]
 
 
+def set_ids(shingle: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """One positive number for each row's set, whatever the order of its shingles."""
+    ends = np.cumsum(size)
+    sums = np.zeros(len(shingle) + 1, np.uint64)
+    np.cumsum(mix(shingle.astype(np.uint64)), out=sums[1:])
+    return (mix(sums[ends] - sums[ends - size] + size.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+
+
 def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Sorted shingles that occur in many texts, and the logarithm of their counts."""
     seen = count_keys(texts, lambda part: shingle_sets(part)[0], most_frequent=ORDERED_LAST, least=2)
@@ -62,7 +70,10 @@ def frequent_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def index_sets(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(id, set_id, size, leading): each text's set and its first shingles in the common order."""
+    """(id, set_id, size, own, leading): each text's set and its first shingles in the common order.
+
+    `own` counts those of the first shingles that aren't frequent.
+    """
     held = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,8 +83,6 @@ def index_sets(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Dat
                 shingle, row = shingle_sets(part)
                 size = np.bincount(row, minlength=part.rows)
                 starts = np.cumsum(size) - size
-                sums = np.append(0, np.cumsum(mix(shingle.astype(np.uint64)))).astype(np.uint64)
-                set_id = mix(sums[starts + size] - sums[starts] + size.astype(np.uint64)) >> np.uint64(1)
                 late = np.zeros(len(shingle), np.int64)
                 if len(known) and len(shingle):
                     at = np.minimum(np.searchsorted(known, shingle), len(known) - 1)
@@ -82,17 +91,19 @@ def index_sets(texts: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> Dat
                 leading = size - -(-PERCENT * size // 100) + (size > 0)
                 position = np.arange(len(shingle)) - np.repeat(starts, size)
                 taken = order[position < np.repeat(leading, size)]
+                own = np.bincount(row[taken], weights=late[taken] == 0, minlength=part.rows).astype(np.int64)
                 bounds = pa.array(np.append(0, np.cumsum(leading)), pa.int32())
                 columns = [
                     batch.column(0).slice(part.first, part.rows),
-                    pa.array(set_id.astype(np.int64)),
+                    pa.array(set_ids(shingle, size)),
                     pa.array(size),
+                    pa.array(own),
                     pa.ListArray.from_arrays(bounds, pa.array(shingle[taken])),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "set_id", "size", "leading"])
+                yield pa.RecordBatch.from_arrays(columns, ["id", "set_id", "size", "own", "leading"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return staged(texts.mapInArrow(index, f"id {kind}, set_id long, size long, leading array<long>"), "shingle_index")
+    return staged(texts.mapInArrow(index, f"id {kind}, set_id long, size long, own long, leading array<long>"), "shingle_index")
 
 
 POSTING = ("shingle", "set_id", "size", "position", "hub", "hub_size")
@@ -101,8 +112,8 @@ POSTING = ("shingle", "set_id", "size", "position", "hub", "hub_size")
 def shared_postings(index: DataFrame) -> DataFrame:
     """(shingle, set_id, size, position, hub, hub_size) of all index lists with several sets.
 
-    The hub of a list is the set that has the shingle first of all: an original, whose edited
-    copies have rare shingles of their own in front. Lists stream through sorted partitions, so
+    The hub of a list is its set with the fewest shingles of its own, then the smallest number:
+    the original in most lists of its edited copies, which have shingles that it lacks. Lists stream through sorted partitions, so
     their length needs no memory.
     """
 
@@ -125,9 +136,9 @@ def shared_postings(index: DataFrame) -> DataFrame:
         if begun:
             yield batch_of(last)
 
-    postings = index.select("set_id", "size", F.posexplode("leading").alias("position", "shingle"))
-    ordered = postings.select("shingle", "set_id", "size", F.col("position").cast("long")).repartition("shingle")
-    lists = ordered.sortWithinPartitions("shingle", "position", "set_id")
+    postings = index.select("set_id", "size", "own", F.posexplode("leading").alias("position", "shingle"))
+    ordered = postings.select("shingle", "set_id", "size", F.col("position").cast("long"), "own").repartition("shingle")
+    lists = ordered.sortWithinPartitions("shingle", "own", "set_id").drop("own")
     return staged(lists.mapInArrow(share, ", ".join(f"{column} long" for column in POSTING)), "shared_postings")
 
 
@@ -146,31 +157,29 @@ def least_shared(size_a: Column, size_b: Column) -> Column:
 
 
 def sets_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the wanted (set_id, id): the whole sets of these texts.
-
-    Only texts that are probably wanted are cut up.
-    """
+    """(set_id, shingles): the whole sets of the texts with the wanted ids, and of few others."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(0)):
                 shingle, row = shingle_sets(part)
-                bounds = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=part.rows))), pa.int32())
-                ids = batch.column(0).slice(part.first, part.rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.ListArray.from_arrays(bounds, pa.array(shingle))], ["id", "shingles"])
+                size = np.bincount(row, minlength=part.rows)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(shingle))
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingle, size)), lists], ["set_id", "shingles"])
 
-    probable = may_be_in(texts, F.col("id"), wanted, F.col("id")).filter("listed").select("id", "text")
-    sets = probable.mapInArrow(cut, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
-    return staged(wanted.join(sets, "id").select("set_id", "shingles"), "compared_sets")
+    probable = may_be_in(texts, F.col("id"), wanted, F.col("id")).filter("listed").select("text")
+    return staged(probable.mapInArrow(cut, "set_id long, shingles array<long>"), "compared_sets")
 
 
 def with_common(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Pairs (a, b) with the sizes of both sets in `column` and how much they have in common."""
+    compared = pairs
     for side in ("a", "b"):
-        own = sets.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
-        pairs = pairs.join(own, side)
+        own = may_be_in(sets, F.col("set_id"), pairs, F.col(side)).filter("listed")
+        own = own.select(F.col("set_id").alias(side), F.col(column).alias(f"of_{side}"))
+        compared = compared.join(own, side)
     sizes = {"size_a": F.size("of_a"), "size_b": F.size("of_b"), "common": F.size(F.array_intersect("of_a", "of_b"))}
-    return pairs.withColumns(sizes).drop("of_a", "of_b")
+    return compared.withColumns(sizes).drop("of_a", "of_b")
 
 
 def paired_sets(pairs: DataFrame) -> DataFrame:
@@ -211,7 +220,7 @@ def hub_pairs(postings: DataFrame) -> DataFrame:
 def pairs_between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """(a, b): sets of different classes that may be similar.
 
-    Of each index list, the sets outside its largest class meet the sets of other classes, block
+    Of each index list, the sets outside the class of its hub meet the sets of other classes, block
     by block. A list of one class, however long, gives no pairs. Similar sets meet first where as
     much is left of either as they must share, and early enough for the other leading shingles
     that they share. What is left of one is then at most a quarter longer than what is left of
@@ -219,13 +228,12 @@ def pairs_between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
     """
     inside = classes.select(F.col("node").alias("set_id"), F.col("component").alias("class"))
     members = postings.join(inside, "set_id", "left").select(
-        "shingle", "set_id", "size", (F.col("size") - F.col("position")).alias("left"), F.coalesce("class", "set_id").alias("class")
+        "shingle", "set_id", "size", (F.col("size") - F.col("position")).alias("left"), F.coalesce("class", "set_id").alias("class"), "hub"
     )
     members = staged(members, "classed_postings")
-    largest = members.groupBy("shingle", "class").count().groupBy("shingle")
-    largest = largest.agg(F.max_by("class", F.struct("count", "class")).alias("main"), F.count("class").alias("classes"))
-    largest = staged(largest.filter("classes > 1").select("shingle", "main"), "mixed_lists")
-    mixed = members.join(largest, "shingle")
+    of_hub = F.max(F.when(F.col("set_id") == F.col("hub"), F.col("class")))
+    lists = members.groupBy("shingle").agg(of_hub.alias("main"), F.min("class").alias("low"), F.max("class").alias("high"))
+    mixed = members.join(staged(lists.filter("low < high").select("shingle", "main"), "mixed_lists"), "shingle")
     block = F.floor(F.log("left") / float(np.log(100 / PERCENT)))
     stock = mixed.withColumn("block", block)
     probes = mixed.filter("class <> main").select(
