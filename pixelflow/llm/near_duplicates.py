@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.llm.counting import count_keys
 from pixelflow.llm.id_filter import may_be_in
-from pixelflow.llm.storage import staged
+from pixelflow.llm.storage import discard, staged
 from pixelflow.llm.words import TextSlice, mix, text_slices, words
 from pixelflow.operators.components import connected_components
 from pixelflow.sources.tables import read_table
@@ -189,9 +189,12 @@ def paired_sets(pairs: DataFrame) -> DataFrame:
 def linked_pairs(pairs: DataFrame, texts: DataFrame, index: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) of set ids whose similarity is high enough, by their whole sets."""
     ids = index.select("set_id", "id").join(paired_sets(pairs), "set_id").groupBy("set_id").agg(F.min("id").alias("id"))
-    met = with_common(pairs, sets_of(staged(ids, "compared_ids"), texts), "shingles")
+    sets = sets_of(staged(ids, "compared_ids"), texts)
     union = F.col("size_a") + F.col("size_b") - F.col("common")
-    return staged(met.filter(100 * F.col("common") >= PERCENT * union).select("a", "b"), "linked_sets")
+    similar = with_common(pairs, sets, "shingles").filter(100 * F.col("common") >= PERCENT * union)
+    links = staged(similar.select("a", "b"), "linked_sets")
+    discard(sets)
+    return links
 
 
 def likely_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
@@ -202,7 +205,10 @@ def likely_pairs(pairs: DataFrame, index: DataFrame) -> DataFrame:
     met = with_common(pairs, leading, "leading").drop("size_a", "size_b")
     for side in ("a", "b"):
         met = met.join(leading.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}")), side)
-    return met.filter(F.col("common") >= least_shared(F.col("size_a"), F.col("size_b"))).select("a", "b")
+    likely = met.filter(F.col("common") >= least_shared(F.col("size_a"), F.col("size_b")))
+    likely = staged(likely.select("a", "b"), "likely_pairs")
+    discard(leading)
+    return likely
 
 
 def similar_sizes(a: str, b: str) -> Column:
@@ -250,7 +256,10 @@ def pairs_between_classes(postings: DataFrame, classes: DataFrame) -> DataFrame:
         & (size - left + later <= leading_count(size))
         & (probe_size - probe_left + later <= leading_count(probe_size))
     )
-    return met.select(F.least("set_id", "probe_set_id").alias("a"), F.greatest("set_id", "probe_set_id").alias("b")).distinct()
+    pairs = met.select(F.least("set_id", "probe_set_id").alias("a"), F.greatest("set_id", "probe_set_id").alias("b"))
+    pairs = staged(pairs.distinct(), "pairs_between_classes")
+    discard(members)
+    return pairs
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -265,9 +274,9 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     index = index_sets(texts, frequent_shingles(texts.select("text")))
     postings = shared_postings(index)
     links = linked_pairs(staged(hub_pairs(postings), "hub_pairs"), texts, index)
-    between = staged(pairs_between_classes(postings, connected_components(links)), "pairs_between_classes")
-    likely = staged(likely_pairs(between, index), "likely_pairs")
-    links = links.unionByName(linked_pairs(likely, texts, index))
+    between = pairs_between_classes(postings, connected_components(links))
+    discard(postings)
+    links = links.unionByName(linked_pairs(likely_pairs(between, index), texts, index))
     classes = connected_components(links).select(F.col("node").alias("set_id"), "component")
     rows = index.join(classes, "set_id", "left").select("id", "size", F.coalesce("component", "set_id").alias("class"))
     smallest = staged(rows.filter("size > 0").groupBy("class").agg(F.min("id").alias("component_id")), "class_ids")

@@ -85,7 +85,7 @@ class PieceEncoder:
     `memo_tokens` bounds the memo; when it is full it starts anew, which costs time only.
     """
 
-    def __init__(self, definition: str, memo_tokens: int = 1 << 23):
+    def __init__(self, definition: str, memo_tokens: int = 1 << 22):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.memo_tokens = memo_tokens
