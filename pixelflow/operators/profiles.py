@@ -25,6 +25,14 @@ def _sorted_set(c) -> F.Column:
     return F.array_sort(F.array_distinct(c))
 
 
+def _string_array(text) -> F.Column:
+    """The text as a JSON array of strings; null if any of it is something else."""
+    marked = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "\x01")
+    outline = F.regexp_replace(marked, r"[ \t\r\n]+", "")
+    whole = (outline == "[]") | (outline.endswith("\x01]") & (F.replace(outline, F.lit("\x01,"), F.lit("")) == "[\x01]"))
+    return F.when(whole, F.from_json(text, _ARRAY, _STRICT))
+
+
 def repair_profiles(stored: DataFrame) -> DataFrame:
     """(uid, segments, status) per stored profile, the status row skipped.
 
@@ -33,8 +41,8 @@ def repair_profiles(stored: DataFrame) -> DataFrame:
     empty rows carry an empty array.
     """
     s = F.col("segments_json")
-    strict = F.from_json(s, _ARRAY, _STRICT)
-    retry = F.from_json(F.replace(s, F.lit("'"), F.lit('"')), _ARRAY, _STRICT)
+    strict = _string_array(s)
+    retry = _string_array(F.replace(s, F.lit("'"), F.lit('"')))
     is_empty = s.isNull() | (F.trim(s) == F.lit("")) | (F.trim(s) == F.lit("null")) | (F.size(strict) == 0)
     status = (
         F.when(is_empty, F.lit("empty"))
@@ -130,7 +138,7 @@ def relabel_party(repaired: DataFrame, feed_users: DataFrame) -> DataFrame:
     touched = repaired.join(feed_users.select("uid"), "uid", "left_semi").filter(
         F.exists("segments", lambda x: x.contains(":fp:"))
     )
-    relabelled = F.transform("segments", lambda x: F.trim(F.replace(x, F.lit(":fp:"), F.lit(":tp:"))))
+    relabelled = F.transform("segments", lambda x: F.regexp_replace(F.replace(x, F.lit(":fp:"), F.lit(":tp:")), r"^\s+|\s+$", ""))
     return touched.select("uid", _sorted_set(relabelled).alias("segments"))
 
 

@@ -42,11 +42,12 @@ def build_session(
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for snapshots, quarantines, ledgers and stream checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session without one gets a
+    It is the cluster's ``spark.checkpoint.dir``, the same in every session, so jobs find the
+    state and stream checkpoints of earlier runs. Only a local-mode session without one gets a
     fresh temporary folder, since a machine-local folder is useless to a cluster.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not found:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")

@@ -10,6 +10,8 @@ else, and readers never see a half-written table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +22,17 @@ from pixelflow.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The `<name>.parquet` files of a folder as a file stream with the table's own schema.
+    """A table, one Parquet file or a folder of part files, as a file stream with its own schema.
 
     New files that land in the folder later are picked up by the next run; files already
     processed are remembered by the checkpoint and never read twice.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder.rstrip("/"))
+    # A file stream takes a plain path for a folder only; a pattern may name a single file too.
+    return reader.parquet(re.sub("t$", "[t]", table_path(folder, name)))
 
 
 def folder_stream(spark: SparkSession, folder: str, like: str, max_files_per_trigger: int | None = None) -> DataFrame:
