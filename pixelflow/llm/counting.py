@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pixelflow.llm.words import TextSlice, text_slices
 
 #: Distinct keys that a task holds before it passes them on.
-HELD_KEYS = 1 << 20
+HELD_KEYS = 1 << 19
 
 
 def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:

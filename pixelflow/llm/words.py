@@ -68,7 +68,9 @@ class Pieces:
 
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column into runs of rows of at most `limit` bytes, or one longer row."""
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = pc.fill_null(column, "")
     if not len(column):
         return
     _, offset_buffer, data_buffer = column.buffers()
