@@ -1,39 +1 @@
-"""Column expressions shared by the jobs."""
-
-from pixelflow.functions.fields import (
-    date_of_text,
-    epoch_day,
-    epoch_seconds,
-    hour_start,
-    is_digits,
-    null_if_dash,
-    strip_label,
-)
-from pixelflow.functions.ids import (
-    cookie_is_fragile,
-    cookie_to_uid,
-    hit_uid,
-    sync_uid,
-    uid_field_is_valid,
-    uid_from_field,
-    uid_to_cookie,
-    uid_to_partner_id,
-)
-
-__all__ = [
-    "cookie_is_fragile",
-    "cookie_to_uid",
-    "date_of_text",
-    "epoch_day",
-    "epoch_seconds",
-    "hit_uid",
-    "hour_start",
-    "is_digits",
-    "null_if_dash",
-    "strip_label",
-    "sync_uid",
-    "uid_field_is_valid",
-    "uid_from_field",
-    "uid_to_cookie",
-    "uid_to_partner_id",
-]
+"""Column expressions: ID codecs and log-field cleaning."""
