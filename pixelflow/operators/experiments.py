@@ -21,18 +21,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING
 from pixelflow.functions.ids import cookie_is_fragile, cookie_to_uid
-from pixelflow.operators.grid import (
-    MAX_LITERAL_DIM_ROWS,
-    checked_dimension,
-    dimension_frame,
-    dimension_rows,
-    fill_counts,
-    with_each_value,
-)
+from pixelflow.operators.grid import every_cell, fill_counts
 
 ARMS = ("T", "C", "N")
 REPORTED_ARMS = ("T", "C")
@@ -40,8 +32,6 @@ DIRTY = "dirty"
 CAMPAIGN = "C"
 STRATEGY = "TS"
 ARM_KEY = ["level", "entity_id", "uid", "arm"]
-# Pair reports list every pair of strategies, so their grid grows with the square of this.
-MAX_PAIR_ENTITIES = 2_000
 
 
 # --------------------------------------------------------------------------- records
@@ -119,9 +109,7 @@ def strategy_arms(kept: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .filter(F.col("conflict").isNotNull())
         .select(F.col("entity_id").alias("campaign_id"), "uid", F.col("conflict").alias("P"))
     )
-    strategy_to_campaign = checked_dimension(
-        hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id").distinct()
-    )
+    strategy_to_campaign = hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id").distinct()
     summary = (
         g.join(strategy_to_campaign, "entity_id", "left")
         .join(parents, ["campaign_id", "uid"], "left")
@@ -199,7 +187,7 @@ def arm_sizes(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy("level", "entity_id", "arm")
         .agg(F.countDistinct("uid").alias("users"))
     )
-    grid = checked_dimension(entity_grid(hierarchy))
+    grid = entity_grid(hierarchy)
     return fill_counts(grid, counts, ["level", "entity_id", "arm"], ["users"])
 
 
@@ -222,30 +210,20 @@ def arm_segment_overlap(arms: DataFrame, membership: DataFrame, hierarchy: DataF
     users = decoded_arm_users(arms)
     members = membership.filter(F.col("segment").isin(*segments)).select("segment", "uid")
     hits = users.join(members, "uid").groupBy("level", "entity_id", "arm", "segment").agg(F.count(F.lit(1)).alias("users"))
-    grid = checked_dimension(entity_grid(hierarchy).withColumn("segment", F.explode(F.array(*[F.lit(s) for s in segments]))))
+    grid = entity_grid(hierarchy).withColumn("segment", F.explode(F.array(*[F.lit(s) for s in segments])))
     out = fill_counts(grid, _arm_size_counts(users), ["level", "entity_id", "arm"], ["arm_size"])
     out = fill_counts(out, hits, ["level", "entity_id", "arm", "segment"], ["users"])
     return out.select("level", "entity_id", "arm", "segment", "arm_size", "users")
 
 
 def experiment_overlap(arms: DataFrame, membership: DataFrame) -> DataFrame:
-    """Every active entity and arm against every segment of membership, zeros included.
-
-    The arm sizes are bounded by the number of campaigns and strategies; they are counted in
-    one job, size-checked, and carried as a literal grid that each distinct segment row
-    explodes, so the segment side (data-sized) stays distributed and no join is needed for
-    the sizes. Only the overlap counts need the join on uid.
-    """
+    """Every active entity and arm against every segment of membership, zeros included."""
     users = decoded_arm_users(arms)
-    found = dimension_rows(_arm_size_counts(users), "entity arms", MAX_LITERAL_DIM_ROWS)
-    by_entity: dict = {}
-    for r in found:
-        by_entity.setdefault((r["level"], r["entity_id"]), {})[r["arm"]] = r["arm_size"]
-    cells = [(lv, e, a, sizes.get(a, 0)) for (lv, e), sizes in sorted(by_entity.items()) for a in REPORTED_ARMS]
-    schema = T.StructType(
-        [T.StructField(n, T.LongType() if n == "arm_size" else T.StringType()) for n in ("level", "entity_id", "arm", "arm_size")]
-    )
-    grid = with_each_value(membership.select("segment").distinct(), cells, schema)
+    sizes = F.array(
+        *[F.struct(F.lit(a).alias("arm"), F.count_if(F.col("arm") == F.lit(a)).alias("arm_size")) for a in REPORTED_ARMS]
+    )
+    entities = users.groupBy("level", "entity_id").agg(sizes.alias("sizes")).select("level", "entity_id", F.inline("sizes"))
+    grid = every_cell(membership.select("segment").distinct(), entities)
     hits = (
         users.join(membership.select("segment", "uid"), "uid")
         .groupBy("level", "entity_id", "arm", "segment")
@@ -269,7 +247,7 @@ def triple_overlap(
         .groupBy("level", "entity_id", "arm", "measured")
         .agg(F.count(F.lit(1)).alias("both"))
     )
-    grid = checked_dimension(entity_grid(hierarchy).withColumn("measured", F.explode(F.array(*[F.lit(s) for s in measured]))))
+    grid = entity_grid(hierarchy).withColumn("measured", F.explode(F.array(*[F.lit(s) for s in measured])))
     out = fill_counts(grid, _arm_size_counts(users), ["level", "entity_id", "arm"], ["arm_size"])
     out = fill_counts(out, t_counts, ["level", "entity_id", "arm"], ["targeted"])
     out = fill_counts(out, both, ["level", "entity_id", "arm", "measured"], ["both"])
@@ -280,8 +258,8 @@ def _cells(arms: DataFrame, level: str, entities: DataFrame, id_col: str) -> Dat
     """T and C rows of one level restricted to the entities of a dimension, as (uid, cell)."""
     return (
         arms.filter((F.col("level") == F.lit(level)) & F.col("arm").isin(*REPORTED_ARMS))
-        .join(checked_dimension(entities.select(F.col(id_col).alias("entity_id")).distinct()), "entity_id", "left_semi")
-        .select("uid", F.struct(F.col("entity_id").cast("long").alias("k"), F.col("entity_id").alias("id"), "arm").alias("cell"))
+        .join(entities.select(F.col(id_col).alias("entity_id")).distinct(), "entity_id", "left_semi")
+        .select("uid", F.struct(F.col("entity_id").try_cast("long").alias("k"), F.col("entity_id").alias("id"), "arm").alias("cell"))
     )
 
 
@@ -315,25 +293,16 @@ def strategy_pair_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
         .groupBy("strategy_a", "strategy_b", "arm_a", "arm_b")
         .agg(F.sum("count").alias("users"))
     )
-    ids = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies", MAX_PAIR_ENTITIES)]
-    cells = [
-        (a, b, x, y)
-        for a in ids
-        for b in ids
-        if _numeric(a) is not None and _numeric(b) is not None and _numeric(a) < _numeric(b)
-        for x in REPORTED_ARMS
-        for y in REPORTED_ARMS
-    ]
-    grid = dimension_frame(arms.sparkSession, cells, "strategy_a string, strategy_b string, arm_a string, arm_b string")
-    return fill_counts(F.broadcast(grid), counts, ["strategy_a", "strategy_b", "arm_a", "arm_b"], ["users"])
+    first = _entities(hierarchy, "strategy_id", "strategy_a", "arm_a")
+    second = _entities(hierarchy, "strategy_id", "strategy_b", "arm_b")
+    ordered = F.col("strategy_a").try_cast("long") < F.col("strategy_b").try_cast("long")
+    return fill_counts(every_cell(first, second).filter(ordered), counts, ["strategy_a", "strategy_b", "arm_a", "arm_b"], ["users"])
 
 
-def _numeric(entity_id: str):
-    """An entity id as a number for ordering pairs, or None when it is not one."""
-    try:
-        return int(entity_id)
-    except (TypeError, ValueError):
-        return None
+def _entities(hierarchy: DataFrame, column: str, entity: str, arm: str) -> DataFrame:
+    """(entity, arm): each campaign or strategy of the hierarchy in both reported arms."""
+    ids = hierarchy.select(F.col(column).alias(entity)).filter(F.col(entity).isNotNull()).distinct()
+    return ids.withColumn(arm, F.explode(F.array(*[F.lit(a) for a in REPORTED_ARMS])))
 
 
 def strategy_campaign_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
@@ -359,11 +328,9 @@ def strategy_campaign_overlap(arms: DataFrame, hierarchy: DataFrame) -> DataFram
         .groupBy("strategy_id", "campaign_id", "arm_s", "arm_c")
         .agg(F.sum("count").alias("users"))
     )
-    strategies = [r.strategy_id for r in dimension_rows(hierarchy.select("strategy_id").distinct(), "strategies", MAX_PAIR_ENTITIES)]
-    campaigns = [r.campaign_id for r in dimension_rows(hierarchy.select("campaign_id").distinct(), "campaigns", MAX_PAIR_ENTITIES)]
-    cells = [(s, c, x, y) for s in strategies for c in campaigns for x in REPORTED_ARMS for y in REPORTED_ARMS]
-    grid = dimension_frame(arms.sparkSession, cells, "strategy_id string, campaign_id string, arm_s string, arm_c string")
-    return fill_counts(F.broadcast(grid), counts, ["strategy_id", "campaign_id", "arm_s", "arm_c"], ["users"])
+    strategies = _entities(hierarchy, "strategy_id", "strategy_id", "arm_s")
+    campaigns = _entities(hierarchy, "campaign_id", "campaign_id", "arm_c")
+    return fill_counts(every_cell(strategies, campaigns), counts, ["strategy_id", "campaign_id", "arm_s", "arm_c"], ["users"])
 
 
 def exclusive_cohorts(arms: DataFrame, membership: DataFrame, a: str, b: str) -> DataFrame:
@@ -408,7 +375,7 @@ def rollup_campaign_arms(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Campaign arms from strategy arms: T if T in any of its strategies, else C."""
     return (
         arms.filter((F.col("level") == F.lit(STRATEGY)) & F.col("arm").isin(*REPORTED_ARMS))
-        .join(checked_dimension(hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id")), "entity_id")
+        .join(hierarchy.select(F.col("strategy_id").alias("entity_id"), "campaign_id"), "entity_id")
         .groupBy("campaign_id", "uid")
         .agg(F.bool_or(F.col("arm") == F.lit("T")).alias("t"))
         .select("campaign_id", "uid", F.when(F.col("t"), F.lit("T")).otherwise(F.lit("C")).alias("arm"))
@@ -418,7 +385,7 @@ def rollup_campaign_arms(arms: DataFrame, hierarchy: DataFrame) -> DataFrame:
 def decontaminate_arms(rolled: DataFrame, arms: DataFrame, wins: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Drops control users with any win in the campaign and test users with a win from a
     strategy of the campaign where they are not T."""
-    mapped = wins.select("strategy_id", "uid").join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
+    mapped = wins.select("strategy_id", "uid").join(hierarchy.select("strategy_id", "campaign_id"), "strategy_id")
     t_at = arms.filter((F.col("level") == F.lit(STRATEGY)) & (F.col("arm") == F.lit("T"))).select(
         F.col("entity_id").alias("strategy_id"), "uid", F.lit(True).alias("is_t")
     )
@@ -445,7 +412,7 @@ def unique_wins(wins: DataFrame) -> DataFrame:
 def paid_wins(wins: DataFrame, hierarchy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, quarantined): kept wins have a positive price and a strategy of the hierarchy."""
     w = unique_wins(wins).filter((F.col("price") > 0) & (F.col("strategy_id") != F.lit(MISSING)))
-    strategies = checked_dimension(hierarchy.select("strategy_id").distinct())
+    strategies = hierarchy.select("strategy_id").distinct()
     kept = w.join(strategies, "strategy_id", "left_semi")
     quarantined = (
         wins.join(strategies, "strategy_id", "left_anti").withColumn(
@@ -471,7 +438,7 @@ def treated_spend(wins: DataFrame, arms: DataFrame, hierarchy: DataFrame) -> Dat
         F.lit(STRATEGY).alias("level"), F.col("strategy_id").alias("entity_id"), "impressions", "spend"
     )
     by_campaign = _spend(
-        wins.join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id").join(
+        wins.join(hierarchy.select("strategy_id", "campaign_id"), "strategy_id").join(
             c_t, ["campaign_id", "uid"], "left_semi"
         ),
         "campaign_id",
@@ -482,7 +449,7 @@ def treated_spend(wins: DataFrame, arms: DataFrame, hierarchy: DataFrame) -> Dat
 def clean_treated_spend(wins: DataFrame, clean: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Campaign impressions and spend on test users who survive decontamination."""
     t_users = clean.filter(F.col("arm") == F.lit("T")).select("campaign_id", "uid")
-    mapped = unique_wins(wins).join(checked_dimension(hierarchy.select("strategy_id", "campaign_id")), "strategy_id")
+    mapped = unique_wins(wins).join(hierarchy.select("strategy_id", "campaign_id"), "strategy_id")
     return _spend(mapped.join(t_users, ["campaign_id", "uid"], "left_semi"), "campaign_id")
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING, date_of_text, hour_start, strip_label
 from pixelflow.functions.ids import cookie_to_uid
-from pixelflow.operators.grid import checked_dimension
 
 # Tolerated responses per feed and hour for each sync error code; other codes never alert.
 SYNC_ERROR_LIMITS = {1: 1000, 2: 1, 3: 8000, 4: 1, 5: 50}
@@ -46,7 +45,7 @@ def error_limits(spark, factor: float = 1.0, limits: Mapping[int, int] = SYNC_ER
 
 def sync_error_alerts(counts: DataFrame, limits: DataFrame) -> DataFrame:
     """Every count with its limit (NULL for unknown codes) and whether it is strictly above."""
-    return counts.join(checked_dimension(limits), "code", "left").select(
+    return counts.join(limits, "code", "left").select(
         "feed",
         "hour_start",
         "code",
@@ -81,20 +80,20 @@ def invalid_id_alerts(errors: DataFrame, limit: int = INVALID_UID_LIMIT) -> Data
     )
 
 
-def cleanse_conversion_cookies(conversions: DataFrame) -> DataFrame:
-    """Impression (`its*`) and click (`cts*`) touch pieces of conversion cookie headers.
+def cleanse_conversion_cookies(conversions: DataFrame, keep: Sequence[str] = ("conv_id",)) -> DataFrame:
+    """The columns `keep` and impression (`its*`) and click (`cts*`) touch pieces of conversion cookie headers.
 
     Headers split on `; `; pieces ending `==`, without exactly one `=`, or with another name
     are dropped. Duplicates are kept; piece_no is the 0-based position in the header.
     """
     pieces = conversions.filter(F.col("cookies") != F.lit(MISSING)).select(
-        "conv_id", F.posexplode(F.split(F.col("cookies"), "; ")).alias("piece_no", "piece")
+        *keep, F.posexplode(F.split(F.col("cookies"), "; ")).alias("piece_no", "piece")
     )
     name = F.substring_index("piece", "=", 1)
     one_eq = F.size(F.split("piece", "=")) == 2
     touch = F.when(name.startswith("its"), F.lit("impression")).when(name.startswith("cts"), F.lit("click"))
     return pieces.filter(one_eq & ~F.col("piece").endswith("==") & touch.isNotNull()).select(
-        "conv_id",
+        *keep,
         F.col("piece_no").cast("int"),
         touch.alias("touch"),
         name.alias("name"),
@@ -104,14 +103,13 @@ def cleanse_conversion_cookies(conversions: DataFrame) -> DataFrame:
 
 def conversion_touch_counts(conversions: DataFrame) -> DataFrame:
     """Touch pieces and contributing conversions per (campaign, day of the written time)."""
-    touches = cleanse_conversion_cookies(conversions).join(
-        conversions.select(
-            "conv_id",
-            F.when(F.col("campaign_id") != F.lit(MISSING), F.col("campaign_id")).alias("campaign_id"),
-            F.try_to_date(F.substring_index("time_iso", "T", 1), "yyyy-MM-dd").alias("day"),
-        ),
+    dated = conversions.select(
         "conv_id",
+        "cookies",
+        F.when(F.col("campaign_id") != F.lit(MISSING), F.col("campaign_id")).alias("campaign_id"),
+        F.try_to_date(F.substring_index("time_iso", "T", 1), "yyyy-MM-dd").alias("day"),
     )
+    touches = cleanse_conversion_cookies(dated, ("conv_id", "campaign_id", "day"))
     return touches.groupBy("campaign_id", "day").agg(
         F.count(F.lit(1)).alias("touches"), F.countDistinct("conv_id").alias("conversions")
     )

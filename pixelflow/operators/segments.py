@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.fields import MISSING, epoch_seconds
 from pixelflow.functions.ids import cookie_to_uid, hit_uid
-from pixelflow.operators.grid import checked_dimension
 
 CANONICAL_HOST = "px.adsnet.test"
 HOUR = 3600
@@ -142,13 +141,12 @@ def segment_sizes(membership: DataFrame, segments: Sequence[str]) -> DataFrame:
     spark = membership.sparkSession
     requested = spark.createDataFrame([(s,) for s in dict.fromkeys(segments)], "segment string")
     counts = (
-        membership.join(F.broadcast(requested), "segment", "left_semi")
+        membership.join(requested, "segment", "left_semi")
         .groupBy("segment")
         .agg(F.countDistinct("uid").alias("users"))
     )
     return (
-        F.broadcast(requested)
-        .join(counts, "segment", "left")
+        requested.join(counts, "segment", "left")
         .select("segment", F.coalesce("users", F.lit(0)).cast("long").alias("users"))
     )
 
@@ -198,7 +196,7 @@ def retarget_segments(hits: DataFrame, routes: DataFrame, prior: DataFrame | Non
     """Last-seen membership where the route (path) fixes the segment; several routes may feed
     one segment. `routes` is (path, segment), a small catalog table."""
     rows = (
-        hits.join(checked_dimension(routes.select("path", F.col("segment").alias("route_segment"))), "path")
+        hits.join(routes.select("path", F.col("segment").alias("route_segment")), "path")
         .select(F.col("route_segment").alias("segment"), hit_uid().alias("uid"), epoch_seconds("at_ms").alias("last_seen"))
         .filter(F.col("uid").isNotNull())
     )

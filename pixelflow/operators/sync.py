@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from pixelflow.functions.fields import MISSING, is_digits, strip_label
 from pixelflow.functions.ids import sync_uid, uid_from_field
-from pixelflow.operators.grid import checked_dimension
 
 PARTNER_CODES = tuple(range(1, 14))
 PARTNER_ID_BYTES = 27
@@ -101,8 +100,8 @@ def _requested_exclusions(npcs) -> F.Column:
     return F.filter(tokens, lambda c: c.isNotNull() & c.between(PARTNER_CODES[0], PARTNER_CODES[-1]))
 
 
-def effective_exclusions(requests: DataFrame, pixel_rules: DataFrame) -> DataFrame:
-    """(req_id, excluded): the pixel's rule when the pixel id is numeric, else the request's
+def effective_exclusions(requests: DataFrame, pixel_rules: DataFrame, keep: Sequence[str] = ("req_id",)) -> DataFrame:
+    """The columns `keep` and `excluded`: the pixel's rule when the pixel id is numeric, else the request's
     own `npcs` list, plus the exchange's exclusions; sorted and distinct."""
     exchange = F.lit(None).cast("array<int>")
     for exch, codes in EXCHANGE_EXCLUSIONS.items():
@@ -112,7 +111,7 @@ def effective_exclusions(requests: DataFrame, pixel_rules: DataFrame) -> DataFra
         _requested_exclusions(F.col("npcs"))
     )
     excluded = F.array_sort(F.array_distinct(F.concat(base, F.coalesce(exchange, F.array().cast("array<int>")))))
-    return requests.join(checked_dimension(pixel_rules), "pixel_id", "left").select("req_id", excluded.alias("excluded"))
+    return requests.join(pixel_rules, "pixel_id", "left").select(*keep, excluded.alias("excluded"))
 
 
 def eligible_partners(exclusions: DataFrame, partners: Sequence[int] = PARTNER_CODES) -> DataFrame:
@@ -123,8 +122,8 @@ def eligible_partners(exclusions: DataFrame, partners: Sequence[int] = PARTNER_C
     )
 
 
-def allocate_partners(requests: DataFrame, exclusions: DataFrame, seed: int = 0, partners: Sequence[int] = PARTNER_CODES) -> DataFrame:
-    """One partner per request: a known explicit `pc` wins even if excluded; else a uniform,
+def allocate_partners(exclusions: DataFrame, seed: int = 0, partners: Sequence[int] = PARTNER_CODES) -> DataFrame:
+    """One partner per request (req_id, pc, excluded): a known explicit `pc` wins even if excluded; else a uniform,
     reproducible pick among the eligible codes; else none."""
     codes = F.array(*[F.lit(int(c)) for c in sorted(partners)])
     eligible = F.array_except(codes, F.col("excluded"))
@@ -133,8 +132,7 @@ def allocate_partners(requests: DataFrame, exclusions: DataFrame, seed: int = 0,
     pick = F.element_at(eligible, (F.pmod(h, n) + 1).cast("int"))
     explicit = (F.col("pc")).try_cast("int")
     known = is_digits("pc") & F.array_contains(codes, explicit)
-    j = requests.select("req_id", "pc").join(exclusions, "req_id")
-    return j.select(
+    return exclusions.select(
         "req_id",
         F.when(known, explicit).when(n > 0, pick).cast("int").alias("partner_code"),
         F.when(known, F.lit("explicit")).when(n > 0, F.lit("random")).otherwise(F.lit("none")).alias("source"),
@@ -148,7 +146,7 @@ def inbound_sync_outcomes(requests: DataFrame, partners: DataFrame) -> DataFrame
     uid = sync_uid()
     code = F.when(F.col("pc") != F.lit(MISSING), F.col("pc"))
     j = requests.join(
-        checked_dimension(partners.select(F.col("partner_code").cast("string").alias("pc"), F.col("name"))), "pc", "left"
+        partners.select(F.col("partner_code").cast("string").alias("pc"), F.col("name")), "pc", "left"
     )
     outcome = (
         F.when(uid.isNull(), F.lit("no_id"))

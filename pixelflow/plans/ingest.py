@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelflow.session import work_dir
 from pixelflow.sources import lake
-from pixelflow.sources.state import append_ledger, quarantine
+from pixelflow.sources.state import append_ledger, quarantine, read_ledger, snapshot
 from pixelflow.sources.tables import read_table, table_path
 
 
@@ -39,21 +39,30 @@ def ingest_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_hit_lake(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Writes every distinct hit line to both lake copies and reads the date-first copy back."""
+    """Adds every distinct hit line to both lake copies and reads the date-first copy back."""
     out = out or lake_root(spark, root) + "/all"
-    lake.write_lake(lake.lake_rows(lake.typed_hits(read_table(spark, root, "site_hit"))), out)
+    lake.write_lake(lake.type_hit_lines(read_table(spark, root, "site_hit")), out)
     return lake.read_lake(spark, out).select(*LAKE_COLUMNS)
 
 
 def hit_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Types rotated hit logs, quarantines bad lines, writes the lake in both orders and the
-    per-file manifest; returns the typed good lines."""
-    hits = read_table(spark, root, "site_hit")
+    """Types newly rotated hit logs, quarantines bad lines, adds the others to the lake in both
+    orders and lists the files in the manifest; returns all good lines of the lake.
+
+    Files in the manifest were loaded whole by an earlier run and are left out.
+    """
     out = out or lake_root(spark, root) + "/screened"
+    hits = read_table(spark, root, "site_hit")
+    loaded = read_ledger(spark, "ingest_manifest")
+    if loaded is not None:
+        hits = hits.join(loaded.filter(F.col("lake") == F.lit(out)).select("src_file"), "src_file", "left_anti")
+        if hits.isEmpty():
+            return lake.read_lake(spark, out).select(*INGEST_COLUMNS)
+    manifest = snapshot(lake.ingest_manifest(hits).withColumn("lake", F.lit(out)), "ingest_manifest")
     good, bad = lake.screen_hits(hits)
     quarantine(bad, "site_hit")
-    lake.write_lake(lake.lake_rows(good), out)
-    append_ledger(lake.ingest_manifest(hits).withColumn("lake", F.lit(out)), "ingest_manifest")
+    lake.write_lake(good, out)
+    append_ledger(manifest, "ingest_manifest")
     return lake.read_lake(spark, out).select(*INGEST_COLUMNS)
 
 
@@ -91,15 +100,15 @@ FROM site_hit GROUP BY src_file
 _UID_OK = "({c} = '-' OR regexp_full_match({c}, 'ruid=[0-9A-Fa-f]{{32}}'))"
 
 # Lines that cannot be typed, with the first failing check, repeats kept. A time must carry
-# its offset as `Z` or `+hh:mm`.
+# its offset as `Z`, `+hh`, `+hhmm` or `+hh:mm`.
 QUARANTINE_INPUT_SQL = f"""
 SELECT * FROM (
   SELECT src_file, line_no,
          CASE WHEN NOT ({_UID_OK.format(c="uid_got")} AND {_UID_OK.format(c="uid_set")} AND {_UID_OK.format(c="uid_reset")})
                 THEN 'bad_uid'
               WHEN NOT regexp_full_match(client, '[0-9]+') THEN 'bad_client'
-              WHEN NOT regexp_full_match(time_iso, '.*(Z|[+-][0-9]{{2}}:[0-9]{{2}})')
-                   OR try_strptime(regexp_replace(time_iso, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z') IS NULL
+              WHEN NOT regexp_full_match(time_iso, '.*T.*(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)')
+                   OR try_strptime(regexp_replace(regexp_replace(time_iso, 'Z$', '+00:00'), '[.,][0-9]+', ''), '%Y-%m-%dT%H:%M:%S%z') IS NULL
                 THEN 'bad_time' END AS reason
   FROM site_hit
 ) WHERE reason IS NOT NULL

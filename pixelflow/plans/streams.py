@@ -65,7 +65,7 @@ def stream_arms(spark: SparkSession, root: str) -> DataFrame:
 def stream_hit_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = _dir(spark, "hit_ingest", root)
     return ingest.stream_hit_ingest(
-        lambda: table_stream(spark, root, "site_hit"), f"{base}/lake", f"{base}/checkpoint"
+        table_stream(spark, root, "site_hit"), f"{base}/lake", f"{base}/checkpoint"
     ).select("src_file", "line_no", "day", "hour", "tenant", "uid", "at_ms", "segment")
 
 

@@ -31,8 +31,8 @@ def match_table_refresh(spark: SparkSession, root: str, prior: DataFrame | None
     return snapshot(sy.match_table(responses, AS_OF, prior), "matches")
 
 
-def _exclusions(spark: SparkSession, root: str) -> DataFrame:
-    return sy.effective_exclusions(read_table(spark, root, "sync_request"), sy.pixel_rules_frame(spark))
+def _exclusions(spark: SparkSession, root: str, keep: tuple[str, ...] = ("req_id",)) -> DataFrame:
+    return sy.effective_exclusions(read_table(spark, root, "sync_request"), sy.pixel_rules_frame(spark), keep)
 
 
 def effective_exclusions(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def eligible_partners(spark: SparkSession, root: str) -> DataFrame:
 
 
 def allocate_partners(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    return sy.allocate_partners(read_table(spark, root, "sync_request"), _exclusions(spark, root), seed)
+    return sy.allocate_partners(_exclusions(spark, root, ("req_id", "pc")), seed)
 
 
 def inbound_sync_outcomes(spark: SparkSession, root: str, partners: DataFrame) -> DataFrame:

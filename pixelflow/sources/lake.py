@@ -3,12 +3,13 @@
 Rotated files are named `node/tenant.table.enr.log.YYYYMMDD.EPOCH.gz`. The lake partition of
 a line comes from its file name: the rotation day and the UTC hour of the rotation time, not
 the event time. The lake is written date-first (day, hour, tenant) for time-range scans and
-tenant-first (tenant, day, hour) for per-client exports; rewrites replace only the partitions
-they touch, so re-ingesting a file never duplicates its lines.
+tenant-first (tenant, day, hour) for per-client exports; a load adds only lines that the lake
+lacks, so re-ingesting a file never duplicates its lines.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,10 +17,11 @@ from pyspark.sql import types as T
 from pixelflow.functions.fields import null_if_dash
 from pixelflow.functions.ids import hit_uid, uid_field_is_valid
 
-DATE_FIRST = ("day", "hour", "tenant")
-TENANT_FIRST = ("tenant", "day", "hour")
+#: Partition columns of each copy of the lake.
+COPIES = {"date_first": ("day", "hour", "tenant"), "tenant_first": ("tenant", "day", "hour")}
 LINE_KEY = ["src_file", "line_no"]
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
+#: What follows the whole seconds of an ISO 8601 time: a fraction, if any, and the offset.
+ISO_OFFSET = r"([.,][0-9]+)?(Z|[+-](0[0-9]|1[0-8])(:?[0-5][0-9])?)$"
 
 LAKE_SCHEMA = T.StructType(
     [
@@ -67,7 +69,8 @@ def line_problem(checks=("bad_uid", "bad_client", "bad_time")) -> F.Column:
     tests = {
         "bad_uid": uid_field_is_valid("uid_got") & uid_field_is_valid("uid_set") & uid_field_is_valid("uid_reset"),
         "bad_client": F.col("client").rlike("^[0-9]+$"),
-        "bad_time": F.try_to_timestamp(F.col("time_iso"), F.lit(ISO_WITH_OFFSET)).isNotNull(),
+        "bad_time": F.col("time_iso").rlike(ISO_OFFSET)
+        & F.try_to_timestamp(F.regexp_replace("time_iso", ISO_OFFSET, ""), F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull(),
     }
     out = F.lit(None).cast("string")
     for name in reversed(checks):
@@ -82,11 +85,11 @@ def quarantine_input(hits: DataFrame, checks=("bad_uid", "bad_client", "bad_time
 
 def typed_hits(hits: DataFrame) -> DataFrame:
     """Distinct logged lines typed for the lake: partition columns, uid, `-` as NULL."""
-    return type_hit_lines(hits.dropDuplicates(LINE_KEY))
+    return type_hit_lines(hits).dropDuplicates(LINE_KEY)
 
 
 def type_hit_lines(hits: DataFrame) -> DataFrame:
-    """Every line typed for the lake, repeats kept; callers choose how to drop repeats."""
+    """Every line typed for the lake, repeats kept; the lake drops them when it is written."""
     p = file_partition_columns()
     return hits.select(
         "src_file",
@@ -106,9 +109,9 @@ def type_hit_lines(hits: DataFrame) -> DataFrame:
 
 
 def screen_hits(hits: DataFrame, checks=("bad_uid", "bad_client")) -> tuple[DataFrame, DataFrame]:
-    """(typed good lines, quarantined lines with file, line and reason)."""
+    """(typed good lines, quarantined lines with file, line and reason), repeats kept."""
     flagged = hits.withColumn("reason", line_problem(checks))
-    good = typed_hits(flagged.filter(F.col("reason").isNull()).drop("reason"))
+    good = type_hit_lines(flagged.filter(F.col("reason").isNull()))
     bad = flagged.filter(F.col("reason").isNotNull()).select("src_file", "line_no", "reason")
     return good, bad
 
@@ -132,31 +135,33 @@ def lake_rows(typed: DataFrame) -> DataFrame:
     return typed.select(*[f.name for f in LAKE_SCHEMA.fields])
 
 
-def write_lake(rows: DataFrame, root: str) -> None:
-    """Writes rows twice, under `root/date_first` and `root/tenant_first`, replacing only the
-    partitions present in `rows`.
+def write_lake(lines: DataFrame, root: str) -> None:
+    """Adds typed lines, repeats allowed, to `root/date_first` and `root/tenant_first`, each once.
 
-    The date-first copy is written from `rows`; the tenant-first copy is then written from the
-    date-first files of the partitions just written, so the source is typed and de-duplicated
-    once, and the second copy reads columnar files instead of the raw log. The rebalance hint
-    lets adaptive execution split a hot partition across writers and merge small ones.
+    A line that the lake already holds is not written again, so files of one partition can be
+    loaded one by one, in any order, and a load that stopped half-way can simply run again. Only
+    the days of the given lines are compared. The second copy is filled from the first, which
+    also gives it what an earlier, interrupted load still owes it.
     """
-    spark = rows.sparkSession
-    first = f"{root.rstrip('/')}/date_first"
-    _write_partitioned(rows, first, DATE_FIRST)
-    written = rows.select(*DATE_FIRST).distinct()
-    copy = read_lake(spark, root, "date_first").join(written, list(DATE_FIRST), "left_semi")
-    _write_partitioned(copy.select(*[f.name for f in LAKE_SCHEMA.fields]), f"{root.rstrip('/')}/tenant_first", TENANT_FIRST)
-
-
-def _write_partitioned(rows: DataFrame, path: str, keys) -> None:
-    (
-        rows.hint("rebalance", *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
+    spark = lines.sparkSession
+    days = [r["day"] for r in lines.select("day").distinct().collect()]
+    same_days = F.col("day").isin([d for d in days if d is not None]) | F.col("day").isNull()
+    _append_new(lines.dropDuplicates(LINE_KEY), root, "date_first", same_days)
+    if days:
+        _append_new(read_lake(spark, root, "date_first").filter(same_days), root, "tenant_first", same_days)
+
+
+def _append_new(lines: DataFrame, root: str, order: str, same_days: F.Column) -> None:
+    """Appends the lines that this copy of the lake lacks; the rebalance hint lets adaptive
+    execution split a hot partition across writers and merge small ones."""
+    try:
+        held = read_lake(lines.sparkSession, root, order).filter(same_days)
+        lines = lines.join(held.select(*LINE_KEY), LINE_KEY, "left_anti")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    keys = COPIES[order]
+    lake_rows(lines).hint("rebalance", *keys).write.mode("append").partitionBy(*keys).parquet(f"{root.rstrip('/')}/{order}")
 
 
 def read_lake(spark: SparkSession, root: str, order: str = "date_first") -> DataFrame:

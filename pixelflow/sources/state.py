@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from pixelflow.session import new_path, work_dir
 
@@ -34,8 +35,22 @@ def quarantine(df: DataFrame, kind: str) -> str:
     return write_snapshot(df, f"quarantine/{kind}")
 
 
+def ledger_path(spark: SparkSession, name: str) -> str:
+    return f"{work_dir(spark)}/pixelflow/ledger/{name}"
+
+
+def read_ledger(spark: SparkSession, name: str) -> DataFrame | None:
+    """The rows of all runs so far, or None before the first."""
+    try:
+        return spark.read.parquet(ledger_path(spark, name))
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def append_ledger(df: DataFrame, name: str) -> str:
     """Appends run rows to the named ledger table, which accumulates across runs."""
-    path = f"{work_dir(df.sparkSession)}/pixelflow/ledger/{name}"
+    path = ledger_path(df.sparkSession, name)
     df.write.mode("append").parquet(path)
     return path

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pixelflow.operators import experiments as xp
-from pixelflow.operators.grid import checked_dimension
 from pixelflow.streaming.runner import BatchSnapshots, run_available
 
 FAMILY_KEY = ["family", "uid"]
@@ -31,9 +30,7 @@ FAMILY_KEY = ["family", "uid"]
 def with_family(rows: DataFrame, hierarchy: DataFrame) -> DataFrame:
     """Adds `family`: the campaign of a campaign row, the parent campaign of a strategy row,
     or `~<strategy>` for a strategy that the hierarchy does not know."""
-    parents = checked_dimension(
-        hierarchy.select(F.col("strategy_id").alias("_sid"), F.col("campaign_id").alias("_parent")).distinct()
-    )
+    parents = hierarchy.select(F.col("strategy_id").alias("_sid"), F.col("campaign_id").alias("_parent")).distinct()
     joined = rows.join(parents, (F.col("level") == F.lit(xp.STRATEGY)) & (F.col("entity_id") == F.col("_sid")), "left")
     family = (
         F.when(F.col("level") == F.lit(xp.CAMPAIGN), F.col("entity_id"))

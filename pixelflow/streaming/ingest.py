@@ -1,46 +1,22 @@
 """Newly rotated hit files moved into the lake exactly once.
 
-Two streaming queries read the hit log folder, one per lake copy (date-first and
-tenant-first), and write through Spark's file sink, whose commit log makes each micro-batch
-land once even when a batch is replayed after a restart. A line logged twice is dropped
-within a watermark on its file's rotation time: both copies of a line sit in the same
-rotated file, so a bounded lateness covers them, and the de-duplication state is evicted as
-the watermark moves on instead of growing with every line ever seen.
+Each micro-batch adds the lines that the lake lacks, however late their files arrive, to both
+copies. A batch that is replayed after a restart therefore adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pixelflow.sources import lake
 from pixelflow.streaming.runner import run_available
 
-COPIES = (("date_first", lake.DATE_FIRST), ("tenant_first", lake.TENANT_FIRST))
-
-
-def distinct_lake_rows(hits: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Typed lake rows of a hit stream, one per (src_file, line_no)."""
-    rotated = F.timestamp_seconds(lake.file_partition_columns()["rotated_at"])
-    deduped = (
-        hits.withColumn("_rotated", rotated)
-        .withWatermark("_rotated", lateness)
-        .dropDuplicatesWithinWatermark(lake.LINE_KEY)
-        .drop("_rotated")
-    )
-    return lake.lake_rows(lake.type_hit_lines(deduped))
-
-
-def stream_hit_ingest(make_hits, lake_root: str, checkpoints: str, lateness: str = "3 days") -> DataFrame:
-    """Runs both copies to the end of the input and returns the date-first copy.
-
-    `make_hits` returns a fresh stream of the hit log; each copy gets its own query and
-    checkpoint, so either copy can be rebuilt alone.
-    """
-    for name, keys in COPIES:
-        rows = distinct_lake_rows(make_hits(), lateness)
-        run_available(
-            rows.writeStream.format("parquet").partitionBy(*keys).option("path", f"{lake_root}/{name}"),
-            f"{checkpoints}/{name}",
-        )
-    return lake.read_lake(rows.sparkSession, lake_root)
+
+def stream_hit_ingest(hits: DataFrame, lake_root: str, checkpoint: str) -> DataFrame:
+    """Runs a stream of the hit log to the end of its input and returns the date-first copy."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        lake.write_lake(lake.type_hit_lines(batch), lake_root)
+
+    run_available(hits.writeStream.foreachBatch(load), checkpoint)
+    return lake.read_lake(hits.sparkSession, lake_root)

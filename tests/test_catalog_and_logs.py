@@ -167,11 +167,11 @@ def test_routes_exact_beats_pattern_and_patterns_keep_order(spark):
     assert got["/nope/"].route is None
 
 
-def test_large_dimensions_are_not_broadcast(spark, hits):
+def test_report_grids_have_no_size_limit(spark):
     from pixelflow.operators import grid
 
-    dim = spark.createDataFrame([(str(i),) for i in range(8, 13)], "client string")
-    assert "broadcast" in grid.checked_dimension(dim, "clients", limit=5).hint("x")._jdf.queryExecution().logical().toString().lower()
-    plain = grid.checked_dimension(dim, "clients", limit=4)
-    assert "broadcast" not in plain._jdf.queryExecution().logical().toString().lower()
-    assert hits.join(plain, "client").count() == 4
+    entities = spark.range(12_000).select(F.col("id").cast("string").alias("entity_id"))
+    segments = spark.createDataFrame([("s1",), ("s2",), (None,)], "segment string")
+    cells = grid.every_cell(entities, segments)
+    assert cells.count() == cells.distinct().count() == 36_000
+    assert "CartesianProduct" not in cells._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,7 @@ def test_rerun_writes_no_line_twice(spark, data_root, tmp_path):
     assert date_first == tenant_first
 
 
-def test_rewriting_one_day_replaces_only_that_day(spark, data_root, tmp_path):
+def test_loading_a_day_again_changes_nothing(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
 
     hits = spark.read.parquet(os.path.join(data_root, "sf0.001", "site_hit.parquet"))
@@ -36,3 +36,18 @@ def test_rewriting_one_day_replaces_only_that_day(spark, data_root, tmp_path):
     for order, want in before.items():
         got = sorted(map(tuple, lake.read_lake(spark, out, order).select(*cols).collect()), key=repr)
         assert got == want, order
+
+
+def test_files_of_one_partition_load_one_by_one(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    lines = lake.type_hit_lines(spark.read.parquet(os.path.join(data_root, "sf0.001", "site_hit.parquet")))
+    keys = ["day", "hour", "tenant"]
+    shared = lines.groupBy(*keys).agg(F.array_sort(F.collect_set("src_file")).alias("files")).filter(F.size("files") > 1)
+    files = shared.orderBy(*keys).first()["files"]
+    out = str(tmp_path / "lake")
+    for file in files:
+        lake.write_lake(lines.filter(F.col("src_file") == file), out)
+    want = lines.filter(F.col("src_file").isin(files)).select("src_file", "line_no").distinct().count()
+    for order in lake.COPIES:
+        assert lake.read_lake(spark, out, order).count() == want

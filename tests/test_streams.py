@@ -188,11 +188,11 @@ def test_profile_stream_equals_batch_and_publishes_changes_once(spark, data_root
 
 def test_hit_ingest_stream_writes_each_line_once(spark, data_root, tmp_path):
     src = os.path.join(data_root, "sf0.001", "site_hit.parquet")
-    pdf = spark.read.parquet(src).toPandas().sort_values("at_ms", kind="stable")
+    pdf = spark.read.parquet(src).toPandas().sort_values("at_ms", ascending=False, kind="stable")
     folder = str(tmp_path / "in")
     third = len(pdf) // 3
     _put(pdf.iloc[:third], folder, 0)
-    # the last piece repeats lines of the first, as a re-rotated file would
+    # the last piece holds the oldest lines and repeats some of the first, as a re-rotated file would
     rest = [pdf.iloc[third : 2 * third], pd.concat([pdf.iloc[2 * third :], pdf.iloc[:5]])]
     _put(rest[0], folder, 1)
 
@@ -200,13 +200,13 @@ def test_hit_ingest_stream_writes_each_line_once(spark, data_root, tmp_path):
         return folder_stream(spark, folder, src, max_files_per_trigger=1)
 
     root, ck = str(tmp_path / "lake"), str(tmp_path / "ck")
-    ingest.stream_hit_ingest(make, root, ck)
+    ingest.stream_hit_ingest(make(), root, ck)
     _put(rest[1], folder, 2)
-    got = ingest.stream_hit_ingest(make, root, ck)
+    got = ingest.stream_hit_ingest(make(), root, ck)
     want = _rows(lake.lake_rows(lake.typed_hits(spark.read.parquet(src))))
     assert _rows(got) == want
     assert _rows(lake.read_lake(spark, root, "tenant_first")) == want
-    again = ingest.stream_hit_ingest(make, root, ck)
+    again = ingest.stream_hit_ingest(make(), root, ck)
     assert _rows(again) == want
 
 

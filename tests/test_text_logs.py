@@ -140,10 +140,11 @@ def test_quarantine_reasons_on_bad_lines(spark, odd):
     from pixelflow.sources import lake
 
     hits = spark.read.parquet(os.path.join(odd, "site_hit.parquet")).limit(4).toPandas()
-    # made-up damage: a short uid, a non-numeric client, and two times without a usable offset
+    # made-up damage: a short uid, a non-numeric client, a time without an offset, and a good one
     hits.loc[0, "uid_got"] = "ruid=ABC"
     hits.loc[1, "client"] = "x1"
-    hits.loc[2, "time_iso"] = "2025-03-01T00:16:40+0500"
-    hits.loc[3, "time_iso"] = "2025-03-01T00:16:40Z"
-    got = lake.quarantine_input(spark.createDataFrame(hits)).collect()
-    assert sorted(r.reason for r in got) == ["bad_client", "bad_time", "bad_uid"]
+    hits.loc[2, "time_iso"] = "2025-03-01T00:16:40"
+    for good in ("2025-03-01T00:16:40Z", "2025-03-01T00:16:40+0500", "2025-03-01T00:16:40.123+05:00"):
+        hits.loc[3, "time_iso"] = good
+        got = lake.quarantine_input(spark.createDataFrame(hits)).collect()
+        assert sorted(r.reason for r in got) == ["bad_client", "bad_time", "bad_uid"]
