@@ -207,7 +207,7 @@ FROM rows x JOIN rec r ON r.entity_id = x.entity_id AND r.uid = x.uid AND r.rn =
 """
 )
 
-_ARMS = f"""
+ARMS_CTE = f"""
 camp AS ({CAMPAIGN_ARMS_SQL}),
 strat AS ({STRATEGY_ARMS_SQL}),
 arms AS (
@@ -215,7 +215,7 @@ arms AS (
   UNION ALL SELECT 'TS' AS level, entity_id, uid, arm FROM strat
 )"""
 
-_ARM_USERS = f"""
+ARM_USERS_CTE = f"""
 users AS (
   SELECT DISTINCT level, entity_id, arm, {COOKIE_UID_SQL.format(c="uid")} AS uid
   FROM arms WHERE arm IN ('T', 'C')
@@ -231,7 +231,7 @@ members AS (
 
 # Arm sizes over the hierarchy grid of campaigns and strategies, zeros included.
 ARM_SIZES_SQL = f"""
-WITH {_ARMS},
+WITH {ARMS_CTE},
 grid AS (
   SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
   UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
@@ -245,7 +245,7 @@ LEFT JOIN counts c ON c.level = g.level AND c.entity_id = g.entity_id AND c.arm
 
 # The flagship report: every entity with T or C users, both arms, every segment of any host.
 EXPERIMENT_OVERLAP_REPORT_SQL = f"""
-WITH {_ARMS}, {_ARM_USERS},
+WITH {ARMS_CTE}, {ARM_USERS_CTE},
 members AS (
   SELECT DISTINCT segment, {_HIT_UID} AS uid FROM site_hit
   WHERE segment <> '-' AND {_HIT_UID} IS NOT NULL
@@ -268,7 +268,7 @@ _TRIPLE = ", ".join(f"('{s}')" for s in TRIPLE_MEASURED)
 
 # Arm users in each measured segment over the hierarchy grid.
 ARM_SEGMENT_OVERLAP_SQL = f"""
-WITH {_ARMS}, {_ARM_USERS}, {_CANONICAL_MEMBERS},
+WITH {ARMS_CTE}, {ARM_USERS_CTE}, {_CANONICAL_MEMBERS},
 grid AS (
   SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
   UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
@@ -286,7 +286,7 @@ LEFT JOIN hits h ON h.level = g.level AND h.entity_id = g.entity_id AND h.arm =
 
 # Arm, arm within the targeting segment, and arm within targeting and each measured segment.
 TRIPLE_OVERLAP_SQL = f"""
-WITH {_ARMS}, {_ARM_USERS}, {_CANONICAL_MEMBERS},
+WITH {ARMS_CTE}, {ARM_USERS_CTE}, {_CANONICAL_MEMBERS},
 grid AS (
   SELECT DISTINCT 'C' AS level, campaign_id AS entity_id FROM hierarchy
   UNION SELECT DISTINCT 'TS', strategy_id FROM hierarchy
@@ -323,10 +323,10 @@ GROUP BY ALL
 """
 
 # Impressions and spend on test users, each level against its own arms; zero prices count.
-TREATED_SPEND_SQL = f"WITH {_ARMS}, {_WINS} {_TREATED}"
+TREATED_SPEND_SQL = f"WITH {ARMS_CTE}, {_WINS} {_TREATED}"
 
 # Treated spend over positive prices of strategies known to the hierarchy.
-PAID_TREATED_SPEND_SQL = f"""WITH {_ARMS},
+PAID_TREATED_SPEND_SQL = f"""WITH {ARMS_CTE},
 wins AS (
   SELECT DISTINCT ON (auction_id) * FROM win
   WHERE price IS NOT NULL AND price > 0 AND strategy_id <> '-'
@@ -335,7 +335,7 @@ wins AS (
 
 # The four test and control cells of every pair of hierarchy strategies, zeros included.
 STRATEGY_PAIR_OVERLAP_SQL = f"""
-WITH {_ARMS},
+WITH {ARMS_CTE},
 s AS (SELECT DISTINCT entity_id, uid, arm FROM strat WHERE arm IN ('T', 'C')),
 ids AS (SELECT DISTINCT strategy_id FROM hierarchy),
 pairs AS (
@@ -428,7 +428,7 @@ GROUP BY ALL
 
 # The four test and control cells of every hierarchy strategy against every campaign.
 STRATEGY_CAMPAIGN_OVERLAP_SQL = f"""
-WITH {_ARMS},
+WITH {ARMS_CTE},
 s AS (SELECT DISTINCT entity_id, uid, arm FROM strat WHERE arm IN ('T', 'C')),
 c AS (SELECT DISTINCT entity_id, uid, arm FROM camp WHERE arm IN ('T', 'C')),
 counts AS (

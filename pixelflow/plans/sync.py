@@ -56,7 +56,7 @@ def inbound_sync_outcomes(spark: SparkSession, root: str, partners: DataFrame) -
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the log tables registered as views under their own names.
 
-_CHECKED = """
+VALIDATED_MATCHES_CTE = """
 WITH r AS (
   SELECT feed, at_ms,
          nullif(nullif(CASE WHEN starts_with(gid, 'GID: ') THEN substr(gid, 6) ELSE gid END, '-'), '') AS partner_uid,
@@ -70,12 +70,12 @@ WITH r AS (
 )"""
 
 # Responses per feed and status of their first failing check.
-VALIDATE_MATCHES_SQL = _CHECKED + """
+VALIDATE_MATCHES_SQL = VALIDATED_MATCHES_CTE + """
 SELECT feed, status, count(*)::BIGINT AS responses FROM c GROUP BY ALL
 """
 
 # Latest valid partner ID per uid with its renewed lifetime, expired rows dropped.
-MATCH_TABLE_SQL = _CHECKED + f"""
+MATCH_TABLE_SQL = VALIDATED_MATCHES_CTE + f"""
 SELECT uid, arg_max(partner_uid, (at_ms, partner_uid)) AS partner_uid, max(at_ms) AS matched_at,
        (floor(max(at_ms) / 1000) + {sy.MATCH_LIFETIME_S})::BIGINT AS expires_at
 FROM c WHERE status = 'ok' GROUP BY uid
