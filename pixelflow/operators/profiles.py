@@ -93,6 +93,11 @@ def profile_store(repaired: DataFrame, merged: DataFrame) -> DataFrame:
     return kept.unionByName(merged.select("uid", "segments"))
 
 
+def as_repaired(store: DataFrame) -> DataFrame:
+    """A profile store in the form that `repair_profiles` gives stored texts."""
+    return store.select("uid", "segments", F.when(F.size("segments") > 0, F.lit("ok")).otherwise(F.lit("empty")).alias("status"))
+
+
 def publish_profiles(changed: DataFrame, regions: Sequence[str], type_tag: str = PROFILE_TYPE) -> DataFrame:
     """(region, uid, type_tag, doc) for every changed profile and target region; doc is a
     compact JSON array of the sorted segments."""

@@ -9,7 +9,7 @@ from pixelflow.operators import segments as seg
 from pixelflow.plans.common import AS_OF, membership
 from pixelflow.plans.experiments import COOKIE_UID_SQL
 from pixelflow.plans.segments import ACTIVE_MEMBERS_SQL, USER_SEGMENT_SETS_SQL
-from pixelflow.sources.state import append_ledger, new_path, snapshot, write_snapshot
+from pixelflow.sources.state import append_ledger, latest_state, new_path, save_state, snapshot, write_snapshot
 from pixelflow.sources.tables import read_table
 
 REGIONS = ("r1", "r2")
@@ -19,8 +19,8 @@ def repair_profiles(spark: SparkSession, root: str) -> DataFrame:
     return pr.repair_profiles(read_table(spark, root, "stored_profile"))
 
 
-def merge_profiles(spark: SparkSession, root: str) -> DataFrame:
-    incoming = seg.user_segment_sets(seg.active_members(membership(spark, root), AS_OF, seg.MONTH))
+def merge_profiles(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    incoming = seg.user_segment_sets(seg.active_members(membership(spark, root), as_of, seg.MONTH))
     return pr.merge_profiles(incoming, repair_profiles(spark, root))
 
 
@@ -33,32 +33,38 @@ def publish(changed: DataFrame, regions=REGIONS) -> DataFrame:
     return docs
 
 
-def _export(spark: SparkSession, root: str, seconds: int, load: str) -> DataFrame:
+def _export(spark: SparkSession, root: str, seconds: int, load: str, as_of: int, resume: bool) -> DataFrame:
     """Archive active members, merge them into the store, publish changes, append the ledger."""
-    active = snapshot(seg.active_members(membership(spark, root), AS_OF, seconds), "active")
-    write_snapshot(seg.archive_members(None, active, AS_OF), "archive")
-    repaired = repair_profiles(spark, root)
-    merged = snapshot(pr.merge_profiles(seg.user_segment_sets(active), repaired), "merged")
-    write_snapshot(pr.profile_store(repaired, merged), "profiles")
+    archive = latest_state(spark, "archive", root) if resume else None
+    store = latest_state(spark, "profiles", root) if resume else None
+    active = snapshot(seg.active_members(membership(spark, root), as_of, seconds), "active")
+    save_state(seg.archive_members(archive, active, as_of), "archive", root)
+    stored = repair_profiles(spark, root) if store is None else pr.as_repaired(store)
+    merged = snapshot(pr.merge_profiles(seg.user_segment_sets(active), stored), "merged")
+    save_state(pr.profile_store(stored, merged), "profiles", root)
     changed = pr.changed_profiles(merged)
     publish(changed)
-    append_ledger(pr.load_stats(merged, load, AS_OF), "profile_loads")
+    append_ledger(pr.load_stats(merged, load, as_of), "profile_loads")
     return changed
 
 
-def hourly_profile_export(spark: SparkSession, root: str) -> DataFrame:
-    """Members of the last hour into the profile store; returns the changed profiles."""
-    return _export(spark, root, seg.HOUR, "hourly")
+def hourly_profile_export(spark: SparkSession, root: str, as_of: int = AS_OF, resume: bool = False) -> DataFrame:
+    """Members of the hour before `as_of` into the profile store; returns the changed profiles.
+
+    With `resume`, the store and the archive are those that the last export left; else the
+    export starts from the stored profiles in `root` and an empty archive.
+    """
+    return _export(spark, root, seg.HOUR, "hourly", as_of, resume)
 
 
-def daily_profile_export(spark: SparkSession, root: str) -> DataFrame:
-    """Members of the last 30 days into the profile store; returns the changed profiles."""
-    return _export(spark, root, seg.MONTH, "daily")
+def daily_profile_export(spark: SparkSession, root: str, as_of: int = AS_OF, resume: bool = False) -> DataFrame:
+    """Members of the 30 days before `as_of` into the profile store, as the hourly export does."""
+    return _export(spark, root, seg.MONTH, "daily", as_of, resume)
 
 
-def publish_profiles(spark: SparkSession, root: str, regions=REGIONS) -> DataFrame:
+def publish_profiles(spark: SparkSession, root: str, regions=REGIONS, as_of: int = AS_OF) -> DataFrame:
     """The daily export's changed profiles as published to every region."""
-    return publish(pr.changed_profiles(merge_profiles(spark, root)), regions)
+    return publish(pr.changed_profiles(merge_profiles(spark, root, as_of)), regions)
 
 
 def read_audience_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -69,13 +75,13 @@ def import_audience(spark: SparkSession, root: str, party: str = "tp", owner: st
     return pr.import_audience(read_table(spark, root, "audience_feed"), party, owner)
 
 
-def audience_feed_import(spark: SparkSession, root: str) -> DataFrame:
+def audience_feed_import(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Merges the partner feed into the store as third-party segments; returns what changed."""
     feed = read_table(spark, root, "audience_feed")
     repaired = repair_profiles(spark, root)
     merged = snapshot(pr.merge_profiles(pr.import_audience(feed, "tp", "1"), repaired), "merged")
     write_snapshot(pr.profile_store(repaired, merged), "profiles")
-    append_ledger(pr.load_stats(merged, "feed", AS_OF, pr.undecodable_cookies(feed)), "profile_loads")
+    append_ledger(pr.load_stats(merged, "feed", as_of, pr.undecodable_cookies(feed)), "profile_loads")
     return pr.changed_profiles(merged)
 
 
@@ -84,12 +90,12 @@ def relabel_party(spark: SparkSession, root: str) -> DataFrame:
     return pr.relabel_party(repair_profiles(spark, root), feed_users)
 
 
-def load_stats(spark: SparkSession, root: str) -> DataFrame:
+def load_stats(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
     """Ledger rows of the daily membership load and the partner feed load."""
     feed = read_table(spark, root, "audience_feed")
     repaired = repair_profiles(spark, root)
-    daily = pr.load_stats(merge_profiles(spark, root), "daily", AS_OF)
-    fed = pr.load_stats(pr.merge_profiles(pr.import_audience(feed), repaired), "feed", AS_OF, pr.undecodable_cookies(feed))
+    daily = pr.load_stats(merge_profiles(spark, root, as_of), "daily", as_of)
+    fed = pr.load_stats(pr.merge_profiles(pr.import_audience(feed), repaired), "feed", as_of, pr.undecodable_cookies(feed))
     rows = snapshot(daily.unionByName(fed), "ledger_rows")
     append_ledger(rows, "profile_loads")
     return rows

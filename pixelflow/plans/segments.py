@@ -36,28 +36,28 @@ def filter_canonical_host(spark: SparkSession, root: str) -> DataFrame:
     return seg.filter_canonical_host(hits).select("src_file", "line_no", "host", "at_ms", "segment")
 
 
-def active_members(spark: SparkSession, root: str, seconds: int = seg.HOUR) -> DataFrame:
-    return seg.active_members(membership(spark, root), AS_OF, seconds)
+def active_members(spark: SparkSession, root: str, seconds: int = seg.HOUR, as_of: int = AS_OF) -> DataFrame:
+    return seg.active_members(membership(spark, root), as_of, seconds)
 
 
-def segment_freshness(spark: SparkSession, root: str, seconds: int = seg.WEEK) -> DataFrame:
-    return seg.segment_freshness(membership(spark, root), AS_OF, seconds)
+def segment_freshness(spark: SparkSession, root: str, seconds: int = seg.WEEK, as_of: int = AS_OF) -> DataFrame:
+    return seg.segment_freshness(membership(spark, root), as_of, seconds)
 
 
-def expire_members(spark: SparkSession, root: str, seconds: int = seg.WEEK) -> DataFrame:
+def expire_members(spark: SparkSession, root: str, seconds: int = seg.WEEK, as_of: int = AS_OF) -> DataFrame:
     """Writes the expired membership as a new snapshot; the one read is left untouched."""
     current = snapshot(membership(spark, root), "membership")
-    return snapshot(seg.expire_members(current, AS_OF, seconds), "membership")
+    return snapshot(seg.expire_members(current, as_of, seconds), "membership")
 
 
-def archive_members(spark: SparkSession, root: str, prior: DataFrame | None = None) -> DataFrame:
+def archive_members(spark: SparkSession, root: str, prior: DataFrame | None = None, as_of: int = AS_OF) -> DataFrame:
     """Upserts the last hour's members into the archive and writes the archive snapshot."""
-    active = seg.active_members(membership(spark, root), AS_OF, seg.HOUR)
-    return snapshot(seg.archive_members(prior, active, AS_OF), "archive")
+    active = seg.active_members(membership(spark, root), as_of, seg.HOUR)
+    return snapshot(seg.archive_members(prior, active, as_of), "archive")
 
 
-def user_segment_sets(spark: SparkSession, root: str) -> DataFrame:
-    return seg.user_segment_sets(seg.active_members(membership(spark, root), AS_OF, seg.MONTH))
+def user_segment_sets(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    return seg.user_segment_sets(seg.active_members(membership(spark, root), as_of, seg.MONTH))
 
 
 def flag_repeat_visits(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +68,8 @@ def event_segments(spark: SparkSession, root: str) -> DataFrame:
     return seg.event_segments(read_table(spark, root, "ad_event"))
 
 
-def pixel_recency(spark: SparkSession, root: str) -> DataFrame:
-    return seg.pixel_recency(read_table(spark, root, "site_hit"), AS_OF)
+def pixel_recency(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    return seg.pixel_recency(read_table(spark, root, "site_hit"), as_of)
 
 
 def segment_sizes(spark: SparkSession, root: str, segments=SIZE_SEGMENTS) -> DataFrame:

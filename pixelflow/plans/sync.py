@@ -20,15 +20,15 @@ def validate_matches(spark: SparkSession, root: str) -> DataFrame:
     return sy.validate_matches(read_table(spark, root, "sync_response"))
 
 
-def match_table(spark: SparkSession, root: str) -> DataFrame:
-    return sy.match_table(read_table(spark, root, "sync_response"), AS_OF)
+def match_table(spark: SparkSession, root: str, as_of: int = AS_OF) -> DataFrame:
+    return sy.match_table(read_table(spark, root, "sync_response"), as_of)
 
 
-def match_table_refresh(spark: SparkSession, root: str, prior: DataFrame | None = None) -> DataFrame:
+def match_table_refresh(spark: SparkSession, root: str, prior: DataFrame | None = None, as_of: int = AS_OF) -> DataFrame:
     """Counts responses per validation status into the ledger and writes the match snapshot."""
     responses = read_table(spark, root, "sync_response")
-    append_ledger(sy.validate_matches(responses).withColumn("as_of", F.lit(AS_OF).cast("long")), "match_status")
-    return snapshot(sy.match_table(responses, AS_OF, prior), "matches")
+    append_ledger(sy.validate_matches(responses).withColumn("as_of", F.lit(as_of).cast("long")), "match_status")
+    return snapshot(sy.match_table(responses, as_of, prior), "matches")
 
 
 def _exclusions(spark: SparkSession, root: str, keep: tuple[str, ...] = ("req_id",)) -> DataFrame:

@@ -7,6 +7,8 @@ cuts the lineage of long jobs, so a lost executor recomputes from the snapshot.
 
 from __future__ import annotations
 
+import hashlib
+import time
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -54,3 +56,21 @@ def append_ledger(df: DataFrame, name: str) -> str:
     path = ledger_path(df.sparkSession, name)
     df.write.mode("append").parquet(path)
     return path
+
+
+def _state_ledger(kind: str, source: str) -> str:
+    return f"state/{kind}-{hashlib.md5(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def save_state(df: DataFrame, kind: str, source: str) -> DataFrame:
+    """Writes the state that a job over `source` leaves to its next run, and reads it back."""
+    spark = df.sparkSession
+    path = write_snapshot(df, kind)
+    append_ledger(spark.createDataFrame([(path, time.time_ns())], "path string, written_ns long"), _state_ledger(kind, source))
+    return spark.read.parquet(path)
+
+
+def latest_state(spark: SparkSession, kind: str, source: str) -> DataFrame | None:
+    """The state that the last run over `source` left, or None before the first."""
+    saved = read_ledger(spark, _state_ledger(kind, source))
+    return None if saved is None else spark.read.parquet(saved.orderBy("written_ns", ascending=False).first()["path"])
