@@ -22,6 +22,19 @@ class Rule:
     least: int = 1
 
 
+KEY_LINE = r"-----%s [A-Z ]{0,40}PRIVATE KEY-----"
+KEY_CHARS = "[A-Za-z0-9+/]"
+#: A short run of base64 that ends its line or is padded, as the last one of a key.
+KEY_TAIL = KEY_CHARS + r"++(?:={1,2}+(?!\S)|(?![^\r\n]))"
+#: A key up to its last line, whatever stands before that; without one, its headers and base64.
+PRIVATE_KEY = (
+    KEY_LINE % "BEGIN"
+    + r"(?:[^-]*+(?:-(?!----)[^-]*+)*+"
+    + KEY_LINE % "END"
+    + r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    + rf"""(?:[\s\\"',>]*+{KEY_CHARS}{{24,}}+=*+(?:\x20{KEY_TAIL})?+|\r?\n[\x20\t]*+{KEY_TAIL})*+)"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -31,7 +44,7 @@ RULES = (
     ),
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

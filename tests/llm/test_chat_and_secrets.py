@@ -49,6 +49,32 @@ def test_secrets_are_where_the_patterns_match(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_private_keys_are_masked_with_their_bodies(spark):
+    # made-up keys: random-looking base64 that belongs to nothing
+    lines = ["MIIEowIBAAKCAQEA" + "q7Zr+/9x" * 6, "x0Yb" * 16, "Tm90QUtleQ=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n"
+    long = "\n".join(["x0Yb" * 16] * 3000)
+    cases = [
+        ("a ", "\n".join([begin, *lines, end]), "\nb"),
+        ("a ", "\r\n".join([begin, *lines]), "\r\n\r\nSome words follow."),
+        ("é ", " ".join([begin, *lines, end]), " b"),
+        ("", " ".join([begin, *lines]), " some words"),
+        ('key = "', "\\n".join([begin, *lines, end]), '\\n"'),
+        ("", f"{begin}\n{headers}" + "\n".join([*lines, end]), ""),
+        ("", f"{begin}\n{headers}" + "\n".join(lines), "\nSome words follow."),
+        ("", f"{begin}\n    {lines[0]}\n    c2hvcnQ", "\nuser=me"),
+        ("A key opens with ", begin, " and goes on in base64.\n-----\nOther text"),
+        ("", f"{begin}\n{long}\n{end}", "\nb"),
+        ("", f"{begin}\n{long}", "\n\nb"),
+    ]
+    docs = spark.createDataFrame([(i, "".join(case)) for i, case in enumerate(cases)], "doc_id long, text string")
+    masked = find_secrets(docs).select("doc_id", mask_secrets(F.col("text"), F.col("secrets")).alias("text"))
+    assert {r.doc_id: r.text for r in masked.collect()} == {i: f"{a}[secret]{b}" for i, (a, _, b) in enumerate(cases)}
+    twice = docs.limit(0).union(spark.createDataFrame([(1, f"{begin}\n{lines[0]}\n\nSome words.\n{cases[0][1]}")], docs.schema))
+    assert find_secrets(twice).select(mask_secrets(F.col("text"), F.col("secrets"))).first()[0] == "[secret]\n\nSome words.\n[secret]"
+
+
 def test_trigram_queries_hold_what_every_match_needs():
     assert trigram_query("ab(cd|ef)g?h") == [frozenset(s) for s in (("abc", "bcd", "cdg", "dgh"), ("abc", "bcd", "cdh"), ("abe", "bef", "efg", "fgh"), ("abe", "bef", "efh"))]
     assert trigram_query("[0-9]{24,}x") == [frozenset()]
