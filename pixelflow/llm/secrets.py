@@ -134,7 +134,8 @@ def find_secrets(
 
     `kind` numbers the rules. Rules whose trigram query names trigrams are tried only on the
     documents that the index returns for them; the others scan every text. Positions count
-    characters from 0, ends are exclusive. Null and empty texts hold nothing. Ids must be unique.
+    characters from 0, ends are exclusive. Null and empty texts hold nothing. Ids must be unique,
+    but any number may be null.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern) != [frozenset()])
@@ -145,7 +146,7 @@ def find_secrets(
         if rule in indexed:
             spans = F.when(F.array_contains("candidate_kinds", rule.kind), spans)
         matches.append(F.coalesce(spans, F.array().cast("array<struct<start:int,kind:int,end:int>>")))
-    joined = docs.join(found, docs[id_column] == F.col("candidate_id"), "left")
+    joined = docs.join(found, docs[id_column].eqNullSafe(F.col("candidate_id")), "left")
     return joined.select(*[docs[c] for c in docs.columns], F.array_sort(F.concat(*matches)).alias("secrets"))
 
 

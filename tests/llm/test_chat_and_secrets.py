@@ -38,11 +38,14 @@ def test_secrets_are_where_the_patterns_match(spark):
         None,
         "nothing here",
     ]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    without_id = [(None, "password=qwerty77 AKIA" + "Y" * 16), (None, "nothing here")]
+    docs = spark.createDataFrame([*enumerate(texts), *without_id], "doc_id long, text string")
     assign = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = ((assign, 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24))
     found = find_secrets(docs).withColumn("masked", mask_secrets(F.col("text"), F.col("secrets")))
-    for row in found.collect():
+    rows = found.collect()
+    assert len(rows) == len(texts) + len(without_id)
+    for row in rows:
         matches = [(m.start(), k, m.end()) for k, (p, g, n) in enumerate(rules) for m in re.finditer(p, row.text or "") if len(m[g]) >= n]
         assert [tuple(s) for s in row.secrets] == sorted(matches)
         assert row.masked is None or "AKIAZ" not in row.masked and "abcdef123" not in row.masked
