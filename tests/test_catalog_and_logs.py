@@ -102,6 +102,18 @@ def test_geo_ranges_join_on_buckets_without_nested_loop(spark, hits):
     assert "NestedLoop" not in plan
 
 
+def test_addresses_take_the_narrowest_of_nested_ranges(spark):
+    ranges = [(0, 1 << 25, "wide"), (1 << 24, (1 << 24) + 70_000, "inner"), ((1 << 24) + 5, (1 << 24) + 9, "fine"), ((1 << 24) + 5, (1 << 24) + 5, "one")]
+    ranges = spark.createDataFrame(
+        [(first, last, name, None, None, None, None) for first, last, name in ranges],
+        "ip_from long, ip_to long, geo_country string, geo_city string, geo_region string, geo_latitude double, geo_longitude double",
+    )
+    lines = ["1.0.0.5", "1.0.0.9", "1.0.0.10", "0.0.0.1", "9.0.0.1", "-", "1.0.0.5"]
+    hits = spark.createDataFrame([("f", i, ip) for i, ip in enumerate(lines)], "src_file string, line_no long, ip string")
+    got = sorted((r.line_no, r.geo_country) for r in en.enrich_geo(hits, ranges).collect())
+    assert got == list(enumerate(["one", "fine", "inner", "wide", None, None, "one"]))
+
+
 def test_retarget_routes_fix_the_segment(spark, hits):
     routes = spark.createDataFrame([("/man/site/10/1/", "rt:fp:1"), ("/man/site/10/2/", "rt:fp:1")], "path string, segment string")
     got = {(r.segment, r.uid): r.last_seen for r in seg.retarget_segments(hits, routes).collect()}
