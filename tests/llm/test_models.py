@@ -25,6 +25,16 @@ def test_base_scores_are_exact_and_the_model_beats_them(documents, texts, no_doc
     assert score_texts(no_documents, F.lit(True)).count() == 0
 
 
+def test_phrases_of_rare_words_are_learnt(spark):
+    # made-up words: each "a" word is followed by its own "b" word, and no word is frequent
+    rows = [(i, " ".join(f"a{(i * 7 + k) % 300} b{(i * 7 + k) % 300}" for k in range(0, 60, 3))) for i in range(300)]
+    rows += [(900, "a5 b5 a8 b8"), (901, "a5 b8 a8 b5")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r for r in score_texts(docs, F.col("doc_id") < 900).collect()}
+    assert math.isclose(scores[900].base_score, scores[901].base_score)
+    assert scores[900].score > scores[901].score + 3
+
+
 def test_insults_are_found_in_new_forms(spark):
     # made-up words; the stem "grobz" stands for an insult
     rows = [(i, f"ab{i % 7} cd{i % 5} ef{i % 3}" + f" grobz{i % 40}" * (i % 4 == 0)) for i in range(400)] + [(400, None)]
