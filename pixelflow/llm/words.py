@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +16,12 @@ SLICE_BYTES = 1 << 20
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
-_ODD_BASE = 0x9E3779B97F4A7C15
-_BYTE_CODES = np.random.default_rng(20_240_229).integers(1, 2**64, 256, np.uint64)
-_FOLDED_CODES = _BYTE_CODES.copy()
-_FOLDED_CODES[65:91] = _BYTE_CODES[97:123]
-_powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
+
+#: Bytes of a range that are hashed eight at a time in numpy; the rare rest goes through a digest.
+_STEPPED_BYTES = 64
+_CHAIN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -29,20 +31,6 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
-def _base_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers 0..n-1 of an odd base and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
-        made = []
-        for base in (_ODD_BASE, pow(_ODD_BASE, -1, 2**64)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            made.append(np.cumprod(steps, dtype=np.uint64))
-        _powers = (made[0], made[1])
-    return _powers
-
-
 @dataclass
 class TextSlice:
     """The UTF-8 bytes of some consecutive rows; null rows are empty."""
@@ -86,17 +74,27 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[TextSlic
 
 def hash_ranges(part: TextSlice, start: np.ndarray, end: np.ndarray, fold: bool) -> np.ndarray:
     """64-bit hashes of byte ranges; with `fold`, A-Z count as a-z."""
-    power, inverse = _base_powers(len(part.data) + 1)
-    sums = np.zeros(len(part.data) + 1, np.uint64)
-    codes = (_FOLDED_CODES if fold else _BYTE_CODES)[part.data]
-    np.cumsum(codes * power[: len(codes)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start])
-
-
-def words(part: TextSlice, fold: bool = True) -> Pieces:
-    """Maximal runs of bytes other than ASCII white space."""
+    data = np.append(_FOLDED[part.data] if fold else part.data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    length = end - start
+    hashes = mix(length.astype(np.uint64))
+    live = np.flatnonzero(length)
+    for step in range(0, _STEPPED_BYTES, 8):
+        unused = np.maximum(step + 8 - length[live], 0).astype(np.uint64) * np.uint64(8)
+        hashes[live] = mix(hashes[live] * _CHAIN + (eights[start[live] + step] << unused))
+        live = live[length[live] > step + 8]
+        if not len(live):
+            return hashes
+    for i in live:
+        rest = hashlib.blake2b(data[start[i] + _STEPPED_BYTES : end[i]], digest_size=8).digest()
+        hashes[i] ^= np.uint64(int.from_bytes(rest, "little"))
+    return hashes
+
+
+def words(part: TextSlice, fold: bool = True, breaks: np.ndarray = SPACE) -> Pieces:
+    """Maximal runs of bytes that aren't `breaks`: ASCII white space, if not said otherwise."""
     solid = np.zeros(len(part.data) + 2, bool)
-    solid[1:-1] = ~SPACE[part.data]
+    solid[1:-1] = ~breaks[part.data]
     edges = part.offsets[1:-1]
     begins = solid[1:-1] & ~solid[:-2]
     ends = solid[1:-1] & ~solid[2:]
@@ -108,11 +106,12 @@ def words(part: TextSlice, fold: bool = True) -> Pieces:
     return Pieces(row, start, end, hash_ranges(part, start, end, fold))
 
 
-def spaced_chunks(part: TextSlice) -> Pieces:
+def spaced_chunks(part: TextSlice, lone: bool = False) -> Pieces:
     """Cut texts before single spaces that open a word, where byte-level split patterns always cut.
 
     Such a pattern attaches one space to what follows it. Next to bytes beyond ASCII, which may
-    be white space too, only cuts after a visible ASCII character are taken.
+    be white space too, only cuts after a visible ASCII character are taken. With `lone`, a space
+    that follows another one is no cut.
     """
     data = part.data
     if not len(data):
@@ -121,6 +120,8 @@ def spaced_chunks(part: TextSlice) -> Pieces:
     visible = ~SPACE[data] & (data < 128) & (data > 0x20) & (data != 0x7F)
     cut = np.zeros(len(data), bool)
     cut[1:-1] = (data[1:-1] == 0x20) & (visible[2:] | (visible[:-2] & (data[2:] >= 128)))
+    if lone:
+        cut[1:] &= data[:-1] != 0x20
     edges = part.offsets[:-1]
     cut[edges[edges < len(data)]] = True
     start = np.flatnonzero(cut)

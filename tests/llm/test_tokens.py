@@ -18,6 +18,20 @@ def test_counts_equal_the_library(documents, texts, no_documents):
     assert count_tokens(no_documents, vocabulary).count() == 0
 
 
+def test_long_words_of_a_doubling_pattern_keep_their_own_ids(spark):
+    # made-up words abba..., baab...: many rolling hashes can't tell two of equal length apart
+    first, second, texts = "a", "b", []
+    while len(first) < 1 << 16:
+        first, second = first + second, second + first
+        texts += [f"{first} {second}"] if len(first) >= 1024 else []
+    vocabulary = read_vocabulary(WORD_VOCABULARY)
+    library = Tokenizer.from_str(vocabulary.decode())
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for row in pack_documents(docs, vocabulary, capacity=1 << 20).collect():
+        want = library.encode(texts[row.doc_id], add_special_tokens=False).ids + [2]
+        assert list(struct.unpack(f"<{row.length}I", row.ids)) == want[row.start : row.start + row.length]
+
+
 def test_byte_tokens_equal_the_rank_library_and_come_back(documents, texts, no_documents):
     ranks = read_vocabulary(BYTE_RANKS)
     library = tiktoken.Encoding("own", pat_str=BYTE_SPLIT, mergeable_ranks=read_ranks(ranks), special_tokens={})
