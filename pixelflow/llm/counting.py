@@ -24,9 +24,17 @@ def counted(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def count_keys(docs: DataFrame, keys_of_slice: Callable[[TextSlice], np.ndarray], most_frequent: int | None = None, least: int = 1) -> DataFrame:
+def count_keys(
+    docs: DataFrame,
+    keys_of_slice: Callable[[TextSlice], np.ndarray],
+    most_frequent: int | None = None,
+    least: int = 1,
+    prepare: Callable[[pa.Array], pa.Array] = lambda column: column,
+) -> DataFrame:
     """(key, n): how often each key, a positive number, occurs, pre-aggregated in every task, in parts.
 
+    `prepare` may change the column of texts before it is cut into slices.
+
     With `most_frequent` and `least`, a task passes on only so many of its most frequent keys,
     and none that it has seen less often.
     """
@@ -45,7 +53,7 @@ def count_keys(docs: DataFrame, keys_of_slice: Callable[[TextSlice], np.ndarray]
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
         for batch in batches:
-            for part in text_slices(batch.column(0)):
+            for part in text_slices(prepare(batch.column(0))):
                 held.append(counted(keys_of_slice(part)))
                 if sum(len(keys) for keys, _ in held) > 2 * HELD_KEYS:
                     held = [merged()]
