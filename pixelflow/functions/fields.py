@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MISSING = "-"
+#: How characters that would split a line or a field are logged.
+ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 
 
 def _col(c) -> Column:
@@ -48,3 +50,22 @@ def hour_start(at_ms) -> Column:
 def date_of_text(c, pattern: str = "yyyy-MM-dd", length: int = 10) -> Column:
     """The date written at the start of a text, with no zone shift; NULL if it is not one."""
     return F.try_to_date(F.substring(_col(c), 1, length), pattern)
+
+
+def escape_field(c) -> Column:
+    """Text as one field of a tab-separated line: tabs, line breaks, NUL and backslashes escaped."""
+    out = F.replace(_col(c), F.lit("\\"), F.lit("\\\\"))
+    for raw, escaped in ESCAPES.items():
+        out = F.replace(out, F.lit(raw), F.lit(escaped))
+    return out
+
+
+def unescape_field(c) -> Column:
+    """The text that `escape_field` was given. Other escapes lie between escaped backslashes."""
+
+    def plain(part: Column) -> Column:
+        for raw, escaped in ESCAPES.items():
+            part = F.replace(part, F.lit(escaped), F.lit(raw))
+        return part
+
+    return F.array_join(F.transform(F.split(_col(c), r"\\\\", -1), plain), "\\")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pixelflow.functions.fields import MISSING, epoch_seconds
+from pixelflow.functions.fields import MISSING, epoch_day, epoch_seconds
 from pixelflow.functions.ids import cookie_to_uid, hit_uid
 
 CANONICAL_HOST = "px.adsnet.test"
@@ -203,3 +203,14 @@ def retarget_segments(hits: DataFrame, routes: DataFrame, prior: DataFrame | Non
     if prior is not None:
         rows = rows.unionByName(prior.select("segment", "uid", "last_seen"))
     return rows.groupBy("segment", "uid").agg(F.max("last_seen").alias("last_seen"))
+
+
+def segment_reach(hits: DataFrame) -> DataFrame:
+    """(segment, day, hits, users): hits of every host and distinct users per segment and UTC day.
+
+    Hits without a user add to hits only. Users are reduced first, so a hot segment is counted by
+    many tasks.
+    """
+    named = hits.filter(F.col("segment") != F.lit(MISSING))
+    by_user = named.groupBy("segment", epoch_day("at_ms").alias("day"), hit_uid().alias("uid")).agg(F.count(F.lit(1)).alias("hits"))
+    return by_user.groupBy("segment", "day").agg(F.sum("hits").alias("hits"), F.count("uid").alias("users"))

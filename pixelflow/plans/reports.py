@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import inline
+
 from pixelflow.functions.fields import epoch_seconds
 from pixelflow.functions.ids import hit_uid
+from pixelflow.operators import bidder_logs as bid
+from pixelflow.operators import experiments as ex
 from pixelflow.operators import outcomes as oc
 from pixelflow.operators import segments as seg
 from pixelflow.operators import web_requests as web
@@ -13,7 +18,8 @@ from pixelflow.operators.sync import MATCH_LIFETIME_S
 from pixelflow.plans.common import any_host_membership
 from pixelflow.plans.experiments import ARM_USERS_CTE, ARMS_CTE, arms_table
 from pixelflow.plans.sync import VALIDATED_MATCHES_CTE
-from pixelflow.sources.state import quarantine
+from pixelflow.sources import logs
+from pixelflow.sources.state import quarantine, snapshot
 from pixelflow.sources.tables import read_table
 
 
@@ -76,6 +82,31 @@ def retargeting_refresh(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def site_log_reach(spark: SparkSession, log_root: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    """Hits and distinct users per segment and UTC day, from the site-log text files of a day range.
+
+    The days are those of the log folders, both included; lines that can't be typed go to quarantine.
+    """
+    lines = logs.scan_logs(spark, log_root, first_day, last_day, ["site"])
+    hits, unreadable = logs.typed_log_lines(lines, logs.SITE_HIT, logs.SITE_HIT_FIELDS, ["src_path"], ["at_ms"])
+    quarantine(unreadable, "site_log")
+    return seg.segment_reach(hits)
+
+
+def raw_log_experiment_report(
+    spark: SparkSession, root: str, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Arm sizes, impressions and spend of every campaign and strategy, from the bidders' log files
+    of a day range, both days included. Writes the arms table; bad lines go to quarantine."""
+    hierarchy = read_table(spark, root, "hierarchy")
+    lines = bid.lines_between(read_table(spark, root, "raw_log"), first_day, last_day)
+    records = snapshot(bid.bidder_records(lines, hierarchy), "bidder_records")
+    quarantine(records.filter("reason IS NOT NULL").select("log_path", "line_no", "reason"), "bidder_log")
+    assignments, wins = bid.assignments_and_wins(records)
+    arms = snapshot(ex.all_arms(assignments, hierarchy), "arms")
+    return bid.arm_report(arms, wins, hierarchy)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the log tables registered as views under their own names.
 
@@ -167,3 +198,31 @@ FROM site_hit h JOIN routes r ON r.path = h.path
 WHERE host = 'px.adsnet.test' AND {_HIT_UID} IS NOT NULL AND {_HIT_UID} NOT IN (SELECT uid FROM outs WHERE uid IS NOT NULL)
 GROUP BY ALL
 """
+
+# Arms, wins and spend of the bidders' log lines, each line split into its fields once.
+RAW_LOG_EXPERIMENT_REPORT_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT log_path, line_no, string_split(line, chr(9)) AS f, contains(log_path, '/type=win/') AS won
+  FROM raw_log WHERE contains(log_path, '/type=win/') OR contains(log_path, '/type=abtestassignment/')
+), assignment AS (
+  SELECT row_number() OVER (ORDER BY log_path, line_no) AS seq, TRY_CAST(f[2] AS BIGINT) AS at_ms, f[5] AS uid, f[6] AS level,
+         f[7] AS entity_id, f[8] AS arm
+  FROM f WHERE NOT won AND len(f) >= 8 AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND f[7] NOT IN ('-', '')
+           AND (f[6] = 'C' OR f[6] = 'TS' AND f[7] IN (SELECT strategy_id FROM hierarchy))
+), {ARMS_CTE},
+wins AS (
+  SELECT f[6] AS strategy_id, TRY_CAST(f[9] AS DECIMAL(38, 6)) AS price, f[33] AS uid
+  FROM f WHERE won AND len(f) >= 33 AND TRY_CAST(f[9] AS DECIMAL(38, 6)) <> 0
+), spent AS (
+  SELECT 'TS' AS level, strategy_id AS entity_id, uid, price FROM wins
+  UNION ALL SELECT 'C', campaign_id, uid, price FROM wins JOIN hierarchy USING (strategy_id)
+), paid AS (
+  SELECT level, entity_id, count(*) AS impressions, sum(price) AS spend
+  FROM spent s WHERE EXISTS (SELECT 1 FROM arms a WHERE a.level = s.level AND a.entity_id = s.entity_id AND a.uid = s.uid AND a.arm = 'T')
+  GROUP BY ALL
+)
+SELECT a.level, a.entity_id, count(DISTINCT a.uid) FILTER (arm = 'T') AS test_users,
+       count(DISTINCT a.uid) FILTER (arm = 'C') AS control_users, count(DISTINCT a.uid) FILTER (arm = 'dirty') AS dirty_users,
+       coalesce(any_value(p.impressions), 0) AS impressions, coalesce(any_value(p.spend), 0)::DECIMAL(38, 6) AS spend
+FROM arms a LEFT JOIN paid p ON p.level = a.level AND p.entity_id = a.entity_id GROUP BY a.level, a.entity_id
+"""

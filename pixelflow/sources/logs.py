@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.functions.fields import MISSING
+from pixelflow.functions.fields import MISSING, escape_field, unescape_field
 
 # Fields 0-18 shared by every current layout; position 5 is a constant marker.
 PREFIX = (
@@ -114,6 +114,8 @@ SITE_HIT = PREFIX + _text(
     (44, "comment"),
 )
 SITE_HIT_FIELDS = 47
+# Constant texts that the site-hit log writes between its fields, by position.
+SITE_HIT_MARKERS = {5: "X1", 21: "M1", 28: "M2", 30: "M3", 31: "X2", 32: "M4", 43: "M5", 45: "M6", 46: "M7"}
 
 # The 34-field impression, click and video event log.
 AD_EVENT = PREFIX + _text(
@@ -180,6 +182,36 @@ def apply_layout(
     return lines.select(*keep, *[typed_field(parts, p, t, missing_as_null).alias(n) for p, n, t in layout])
 
 
+def log_line(columns: Sequence[str], layout: Sequence[tuple[int, str, str]], count: int, markers: dict[int, str]) -> Column:
+    """A row as a line of `count` fields: the columns of the layout escaped, `-` for the others and
+    for NULL. `typed_log_lines` reads it back."""
+    place = {position: name for position, name, _ in layout if name in columns}
+    written = [
+        F.coalesce(escape_field(F.col(place[i]).cast("string")), F.lit(MISSING)) if i in place else F.lit(markers.get(i, MISSING))
+        for i in range(count)
+    ]
+    return F.concat_ws("\t", *written)
+
+
+def typed_log_lines(
+    lines: DataFrame, layout: Sequence[tuple[int, str, str]], count: int, keep: Sequence[str], needed: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """(typed rows, unreadable lines with `keep`, `value` and a reason) of lines with escaped fields.
+
+    A line is unreadable if it hasn't `count` fields, or if one of the columns `needed` has no
+    value of its type. `-` is kept as logged in text columns.
+    """
+    parts = fields(lines)
+    typed = {name: typed_field(parts, position, kind, missing_as_null=False) for position, name, kind in layout}
+    typed |= {name: unescape_field(typed[name]) for _, name, kind in layout if kind == "string"}
+    reason = F.when(F.size(parts) != F.lit(count), F.lit("field_count"))
+    for name in needed:
+        reason = reason.when(typed[name].isNull(), F.lit(f"bad_{name}"))
+    flagged = lines.withColumn("reason", reason)
+    rows = flagged.filter(F.col("reason").isNull()).select(*keep, *[column.alias(name) for name, column in typed.items()])
+    return rows, flagged.filter(F.col("reason").isNotNull()).select(*keep, "value", "reason")
+
+
 def short_lines(lines: DataFrame, expected: int, keep: Sequence[str] = ()) -> DataFrame:
     """Lines with fewer fields than their layout, with the count found."""
     n = F.size(fields(lines))
@@ -285,9 +317,19 @@ def read_access_log(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_log_files(lines: DataFrame, root: str) -> None:
+    """Writes lines (value, day, hour, type) as gzip text files under
+    `root/year=/month=/day=/hour=/type=`, the folders that `scan_logs` reads."""
+    parts = {"year": F.date_format("day", "yyyy"), "month": F.date_format("day", "MM"), "day": F.date_format("day", "dd")}
+    placed = lines.withColumns(parts | {"hour": F.lpad(F.col("hour").cast("string"), 2, "0")})
+    folders = ["year", "month", "day", "hour", "type"]
+    placed = placed.select(*folders, "value").hint("rebalance", *folders)
+    placed.write.partitionBy(*folders).option("compression", "gzip").text(root)
+
+
 def scan_logs(spark: SparkSession, root: str, start, end, types: Sequence[str]) -> DataFrame:
     """Lines of the log lake `root/year=/month=/day=/hour=/type=` for an inclusive day range
-    and the given types, with the partition values as columns.
+    and the given types, with the partition values and the file of each. Either end of the range may be None.
 
     The filter is on partition columns only, so Spark prunes the folders of other days and
     types before reading. gzip files are not splittable: each file is read by one task, which
@@ -295,8 +337,13 @@ def scan_logs(spark: SparkSession, root: str, start, end, types: Sequence[str])
     """
     lines = spark.read.option("basePath", root.rstrip("/")).text(root.rstrip("/"))
     day = F.make_date("year", "month", "day")
-    return lines.filter(day.between(F.lit(start), F.lit(end)) & F.col("type").isin(*types)).select(
-        "value", "type", day.alias("day"), F.col("hour").cast("int").alias("hour")
+    chosen = F.col("type").isin(*types)
+    if start is not None:
+        chosen = chosen & (day >= F.lit(start))
+    if end is not None:
+        chosen = chosen & (day <= F.lit(end))
+    return lines.filter(chosen).select(
+        "value", "type", day.alias("day"), F.col("hour").cast("int").alias("hour"), F.col("_metadata.file_path").alias("src_path")
     )
 
 
