@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pixelflow.operators import profile_runs as runs
 from pixelflow.operators import profiles as pr
 from pixelflow.operators import segments as seg
 from pixelflow.plans.common import AS_OF, membership
 from pixelflow.plans.experiments import COOKIE_UID_SQL
 from pixelflow.plans.segments import ACTIVE_MEMBERS_SQL, USER_SEGMENT_SETS_SQL
-from pixelflow.sources.state import append_ledger, latest_state, new_path, save_state, snapshot, write_snapshot
+from pixelflow.sources.state import append_ledger, latest_state, new_path, read_ledger, save_state, snapshot, write_snapshot
 from pixelflow.sources.tables import read_table
 
 REGIONS = ("r1", "r2")
+#: The hourly runs of March 2025, epoch seconds.
+FIRST_RUN, LAST_RUN = 1_740_790_800, 1_743_379_200
 
 
 def repair_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -62,6 +68,56 @@ def daily_profile_export(spark: SparkSession, root: str, as_of: int = AS_OF, res
     return _export(spark, root, seg.MONTH, "daily", as_of, resume)
 
 
+BACKFILL_LEDGER = "profile_backfill"
+
+
+def finished_runs(spark: SparkSession, root: str, first_run: int) -> list:
+    """The finished loads of a backfill that began with `first_run`, in order: (last_run, changes, profiles, archive)."""
+    ledger = read_ledger(spark, BACKFILL_LEDGER)
+    if ledger is None:
+        return []
+    return ledger.filter((F.col("source") == root.rstrip("/")) & (F.col("first_run") == first_run)).orderBy("last_run").collect()
+
+
+def profile_export_backfill(
+    spark: SparkSession, root: str, first_run: int = FIRST_RUN, last_run: int = LAST_RUN, runs_at_once: int = 168
+) -> DataFrame:
+    """The hourly export of every hour from `first_run` to `last_run`; returns each run's changed profiles.
+
+    The first run starts from the stored profiles and an empty archive, every other one from what
+    the run before left. `runs_at_once` runs are computed in one pass, which gives the same rows as
+    one by one. Each pass writes the changes of its runs, the profile store and the archive, then a
+    line in a ledger. A backfill that was stopped goes on after the last pass in there, whatever
+    else an unfinished one has written. `profiles_after` gives the store after any single run.
+    """
+    done = finished_runs(spark, root, first_run)
+    hits, start = read_table(spark, root, "site_hit"), done[-1]["last_run"] + seg.HOUR if done else first_run
+    for begin in range(start, last_run + 1, runs_at_once * seg.HOUR):
+        end = min(begin + (runs_at_once - 1) * seg.HOUR, last_run - (last_run - begin) % seg.HOUR)
+        stored = spark.read.parquet(done[-1]["profiles"]) if done else repair_profiles(spark, root)
+        visits = snapshot(runs.visits_by_run(hits, begin, end), "run_visits")
+        merged = snapshot(runs.merge_runs(visits, stored), "merged_runs")
+        changes = write_snapshot(pr.changed_profiles(merged), "profile_changes")
+        profiles = write_snapshot(runs.store_after(stored, spark.read.parquet(changes)), "profiles")
+        archived = visits.groupBy("segment", "uid").agg(F.max("run").alias("archived_at"))
+        if done:
+            archived = archived.unionByName(spark.read.parquet(done[-1]["archive"]))
+        archive = write_snapshot(archived.groupBy("segment", "uid").agg(F.max("archived_at").alias("archived_at")), "archive")
+        every_run = spark.range(begin, end + 1, seg.HOUR).withColumnRenamed("id", "as_of")
+        append_ledger(runs.run_stats(merged, every_run, "hourly"), "profile_loads")
+        line = (root.rstrip("/"), first_run, end, changes, profiles, archive, time.time_ns())
+        columns = "source string, first_run long, last_run long, changes string, profiles string, archive string, written_ns long"
+        append_ledger(spark.createDataFrame([line], columns), BACKFILL_LEDGER)
+        done = finished_runs(spark, root, first_run)
+    return spark.read.parquet(*[row["changes"] for row in done]).filter(F.col("as_of") <= last_run)
+
+
+def profiles_after(spark: SparkSession, root: str, as_of: int, first_run: int = FIRST_RUN) -> DataFrame:
+    """(uid, segments) of the whole store as the backfill's run at `as_of` left it."""
+    changes = spark.read.parquet(*[row["changes"] for row in finished_runs(spark, root, first_run)])
+    return runs.store_after(repair_profiles(spark, root), changes.filter(F.col("as_of") <= as_of)).select("uid", "segments")
+
+
 def publish_profiles(spark: SparkSession, root: str, regions=REGIONS, as_of: int = AS_OF) -> DataFrame:
     """The daily export's changed profiles as published to every region."""
     return publish(pr.changed_profiles(merge_profiles(spark, root, as_of)), regions)
@@ -210,3 +266,26 @@ LOAD_STATS_SQL = (
         f"SELECT count(DISTINCT cookie) FROM audience_feed WHERE ({COOKIE_UID_SQL.format(c='cookie')}) IS NULL",
     )
 )
+
+# Every run and user with the segments seen up to then, kept where the set grew or was first written.
+PROFILE_EXPORT_BACKFILL_SQL = rf"""
+WITH hit AS (
+  SELECT segment, at_ms // 1000 AS t,
+         upper(regexp_replace(CASE WHEN uid_got <> '-' THEN uid_got ELSE nullif(uid_set, '-') END, '^ruid=', '')) AS uid
+  FROM site_hit WHERE segment <> '-' AND host = 'px.adsnet.test'
+), seen AS (
+  SELECT DISTINCT r AS as_of, uid, segment FROM hit JOIN range({FIRST_RUN}, {LAST_RUN} + 1, 3600) runs(r) ON t BETWEEN r - 3600 AND r
+  WHERE uid IS NOT NULL
+), rep AS ({REPAIR_PROFILES_SQL}), later AS (
+  SELECT s.as_of, s.uid, list(DISTINCT e.segment) AS now, coalesce(list(DISTINCT e.segment) FILTER (e.as_of < s.as_of), []) AS before
+  FROM (SELECT DISTINCT as_of, uid FROM seen) s JOIN seen e ON e.uid = s.uid AND e.as_of <= s.as_of GROUP BY ALL
+), merged AS (
+  SELECT as_of, l.uid, list_sort(list_distinct(list_concat(coalesce(segments, []), now))) AS segments,
+         CASE WHEN len(before) = 0 AND coalesce(status, 'empty') = 'empty' THEN 'new'
+              WHEN len(before) = 0 AND status = 'malformed' THEN 'malformed'
+              WHEN len(list_distinct(list_concat(coalesce(segments, []), now)))
+                 > len(list_distinct(list_concat(coalesce(segments, []), before))) THEN 'updated' ELSE 'same' END AS outcome
+  FROM later l LEFT JOIN rep ON rep.uid = l.uid
+)
+SELECT * FROM merged WHERE outcome <> 'same'
+"""
