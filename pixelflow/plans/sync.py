@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from pixelflow.plans.common import AS_OF
 from pixelflow.sources.state import append_ledger, snapshot
 from pixelflow.sources.tables import read_table
 
+#: Codes of the partners that start syncs themselves.
+INBOUND_PARTNERS = ("brio", "cuvo", "delt", "emra", "fenn", "gall", "hyla", "isko", "juno")
 
 
 def typed_match_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -47,10 +51,10 @@ def allocate_partners(spark: SparkSession, root: str, seed: int = 0) -> DataFram
     return sy.allocate_partners(_exclusions(spark, root, ("req_id", "pc")), seed)
 
 
-def inbound_sync_outcomes(spark: SparkSession, root: str, partners: DataFrame) -> DataFrame:
-    """Outcome counts of sync requests classified as exchange-initiated syncs; `partners` is
-    the (partner_code, name) table of partners that start syncs themselves."""
-    return sy.inbound_sync_outcomes(read_table(spark, root, "sync_request"), partners)
+def inbound_sync_outcomes(spark: SparkSession, root: str, partners: Sequence[str] = INBOUND_PARTNERS) -> DataFrame:
+    """Syncs that exchanges started, counted by outcome: no ID, no partner code, an unknown one, or the partner."""
+    known = spark.createDataFrame([(code, code) for code in partners], "partner_code string, name string")
+    return sy.inbound_sync_outcomes(read_table(spark, root, "inbound_sync"), known)
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -69,6 +73,13 @@ WITH r AS (
   FROM r
 )"""
 
+# Requests without any uid, then without or with an unknown partner code, then per partner.
+INBOUND_SYNC_OUTCOMES_SQL = f"""
+SELECT CASE WHEN uid_got = '-' AND uid_set = '-' THEN 'no_id' WHEN pc = '-' THEN 'no_partner'
+            WHEN pc NOT IN {INBOUND_PARTNERS} THEN 'unknown_partner' ELSE pc END AS outcome, count(*) AS requests
+FROM inbound_sync GROUP BY ALL
+"""
+
 # Responses per feed and status of their first failing check.
 VALIDATE_MATCHES_SQL = VALIDATED_MATCHES_CTE + """
 SELECT feed, status, count(*)::BIGINT AS responses FROM c GROUP BY ALL
