@@ -1,14 +1,12 @@
 """Threshold alerts over event-time windows of the sync-response and error-log streams.
 
 Sync errors are counted per feed, code and tumbling UTC hour; invalid user-ID cookie lines
-per tumbling UTC day. Each count is an append-mode windowed aggregation: a window is final,
-and its alert is written, once the watermark (latest event time seen minus the allowed
-lateness) passes the window's end. Lines later than that are dropped by Spark, so the
-lateness must cover how late logs really arrive.
-
-When a finite input ends, its last windows are still open. `closing_alerts` reads them from
-the query's state store and applies the same threshold, which is what the stream would emit
-once later data moved the watermark past them.
+per tumbling UTC day. A window alerts as soon as its count exceeds the limit. Late lines still
+count: they correct the window's alert, or raise one, however long ago the window ended. Every
+micro-batch appends the alerts that it raised or corrected; the latest row of a window holds.
+
+The watermark closes windows after `KEPT`, which bounds the state: one number per feed, code and
+hour of that time, however many lines there are.
 """
 
 from __future__ import annotations
@@ -20,12 +18,14 @@ from pyspark.sql import functions as F
 
 from pixelflow.functions.fields import strip_label
 from pixelflow.operators import monitoring as mo
-from pixelflow.streaming.runner import open_window_state, run_available
+from pixelflow.streaming.runner import run_available
 
 SYNC = "sync"
 INVALID_UID = "invalid_uid"
 ALERT_COLUMNS = ("kind", "key", "window_start", "count")
-ALERT_SCHEMA = "kind string, key string, window_start long, count long"
+ALERT_SCHEMA = "kind string, key string, window_start long, count long, batch long"
+#: How long after its end a window takes late lines.
+KEPT = "400 days"
 
 
 def _allowed(code: Column, allowed: Mapping[int, int]) -> Column:
@@ -36,20 +36,20 @@ def _allowed(code: Column, allowed: Mapping[int, int]) -> Column:
     return out
 
 
-def sync_error_windows(responses: DataFrame, lateness: str = "2 hours") -> DataFrame:
-    """Responses per (hour window, feed, numeric error code), final once the window closes."""
+def sync_error_windows(responses: DataFrame, kept: str = KEPT) -> DataFrame:
+    """Responses per (hour window, feed, numeric error code)."""
     code = strip_label("error", "ERROR: ").try_cast("int")
     return (
         responses.select("feed", code.alias("code"), F.timestamp_millis("at_ms").alias("ts"))
         .filter(F.col("code").isNotNull())
-        .withWatermark("ts", lateness)
+        .withWatermark("ts", kept)
         .groupBy(F.window("ts", "1 hour"), "feed", "code")
         .count()
     )
 
 
 def sync_alert_rows(windows: DataFrame, allowed: Mapping[int, int]) -> DataFrame:
-    """Alert rows of closed sync windows: strictly above the code's limit."""
+    """Alert rows of sync windows: strictly above the code's limit."""
     limit = _allowed(F.col("code"), allowed)
     return windows.filter(F.coalesce(F.col("count") > limit, F.lit(False))).select(
         F.lit(SYNC).alias("kind"),
@@ -59,14 +59,14 @@ def sync_alert_rows(windows: DataFrame, allowed: Mapping[int, int]) -> DataFrame
     )
 
 
-def invalid_uid_windows(errors: DataFrame, lateness: str = "1 day") -> DataFrame:
+def invalid_uid_windows(errors: DataFrame, kept: str = KEPT) -> DataFrame:
     """Invalid user-ID cookie lines per UTC day, the day taken from the line's own date."""
     day = F.to_timestamp(F.try_to_date(F.substring("line", 1, 10), "yyyy/MM/dd"))
     return (
         errors.filter(F.col("line").contains(mo.INVALID_UID_TEXT))
         .select(day.alias("ts"))
         .filter(F.col("ts").isNotNull())
-        .withWatermark("ts", lateness)
+        .withWatermark("ts", kept)
         .groupBy(F.window("ts", "1 day"))
         .count()
     )
@@ -81,18 +81,13 @@ def invalid_uid_alert_rows(windows: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _state_windows(spark, checkpoint: str) -> DataFrame:
-    """Open windows as (window, <grouping columns>, count) rows, like the aggregation's output."""
-    state = open_window_state(spark, checkpoint)
-    keys = [f.name for f in state.schema["key"].dataType.fields]
-    return state.select(*[F.col(f"key.{k}").alias(k) for k in keys], F.col("value.count").alias("count"))
+def _append_alerts(alerts: DataFrame, sink: str, checkpoint: str) -> None:
+    """Appends each micro-batch's alerts to a folder of its own, which a repeated batch replaces."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-def closing_alerts(spark, sync_checkpoint: str, error_checkpoint: str, allowed: Mapping[int, int], limit: int) -> DataFrame:
-    """Alerts of the windows still open when the input ended."""
-    sync = sync_alert_rows(_state_windows(spark, sync_checkpoint), allowed)
-    errors = invalid_uid_alert_rows(_state_windows(spark, error_checkpoint), limit)
-    return sync.unionByName(errors)
+    run_available(alerts.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def stream_alerts(
@@ -102,29 +97,16 @@ def stream_alerts(
     checkpoints: str,
     factor: float = 1.0,
     limit: int = mo.INVALID_UID_LIMIT,
-    close_at_end: bool = True,
 ) -> DataFrame:
-    """Runs both alert streams into append-only Parquet sinks under `sink` and returns every
-    alert written, plus, with `close_at_end`, those of the windows the input left open."""
-    allowed = mo.scaled_limits(factor)
+    """Runs both alert streams into append-only Parquet sinks under `sink`; returns the latest
+    alert of every window that has one."""
     spark = responses.sparkSession
-    sync_ck, error_ck = f"{checkpoints}/sync", f"{checkpoints}/invalid_uid"
-    run_available(
-        sync_alert_rows(sync_error_windows(responses), allowed)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{sink}/sync"),
-        sync_ck,
-    )
-    run_available(
-        invalid_uid_alert_rows(invalid_uid_windows(errors), limit)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{sink}/invalid_uid"),
-        error_ck,
-    )
-    read = spark.read.schema(ALERT_SCHEMA)
-    written = read.parquet(f"{sink}/sync").unionByName(read.parquet(f"{sink}/invalid_uid"))
-    if close_at_end:
-        written = written.unionByName(closing_alerts(spark, sync_ck, error_ck, allowed, limit))
-    return written.select(*ALERT_COLUMNS)
+    streams = {
+        SYNC: sync_alert_rows(sync_error_windows(responses), mo.scaled_limits(factor)),
+        INVALID_UID: invalid_uid_alert_rows(invalid_uid_windows(errors), limit),
+    }
+    for kind, alerts in streams.items():
+        _append_alerts(alerts, f"{sink}/{kind}", f"{checkpoints}/{kind}")
+    written = [spark.read.schema(ALERT_SCHEMA).option("basePath", f"{sink}/{kind}").parquet(f"{sink}/{kind}") for kind in streams]
+    window = ALERT_COLUMNS[:-1]
+    return written[0].unionByName(written[1]).groupBy(*window).agg(F.max_by("count", "batch").alias("count"))

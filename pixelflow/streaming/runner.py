@@ -79,7 +79,9 @@ class BatchSnapshots:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.base}/_commits")
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_id(self, before: int | None = None) -> int | None:
@@ -101,13 +103,3 @@ class BatchSnapshots:
             f"{self.base}/_commits"
         )
         return self.spark.read.parquet(self._path(batch_id))
-
-
-def open_window_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Keys and values of the windowed aggregation state that a finite stream left open.
-
-    In append mode a window is emitted once the watermark passes its end and is then dropped
-    from state, so at the end of a finite input the state holds exactly the windows that are
-    still open. Reading them through the state store reader closes the input's last windows.
-    """
-    return spark.read.format("statestore").load(checkpoint)

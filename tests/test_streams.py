@@ -2,8 +2,8 @@
 
 Each table of the odd set (nulls, repeated lines, repeated keys) is cut into three files.
 The stream reads one file per micro-batch; it is stopped after two files, the third file is
-added, and the stream is started again from its checkpoint. For every job but the alerts the
-third file holds the earliest records, so it arrives after later ones.
+added, and the stream is started again from its checkpoint. The third file holds the earliest
+records, so it arrives after later ones.
 """
 
 import os
@@ -31,14 +31,12 @@ def _table(data_root, name):
     return os.path.join(data_root, "odd", f"{name}.parquet")
 
 
-def _parts(spark, data_root, name, order, late_last=True, n=3):
-    """The table cut into n pieces by `order`; with late_last the earliest piece is last."""
+def _parts(spark, data_root, name, order, n=3):
+    """The table cut into n pieces by `order`, the earliest piece last."""
     pdf = spark.read.parquet(_table(data_root, name)).toPandas().sort_values(order, kind="stable")
     size = -(-len(pdf) // n)
     pieces = [pdf.iloc[i * size : (i + 1) * size] for i in range(n)]
-    if late_last:
-        pieces = pieces[1:] + pieces[:1]
-    return pieces
+    return pieces[1:] + pieces[:1]
 
 
 def _put(piece, folder, i):
@@ -53,10 +51,10 @@ def _same(got, want):
     assert want.exceptAll(got).count() == 0
 
 
-def _staged(spark, data_root, tmp_path, name, order, late_last=True):
+def _staged(spark, data_root, tmp_path, name, order):
     """Writes two pieces now and returns a function that adds the last one."""
     folder = str(tmp_path / f"in_{name}")
-    pieces = _parts(spark, data_root, name, order, late_last)
+    pieces = _parts(spark, data_root, name, order)
     _put(pieces[0], folder, 0)
     _put(pieces[1], folder, 1)
     return folder, lambda: _put(pieces[2], folder, 2)
@@ -114,8 +112,8 @@ def test_arms_stream_equals_batch_with_late_records(spark, data_root, tmp_path):
 
 
 def test_alert_stream_equals_batch_alerts(spark, data_root, tmp_path):
-    responses_in, add_responses = _staged(spark, data_root, tmp_path, "sync_response", "at_ms", late_last=False)
-    errors_in, add_errors = _staged(spark, data_root, tmp_path, "error_line", "line", late_last=False)
+    responses_in, add_responses = _staged(spark, data_root, tmp_path, "sync_response", "at_ms")
+    errors_in, add_errors = _staged(spark, data_root, tmp_path, "error_line", "line")
     sink, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
 
     def run():
