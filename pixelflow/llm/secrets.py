@@ -6,9 +6,10 @@ import re._constants as kinds
 from dataclasses import dataclass
 from re import _parser as regex_parser
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pixelflow.llm.storage import staged
 from pixelflow.sources.tables import read_table
 
 
@@ -49,6 +50,9 @@ RULES = (
 BASE_KINDS = ("assign", "access", "hex")
 
 
+#: Characters of a text that are masked at once.
+MASKED_CHARS = 1 << 13
+
 #: Stands for text that a pattern leaves open.
 GAP = "\0"
 
@@ -105,65 +109,79 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return met.groupBy("id").agg(F.collect_set("use.kind").alias("candidate_kinds"))
 
 
-def total_chars(strings: Column) -> Column:
-    return F.aggregate(strings, F.lit(0), lambda total, one: total + F.char_length(one))
-
+def match_lengths(text: Column, rule: Rule) -> Column:
+    """(gap, length, measured) of every match of a rule: the characters before it since the last one,
+    its own, and those that the rule measures. NULL if the text has no match."""
 
-def match_spans(text: Column, number: int, rule: Rule) -> Column:
-    """All matches of a rule as (start, kind number, end) in characters, leftmost first; null if none.
+    def lengths(strings: Column) -> Column:
+        return F.transform(strings, F.char_length)
 
-    Positions follow from the lengths of the matches and of the texts between them.
-    """
     pattern = F.lit(rule.pattern)
-    whole = F.regexp_extract_all(text, pattern, F.lit(0))
-    measured = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    between = F.split(text, rule.pattern, -1)
-
-    def span(match: Column, i: Column) -> Column:
-        start = total_chars(F.slice(between, F.lit(1), i + 1)) + total_chars(F.slice(whole, F.lit(1), i))
-        found = F.struct(start.alias("start"), F.lit(number).alias("kind"), (start + F.char_length(match)).alias("end"))
-        return F.when(F.char_length(F.get(measured, i)) >= rule.least, found)
+    whole, measured = (lengths(F.regexp_extract_all(text, pattern, F.lit(group))) for group in (0, rule.group))
+    zipped = F.arrays_zip(lengths(F.split(text, rule.pattern, -1)).alias("gap"), whole.alias("length"), measured.alias("measured"))
+    return F.when(F.regexp_like(text, pattern), zipped)
 
-    return F.when(F.regexp_like(text, pattern), F.array_compact(F.transform(whole, span)))
 
-
-def find_secrets(
-    docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
+def match_spans(texts: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """(id, secrets) of the texts (id, text, candidate_kinds) with matches. Every match is a row, and its
+    place a running sum, so the work grows with the number of matches."""
+    found = []
+    for number, rule in enumerate(rules):
+        lengths = match_lengths(F.col("text"), rule)
+        if trigram_query(rule.pattern) != [frozenset()]:
+            lengths = F.when(F.array_contains("candidate_kinds", rule.kind), lengths)
+        found.append(F.struct(F.lit(number).alias("kind"), F.lit(rule.least).alias("least"), lengths.alias("matches")))
+    by_kind = texts.select("id", F.inline(F.array(*found))).filter(F.col("matches").isNotNull())
+    matches = by_kind.select("id", "kind", "least", F.posexplode("matches").alias("number", "match"))
+    so_far = Window.partitionBy("id", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("match.gap") + F.coalesce("match.length", F.lit(0))).over(so_far).cast("int")
+    placed = matches.withColumn("end", end).filter(F.col("match.measured") >= F.col("least"))
+    span = F.struct((F.col("end") - F.col("match.length")).alias("start"), "kind", "end")
+    return placed.groupBy("id").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
+
+
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text") -> DataFrame:
     """`docs` with a column `secrets`: (start, kind, end) of every match, by start, then kind.
 
     `kind` numbers the rules. Rules whose trigram query names trigrams are tried only on the
     documents that the index returns for them; the others scan every text. Positions count
-    characters from 0, ends are exclusive. Null and empty texts hold nothing. Ids must be unique,
-    but any number may be null.
+    characters from 0, ends are exclusive. Null and empty texts hold nothing.
+
+    Rows are numbered and written first, so ids may repeat or be null, and texts stay where they
+    are while the short lists of candidates and matches are joined to them.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    indexed = tuple(rule for rule in rules if trigram_query(rule.pattern) != [frozenset()])
-    found = candidates(texts, indexed).select(F.col("id").alias("candidate_id"), "candidate_kinds")
-    matches = []
-    for number, rule in enumerate(rules):
-        spans = match_spans(F.coalesce(docs[text_column], F.lit("")), number, rule)
-        if rule in indexed:
-            spans = F.when(F.array_contains("candidate_kinds", rule.kind), spans)
-        matches.append(F.coalesce(spans, F.array().cast("array<struct<start:int,kind:int,end:int>>")))
-    joined = docs.join(found, docs[id_column].eqNullSafe(F.col("candidate_id")), "left")
-    return joined.select(*[docs[c] for c in docs.columns], F.array_sort(F.concat(*matches)).alias("secrets"))
+    row = F.struct(*docs.columns).alias("row")
+    numbered = staged(docs.select(F.monotonically_increasing_id().alias("id"), row), "numbered_documents")
+    texts = numbered.select("id", F.coalesce(F.col("row")[text_column], F.lit("")).alias("text"))
+    found = staged(candidates(texts, tuple(r for r in rules if trigram_query(r.pattern) != [frozenset()])), "secret_candidates")
+    secrets = staged(match_spans(texts.join(found, "id", "left"), rules), "secret_spans")
+    none = F.array().cast(secrets.schema["secrets"].dataType)
+    return numbered.join(secrets, "id", "left").select("row.*", F.coalesce("secrets", none).alias("secrets"))
 
 
 def mask_secrets(text: Column, secrets: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced by `mask`; spans that overlap share one mask."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-
-    def cover(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, F.greatest(span["start"] - done["end"], F.lit(0)))
-        return F.struct(
-            F.concat(done["text"], between, F.when(span["start"] < done["end"], "").otherwise(mask)).alias("text"),
-            F.greatest(done["end"], span["end"]).alias("end"),
-        )
-
-    covered = F.aggregate(secrets, start, cover)
-    rest = F.substring(text, covered["end"] + 1, F.char_length(text))
-    return F.when(F.size(secrets) > 0, F.concat(covered["text"], rest)).otherwise(text)
+    """The text with every span replaced by `mask`; spans that overlap share one mask.
+
+    The text is masked in blocks, so that a text with many secrets isn't copied for each of them.
+    """
+
+    def mask_block(block: Column, number: Column) -> Column:
+        first = number * MASKED_CHARS
+
+        def cover(done: Column, span: Column) -> Column:
+            start, end = span["start"] - first, span["end"] - first
+            between = F.substring(block, done["end"] + 1, F.greatest(start - done["end"], F.lit(0)))
+            return F.struct(
+                F.concat(done["text"], between, F.when(start < done["end"], "").otherwise(mask)).alias("text"),
+                F.greatest(done["end"], end).alias("end"),
+            )
+
+        inside = F.filter(secrets, lambda span: (span["end"] > first) & (span["start"] < first + MASKED_CHARS))
+        rest = lambda done: F.concat(done["text"], F.substring(block, done["end"] + 1, F.lit(MASKED_CHARS)))
+        return F.aggregate(inside, F.struct(F.lit("").alias("text"), F.lit(0).alias("end")), cover, rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{MASKED_CHARS}}}"), F.lit(0))
+    return F.when(F.size(secrets) > 0, F.array_join(F.transform(blocks, mask_block), "")).otherwise(text)
 
 
 def spell_spans(secrets: Column, rules: tuple[Rule, ...] = RULES) -> Column:

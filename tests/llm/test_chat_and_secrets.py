@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def test_secrets_are_where_the_patterns_match(spark):
     assert find_secrets(docs.limit(0)).count() == 0
 
 
+def test_a_text_full_of_hashes_takes_seconds(spark):
+    # made-up checksums, among them one that starts in one masked block and ends in the next
+    hashes = [hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000)]
+    docs = spark.createDataFrame([(1, "é\n".join(hashes)), (1, "nothing"), (1, "token=abcdefg")], "doc_id long, text string")
+    begun = time.monotonic()
+    rows = find_secrets(docs).select(mask_secrets(F.col("text"), F.col("secrets")).alias("masked"), "secrets").collect()
+    assert time.monotonic() - begun < 60
+    by_size = sorted(rows, key=lambda row: len(row.secrets))
+    assert [row.masked for row in by_size] == ["nothing", "[secret]", "é\n".join(["[secret]"] * len(hashes))]
+    assert [s.start for s in by_size[2].secrets] == list(range(0, 34 * len(hashes), 34))
+
+
 def test_private_keys_are_masked_with_their_bodies(spark):
     # made-up keys: random-looking base64 that belongs to nothing
     lines = ["MIIEowIBAAKCAQEA" + "q7Zr+/9x" * 6, "x0Yb" * 16, "Tm90QUtleQ=="]
