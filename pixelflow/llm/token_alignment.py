@@ -12,7 +12,6 @@ in a tree. The second aligns the texts again and looks the counts up.
 from __future__ import annotations
 
 import functools
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,18 +19,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pixelflow.llm.counting import count_keys
 from pixelflow.llm.perfect_hash import PerfectHash
 from pixelflow.llm.storage import staged
-from pixelflow.llm.vocabulary import byte_characters, read_vocabulary, spread
+from pixelflow.llm.vocabulary import BYTE_SPLIT, read_ranks, read_vocabulary, spread
 from pixelflow.llm.words import Pieces, TextSlice, spaced_chunks, text_slices
 from pixelflow.sources.tables import read_table
 
-BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 
@@ -49,11 +48,10 @@ class Tokens:
         self.data = np.frombuffer(b"".join(spelled), np.uint8)
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> Tokens:
-    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-    spelled = [b""] * tokenizer.get_vocab_size()
-    for token, number in tokenizer.get_vocab().items():
-        spelled[number] = bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode()
+def ranked_tokens(ranks: dict[bytes, int]) -> Tokens:
+    spelled = [b""] * (max(ranks.values()) + 1)
+    for token, number in ranks.items():
+        spelled[number] = token
     return Tokens(spelled)
 
 
@@ -100,12 +98,11 @@ class Aligned:
 class TokenAligner:
     """Aligns two tokenizers, each distinct piece of text once while the memo has room."""
 
-    def __init__(self, definition: str, model: bytes, memo_links: int = 1 << 21):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.first = Tokenizer.from_str(definition)
-        self.first.encode_special_tokens = True
+    def __init__(self, ranks_file: bytes, model: bytes, memo_links: int = 1 << 21):
+        ranks = read_ranks(ranks_file)
+        self.first = tiktoken.Encoding("aligned", pat_str=BYTE_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.first_tokens, self.second_tokens = byte_level_tokens(self.first), piece_tokens(self.second)
+        self.first_tokens, self.second_tokens = ranked_tokens(ranks), piece_tokens(self.second)
         self.n_pairs = self.first_tokens.size * self.second_tokens.size
         digits = [str(i).encode() for i in range(max(self.first_tokens.size, self.second_tokens.size))]
         self.digits = Tokens(digits)
@@ -142,7 +139,7 @@ class TokenAligner:
         """Align texts that begin with a space."""
         texts = [text.decode("utf-8", "replace") for text in raw]
         coded = (
-            [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)],
+            [self.first.encode_ordinary(text) for text in texts],
             self.second.encode([text[1:] for text in texts], num_threads=1) if texts else [],
         )
         size = np.fromiter(map(len, raw), np.int64, len(raw))
@@ -166,10 +163,11 @@ class TokenAligner:
             kept = exact[text_of[side]]
             ids[side], text_of[side] = ids[side][kept], text_of[side][kept]
             ends.append(np.cumsum(tokens.lengths[ids[side]]))
-        links = np.union1d(*ends)
+        links = np.sort(np.concatenate(ends), kind="stable")
+        shared = links[1:][np.diff(links) == 0]
+        links = links[np.diff(links, prepend=0) != 0]
         at = [np.searchsorted(end, links) for end in ends]
         link_text = text_of[0][at[0]]
-        shared = np.intersect1d(*ends, assume_unique=True)
 
         both = np.concatenate(ids)
         group = np.concatenate([np.searchsorted(shared, end) for end in ends])
@@ -201,9 +199,9 @@ class TokenAligner:
 
 
 @functools.lru_cache(maxsize=1)
-def shared_aligner(definition: str, model: bytes) -> TokenAligner:
+def shared_aligner(ranks_file: bytes, model: bytes) -> TokenAligner:
     """One aligner for all tasks that a Python worker runs in turn."""
-    return TokenAligner(definition, model)
+    return TokenAligner(ranks_file, model)
 
 
 def behind_space(column: pa.Array) -> pa.Array:
@@ -222,11 +220,11 @@ def exact_pieces(aligner: TokenAligner, part: TextSlice) -> tuple[np.ndarray, np
     return pieces.row[taken], slots[taken]
 
 
-def linked_pairs(texts: DataFrame, definition: str, model: bytes) -> DataFrame:
+def linked_pairs(texts: DataFrame, ranks_file: bytes, model: bytes) -> DataFrame:
     """(key, n): in how many texts two tokens are linked, in parts that are yet to be summed."""
 
     def pairs_of(part: TextSlice) -> np.ndarray:
-        aligner = shared_aligner(definition, model)
+        aligner = shared_aligner(ranks_file, model)
         row, slots = exact_pieces(aligner, part)
         held = np.unique(row * len(aligner.known.exact) + slots)
         row, slots = np.divmod(held, len(aligner.known.exact)) if len(held) else (held, held)
@@ -286,7 +284,7 @@ ALIGNED = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_s
 
 def align_tokens(
     docs: DataFrame,
-    vocabulary: bytes,
+    ranks_file: bytes,
     model: bytes,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -305,9 +303,9 @@ def align_tokens(
     The counts of at most `table_pairs` pairs are sent to all tasks; more pairs are taken in
     several passes over the texts, all pairs of a first token in the same one.
     """
-    definition, second_size = vocabulary.decode(), sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
+    second_size = sentencepiece.SentencePieceProcessor(model_proto=model).get_piece_size()
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pairs = linked_pairs(texts.select("text"), definition, model)
+    pairs = linked_pairs(texts.select("text"), ranks_file, model)
     distinct = staged(pairs.select("key").distinct(), "distinct_pairs")
     passes = max(1, -(-distinct.count() // table_pairs))
     turn = F.pmod(F.xxhash64(F.floor(F.col("key") / second_size)), F.lit(passes))
@@ -315,7 +313,7 @@ def align_tokens(
 
     def look_up(table, last: bool):
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            aligner = shared_aligner(definition, model)
+            aligner = shared_aligner(ranks_file, model)
             for batch in batches:
                 for part in text_slices(behind_space(batch.column(1))):
                     yield aligned_rows(aligner, table.value, part, batch.slice(part.first, part.rows), last)
@@ -368,7 +366,7 @@ def aligned_rows(aligner: TokenAligner, table: PairCounts, part: TextSlice, batc
 
 def document_token_alignment(spark: SparkSession, root: str) -> DataFrame:
     """Every document's alignment of a byte-level and a sentencepiece vocabulary, its groups as a digest."""
-    vocabulary, model = read_vocabulary(BYTE_VOCABULARY), read_vocabulary(PIECE_MODEL)
-    aligned = align_tokens(read_table(spark, root, "documents"), vocabulary, model)
+    ranks_file, model = read_vocabulary(BYTE_VOCABULARY), read_vocabulary(PIECE_MODEL)
+    aligned = align_tokens(read_table(spark, root, "documents"), ranks_file, model)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return aligned.select("*", digest.alias("groups_sha256")).drop("groups")

@@ -23,7 +23,7 @@ def odd_documents(spark, texts):
 def aligned_by_bytes(rows):
     """Each text's alignment from the byte ranges of its whole tokenization."""
     folder = os.environ["TOKENIZER_DIR"]
-    first = Tokenizer.from_file(os.path.join(folder, BYTE_VOCABULARY))
+    first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_MODEL))
     byte_of = {c: b for b, c in enumerate(byte_characters())}
