@@ -7,9 +7,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelflow.functions.fields import unescape_field
 from pixelflow.session import work_dir
-from pixelflow.sources import lake
-from pixelflow.sources.state import append_ledger, quarantine, read_ledger, snapshot
+from pixelflow.sources import archive, lake
+from pixelflow.sources.state import append_ledger, quarantine, read_ledger, snapshot, write_snapshot
 from pixelflow.sources.tables import read_table, table_path
 
 
@@ -66,6 +67,18 @@ def hit_log_ingest(spark: SparkSession, root: str, out: str | None = None) -> Da
     return lake.read_lake(spark, out).select(*INGEST_COLUMNS)
 
 
+def load_archive(spark: SparkSession, archive_root: str) -> DataFrame:
+    """Loads an archive of gzip logs with escaped lines; returns (path, status, lines, bytes) of every file.
+
+    The loaded lines are written with their path and number. Damaged files are listed in the
+    quarantine with a reason, and none of their lines is loaded.
+    """
+    loaded = snapshot(archive.read_archive(spark, archive_root).withColumn("line", unescape_field("line")), "archive")
+    write_snapshot(loaded.filter("line_no IS NOT NULL").drop("reason"), "archive_lines")
+    quarantine(loaded.filter("reason IS NOT NULL").select("path", "reason"), "archive")
+    return archive.archive_files(loaded)
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the log tables registered as views under their own names.
 
