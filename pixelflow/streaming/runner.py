@@ -21,6 +21,10 @@ from pixelflow.session import work_dir
 from pixelflow.sources.tables import table_path
 
 
+#: Readers of a snapshot may still be busy when the next one is written.
+KEPT_SNAPSHOTS = 3
+
+
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table, one Parquet file or a folder of part files, as a file stream with its own schema.
 
@@ -67,11 +71,15 @@ class BatchSnapshots:
     same batch) and then records the batch id in a small commit log; `latest(before)` reads
     the newest committed snapshot of an earlier batch. Snapshots are written, not cached, so
     the lineage of each batch starts at the previous snapshot's files.
+
+    Of the snapshots that it wrote itself, an instance keeps the last `KEPT_SNAPSHOTS` and deletes
+    older ones. Those of earlier runs are left alone.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = base.rstrip("/")
+        self._own: list[int] = []
 
     def _path(self, batch_id: int) -> str:
         return f"{self.base}/snap/batch={batch_id}"
@@ -102,4 +110,9 @@ class BatchSnapshots:
         self.spark.createDataFrame([(int(batch_id),)], "batch_id long").write.mode("append").parquet(
             f"{self.base}/_commits"
         )
+        self._own = [*(b for b in self._own if b != batch_id), batch_id]
+        for old in self._own[:-KEPT_SNAPSHOTS]:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(old))
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._own = self._own[-KEPT_SNAPSHOTS:]
         return self.spark.read.parquet(self._path(batch_id))

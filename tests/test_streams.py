@@ -221,3 +221,13 @@ def test_plan_resumes_from_its_checkpoint(spark, data_root, job):
     first = getattr(streams, job)(spark, root)
     n = first.count()
     assert getattr(streams, job)(spark, root).count() == n
+
+
+def test_only_the_last_snapshots_of_a_run_stay(spark, tmp_path):
+    base = str(tmp_path / "state")
+    BatchSnapshots(spark, base).commit(spark.range(1), 0)
+    state = BatchSnapshots(spark, base)
+    for batch in range(1, 7):
+        state.commit(spark.range(batch), batch)
+    assert sorted(os.listdir(f"{base}/snap")) == ["batch=0", "batch=4", "batch=5", "batch=6"]
+    assert state.latest().count() == 6 and state.latest(before=6).count() == 5
