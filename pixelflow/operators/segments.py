@@ -205,6 +205,24 @@ def retarget_segments(hits: DataFrame, routes: DataFrame, prior: DataFrame | Non
     return rows.groupBy("segment", "uid").agg(F.max("last_seen").alias("last_seen"))
 
 
+def segment_affinity(membership: DataFrame) -> DataFrame:
+    """(segment_a, segment_b, users_a, users_b, common, jaccard) of every two segments that share users.
+
+    Users of equal segment sets are counted together before their pairs are listed, and pairs are
+    added up in the tasks that list them. Segments are compared as written, a before b.
+    """
+    sets = user_segment_sets(membership).groupBy("segments").agg(F.count(F.lit(1)).alias("users"))
+    first = sets.select("users", "segments", F.posexplode("segments").alias("at", "segment_a"))
+    later = F.slice("segments", F.col("at") + 2, F.size("segments"))
+    pairs = first.select("users", "segment_a", F.explode(later).alias("segment_b"))
+    common = pairs.groupBy("segment_a", "segment_b").agg(F.sum("users").alias("common"))
+    sizes = sets.select("users", F.explode("segments").alias("segment")).groupBy("segment").agg(F.sum("users").alias("users"))
+    for side in ("a", "b"):
+        common = common.join(sizes.select(F.col("segment").alias(f"segment_{side}"), F.col("users").alias(f"users_{side}")), f"segment_{side}")
+    jaccard = F.col("common") / (F.col("users_a") + F.col("users_b") - F.col("common"))
+    return common.select("segment_a", "segment_b", "users_a", "users_b", "common", jaccard.alias("jaccard"))
+
+
 def segment_reach(hits: DataFrame) -> DataFrame:
     """(segment, day, hits, users): hits of every host and distinct users per segment and UTC day.
 

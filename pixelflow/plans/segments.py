@@ -86,6 +86,11 @@ def sample_panel(spark: SparkSession, root: str, segments=PANEL_SEGMENTS, n: int
     return seg.sample_panel(membership(spark, root), segments, n, seed)
 
 
+def segment_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """How many users every two segments share, and how alike they are."""
+    return seg.segment_affinity(membership(spark, root))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the log tables registered as views under their own names.
 
@@ -193,3 +198,12 @@ UNION ALL
 SELECT m.segment, count(*)::BIGINT, NULL::BIGINT, NULL::BIGINT
 FROM ({SEGMENT_MEMBERSHIP_SQL}) m JOIN users u ON u.uid = m.uid GROUP BY m.segment
 """
+
+# Members of every two segments joined user by user.
+SEGMENT_AFFINITY_SQL = f"""
+WITH m AS (SELECT DISTINCT segment, uid FROM ({SEGMENT_MEMBERSHIP_SQL})), n AS (SELECT segment, count(*) AS users FROM m GROUP BY ALL)
+SELECT a.segment AS segment_a, b.segment AS segment_b, na.users AS users_a, nb.users AS users_b, count(*) AS common,
+       count(*) / (na.users + nb.users - count(*)) AS jaccard
+FROM m a JOIN m b ON b.uid = a.uid AND b.segment > a.segment JOIN n na ON na.segment = a.segment JOIN n nb ON nb.segment = b.segment
+GROUP BY a.segment, b.segment, na.users, nb.users
+"""
