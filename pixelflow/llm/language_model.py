@@ -1,10 +1,11 @@
 """A hierarchical Pitman-Yor language model of a corpus, and the log probability of its texts.
 
-Every token is drawn from the restaurant of its context, the word before it. The most frequent
-words have a restaurant each; other words share restaurants by their hash, so all that a corpus
-says after a word counts, among the words of few others. The number of restaurants grows with
-the corpus. Their common parent is the restaurant of words without context, whose parent is even
-over the known words and one class for all unknown ones.
+Every token is drawn from the restaurant of the word before it, and every word has one of its own.
+The restaurants of the most frequent words hang directly below the restaurant of words without
+context, whose parent is even over the known words and one class for all unknown ones. Those of the
+other words have a level between: groups of words, by their hash, whose number grows with the
+corpus. The restaurant of such a word has no discount, so its seating doesn't matter: the counts of
+the word and of its pairs with the next ones say all, and they are added up where texts are scored.
 
 Seatings are sampled by Gibbs sweeps. Given the restaurants' totals after the last sweep, words
 are independent of each other, so each task reseats the customers of its own words and only the
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pixelflow.llm.counting import count_keys
@@ -32,7 +33,9 @@ from pixelflow.sources.tables import read_table
 #: from 8 GB on, so that each still seats many customers.
 LEAST_CONTEXT_BITS = 8
 END = 1
+PAIRS = 1 << 62  # numbers of word pairs start here, above those of words
 
+PAIR_STRENGTH = 10.0  # of the restaurants of single words below a group
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 10.0
 WORD_DISCOUNT, WORD_STRENGTH = 0.75, 10.0
 SWEEPS, AVERAGED = 5, 3
@@ -45,7 +48,7 @@ HELD_PROBABILITIES = 1 << 22
 @dataclass
 class Contexts:
     """Numbers of context restaurants: 0 for the start of a text, then one for each frequent word,
-    then those that the other words share."""
+    then the groups of the other words."""
 
     bits: int
     frequent: np.ndarray  # sorted word numbers
@@ -260,40 +263,63 @@ def held_words(model: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def token_sums(texts: DataFrame, contexts: Contexts, held: Broadcast, smoothed: float) -> DataFrame:
-    """For each text one row of sums over its held tokens, and one row for each other token.
+    """For each text one row of sums over its held tokens, and one row for each token that needs more.
 
     Sums have context -1 and a word number without meaning, which spreads them over partitions.
+    A token that is not held has its word and context. After a word of a group, `before` is that
+    word, and `learned` is 1 in a text that the model learns from. A held token there has context
+    -2, a number of the pair as its word, and in `log` its probability in the group. `leads` marks
+    words of a group that are not held.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_word, held_n, held_log = held.value
         held_base = np.log10((held_n + 0.1) / smoothed)
+        held_lead = np.log10(PAIR_STRENGTH / (held_n + PAIR_STRENGTH))
         for batch in batches:
+            learns = batch.column(2).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1)):
                 tokens, row = tokens_of(part, contexts.bits)
                 context = contexts.before(tokens, row)
+                grouped = context > len(contexts.frequent)
+                leads = np.append(grouped[1:], False)
+                before = np.where(grouped, np.append(0, tokens[:-1]), 0)
                 at = np.minimum(np.searchsorted(held_word, tokens), max(len(held_word) - 1, 0))
                 is_held = held_word[at] == tokens if len(held_word) else np.zeros(len(at), bool)
-                at, inside, other = at[is_held], row[is_held], np.flatnonzero(~is_held)
-                texts, nothing = np.arange(part.rows), np.zeros(len(other))
-                base, logs = (
-                    np.bincount(inside, weights=values, minlength=part.rows)
-                    for values in (held_base[at], held_log[at, context[is_held]])
-                )
+                other, paired = np.flatnonzero(~is_held), np.flatnonzero(is_held & grouped)
+                pair = mix(mix(before[paired].astype(np.uint64)) + tokens[paired].astype(np.uint64))
+                chance = 10.0 ** held_log[at[paired], context[paired]]
+                logs = np.where(leads[is_held], held_lead[at[is_held]], 0.0)
+                logs += np.where(grouped[is_held], 0.0, held_log[at[is_held], context[is_held]])
+                at, inside = at[is_held], row[is_held]
+                base, logs = (np.bincount(inside, weights=values, minlength=part.rows) for values in (held_base[at], logs))
+                texts, single = np.arange(part.rows), np.append(other, paired)
+                nothing = np.zeros(len(single))
                 ids = batch.column(0).slice(part.first, part.rows)
+                learned = grouped & learns[part.first : part.first + part.rows][row]
                 columns = {
-                    "id": ids.take(pa.array(np.append(texts, row[other]))),
-                    "word": np.append((mix(texts.astype(np.uint64)) >> np.uint64(1)).astype(np.int64), tokens[other]),
-                    "context": np.append(np.full(part.rows, -1), context[other]).astype(np.int32),
+                    "id": ids.take(pa.array(np.append(texts, row[single]))),
+                    "word": np.concatenate([
+                        (mix(texts.astype(np.uint64)) >> np.uint64(1)).astype(np.int64),
+                        tokens[other],
+                        (pair >> np.uint64(2)).astype(np.int64) | PAIRS,
+                    ]),
+                    "before": np.concatenate([np.zeros(part.rows, np.int64), before[other], np.zeros(len(paired), np.int64)]),
+                    "context": np.concatenate([np.full(part.rows, -1), context[other], np.full(len(paired), -2)]).astype(np.int32),
+                    "learned": np.append(np.zeros(part.rows), learned[single]).astype(np.int32),
+                    "leads": np.concatenate([np.zeros(part.rows, bool), leads[other], np.zeros(len(paired), bool)]),
                     "tokens": np.append(np.bincount(row, minlength=part.rows), nothing).astype(np.int64),
                     "known": np.append(np.bincount(inside, minlength=part.rows), nothing).astype(np.int64),
                     "base": np.append(base, nothing),
-                    "log": np.append(logs, nothing),
+                    "log": np.concatenate([logs, np.zeros(len(other)), chance]),
                 }
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"id {kind}, word long, context int, tokens long, known long, base double, log double")
+    return texts.mapInArrow(
+        score,
+        f"id {kind}, word long, before long, context int, learned int, leads boolean, tokens long, known long, base double, log double",
+    )
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -304,7 +330,8 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     with 0.1 added to each count, score that of the Pitman-Yor model. Null and empty texts hold
     the end alone. Texts of rows that share an id are scored as one.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    learns = F.coalesce(training, F.lit(False))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), learns.alias("learns"))
     learned = docs.filter(training).select(F.col(text_column).alias("text"))
     contexts = choose_contexts(learned)
     lexicon = build_lexicon(learned, contexts)
@@ -317,19 +344,24 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     smoothed = train_tokens + 0.1 * (last[-1].known_words + 1)
 
     weighted = [(c - 1, weights[:, c - 1].tolist() if c else [0.0] * AVERAGED) for c in range(contexts.size + 1)]
+    weighted.append((-2, [0.0] * AVERAGED))
     backoff = docs.sparkSession.createDataFrame(weighted, "context int, backoff array<double>")
     rows = token_sums(texts, contexts, held, smoothed).join(model, "word", "left").join(backoff, "context")
+    pairs = F.sum("learned").over(Window.partitionBy("word", "before"))
+    rows = rows.withColumn("pairs", pairs)
     single, position = F.col("context") >= 0, F.array_position("contexts", F.col("context")).cast("int")
     chance = F.when(position > 0, F.get("own", position - 1)).otherwise(0.0)
     for sweep, totals in enumerate(last):
         chance += F.get("backoff", F.lit(sweep)) * F.coalesce(F.get("shared", F.lit(sweep)), F.lit(float(totals.word_probability(0, 0))))
+    chance = F.when(single, chance).otherwise(F.col("log")) + F.col("pairs") / PAIR_STRENGTH
+    lead = F.when(F.col("leads"), F.log10(PAIR_STRENGTH / (F.coalesce("n", F.lit(0)) + PAIR_STRENGTH))).otherwise(0.0)
     base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / smoothed)
     return rows.groupBy(F.col("id").alias(id_column)).agg(
         F.sum("tokens").alias("n_tokens"),
         F.sum(F.when(single, F.col("n").isNotNull().cast("long")).otherwise(F.col("known"))).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         F.sum(F.when(single, base).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(single, F.log10(chance)).otherwise(F.col("log"))).alias("score"),
+        F.sum(F.when(F.col("context") == -1, F.col("log")).otherwise(F.log10(chance) + lead)).alias("score"),
     )
 
 

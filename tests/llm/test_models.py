@@ -35,6 +35,16 @@ def test_phrases_of_rare_words_are_learnt(spark):
     assert scores[900].score > scores[901].score + 3
 
 
+def test_every_word_has_its_own_followers(spark):
+    # made-up words, far more than there are groups: the next word is known only from the very word before
+    rows = [(i, " ".join(f"a{(i * 37 + k) % 3000} b{(i * 37 + k) % 3000 % 50}" for k in range(60))) for i in range(300)]
+    rows += [(1000 + k, f"a{k} b{k % 50}") for k in range(0, 500, 10)]
+    rows += [(5000 + k, f"a{k} b{(k + 7) % 50}") for k in range(0, 500, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 1000).collect()}
+    assert all(scores[1000 + k] > scores[5000 + k] + 1 for k in range(0, 500, 10))
+
+
 def test_insults_are_found_in_new_forms(spark):
     # made-up words; the stem "grobz" stands for an insult
     rows = [(i, f"ab{i % 7} cd{i % 5} ef{i % 3}" + f" grobz{i % 40}" * (i % 4 == 0)) for i in range(400)] + [(400, None)]
