@@ -56,30 +56,38 @@ def read_archive(spark: SparkSession, root: str) -> DataFrame:
     Each file has one row without a line, which tells with a `reason` if the file is damaged. Sound
     files also have a row per line, numbered from 0. A file is unpacked twice, first to see that
     it can be read to its end, so none of its lines gets out if it can't; unpacked text is never
-    held whole. Spark leaves out files of 0 bytes.
+    held whole. Spark leaves out files of 0 bytes. It reads a few small files per partition; these
+    are put together to as many tasks as a shuffle has, so that small files don't make small tasks.
     """
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(path: str, numbers: list, lines: list, reason: str | None) -> pa.RecordBatch:
-            texts = pa.array(lines, pa.binary()).cast(pa.string()) if lines[0] is not None else pa.nulls(len(lines), pa.string())
-            columns = [pa.array([path] * len(lines)), pa.array(numbers, pa.int64()), texts, pa.array([reason] * len(lines), pa.string())]
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            path, line_no, line, reason = zip(*rows)
+            columns = [pa.array(path), pa.array(line_no, pa.int64()), pa.array(line, pa.binary()).cast(pa.string()), pa.array(reason, pa.string())]
             return pa.RecordBatch.from_arrays(columns, ["path", "line_no", "line", "reason"])
 
         for batch in batches:
+            rows, size = [], 0
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 data = memoryview(content.as_buffer())
                 reason = file_problem(data)
-                yield rows(path, [None], [None], reason)
+                rows.append((path, None, None, reason))
                 first = 0
                 for lines in lines_of(data) if reason is None else ():
-                    if lines:
-                        yield rows(path, list(range(first, first + len(lines))), lines, None)
-                        first += len(lines)
+                    rows += [(path, first + i, line, None) for i, line in enumerate(lines)]
+                    first += len(lines)
+                    size += sum(map(len, lines)) + len(lines)
+                    if size >= UNPACKED_BYTES:
+                        yield table(rows)
+                        rows, size = [], 0
+            if rows:
+                yield table(rows)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.gz").load(root)
     folder = root.rstrip("/").split("://")[-1].removeprefix("file:")
     relative = F.substring_index("path", f"{folder}/", -1)
-    return files.select(relative.alias("path"), "content").mapInArrow(load, "path string, line_no long, line string, reason string")
+    files = files.select(relative.alias("path"), "content").coalesce(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.mapInArrow(load, "path string, line_no long, line string, reason string")
 
 
 def archive_files(loaded: DataFrame) -> DataFrame:
