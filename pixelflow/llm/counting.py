@@ -30,13 +30,16 @@ def count_keys(
     most_frequent: int | None = None,
     least: int = 1,
     prepare: Callable[[pa.Array], pa.Array] = lambda column: column,
+    form: Callable[[np.ndarray, np.ndarray], pa.RecordBatch] | None = None,
+    schema: str = "key long, n long",
 ) -> DataFrame:
     """(key, n): how often each key, a positive number, occurs, pre-aggregated in every task, in parts.
 
     `prepare` may change the column of texts before it is cut into slices.
 
     With `most_frequent` and `least`, a task passes on only so many of its most frequent keys,
-    and none that it has seen less often.
+    and none that it has seen less often. With `form`, which gets sorted keys and their counts, it
+    passes them on as rows of another `schema`.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,6 +53,8 @@ def count_keys(
                 top = np.argsort(-counts, kind="stable")[:most_frequent]
                 top = top[counts[top] >= least]
                 keys, counts = keys[top], counts[top]
+            if form:
+                return form(keys, counts)
             return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
         for batch in batches:
@@ -63,4 +68,4 @@ def count_keys(
         if held:
             yield batch_of(*merged())
 
-    return docs.select("text").mapInArrow(count, "key long, n long")
+    return docs.select("text").mapInArrow(count, schema)

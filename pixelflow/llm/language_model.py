@@ -11,6 +11,10 @@ Seatings are sampled by Gibbs sweeps. Given the restaurants' totals after the la
 are independent of each other, so each task reseats the customers of its own words and only the
 totals (a few numbers per restaurant) pass through the driver. Draws are functions of word,
 sweep and customer: a task that runs again gets the same seating, and no seating is stored.
+
+Words are dealt over many parts by their hash. A task that reads texts gathers a block of them and
+sends each part one row with all tokens that it has to answer for, so a token takes a few bytes
+on its way; each part sends one row of sums per text back to the block.
 """
 
 from __future__ import annotations
@@ -20,11 +24,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pixelflow.llm.counting import count_keys
+from pixelflow.llm.counting import count_keys, counted
 from pixelflow.llm.storage import staged
 from pixelflow.llm.words import TextSlice, mix, text_slices, words
 from pixelflow.sources.tables import read_table
@@ -33,7 +38,11 @@ from pixelflow.sources.tables import read_table
 #: from 8 GB on, so that each still seats many customers.
 LEAST_CONTEXT_BITS = 8
 END = 1
-PAIRS = 1 << 62  # numbers of word pairs start here, above those of words
+
+#: Parts that words are dealt over: at least so many, and one for each so many bytes of text.
+LEAST_PARTS, PART_BYTES = 128, 1 << 23
+#: Tokens that a task gathers before it deals them over the parts.
+BLOCK_TOKENS = 1 << 20
 
 PAIR_STRENGTH = 10.0  # of the restaurants of single words below a group
 CONTEXT_DISCOUNT, CONTEXT_STRENGTH = 0.8, 10.0
@@ -41,8 +50,24 @@ WORD_DISCOUNT, WORD_STRENGTH = 0.75, 10.0
 SWEEPS, AVERAGED = 5, 3
 
 #: Probabilities (word, context) of the most frequent words that every task holds; the others meet
-#: their documents in a join.
+#: their documents in the parts.
 HELD_PROBABILITIES = 1 << 22
+#: Codes from here on are word numbers, those below are places among the held words.
+NUMBERS = 1 << 56
+
+#: Sums over tokens of a text, as they are sent.
+SUMS = {"known": np.int32, "base": np.float64, "log": np.float32}
+LEXICON = "part int, words binary, sizes binary, contexts binary, counts binary"
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then their second ones and so on, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def unpacked(value: pa.Scalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 @dataclass
@@ -52,19 +77,40 @@ class Contexts:
 
     bits: int
     frequent: np.ndarray  # sorted word numbers
+    parts: int
 
     @property
     def size(self) -> int:
         return 1 << self.bits
 
-    def before(self, tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """The context of each token of a slice."""
-        at = np.minimum(np.searchsorted(self.frequent, tokens), max(len(self.frequent) - 1, 0))
-        own = self.frequent[at] == tokens if len(self.frequent) else np.zeros(len(tokens), bool)
+    def after(self, before: np.ndarray) -> np.ndarray:
+        """The context that each word opens for the next one; 0 stands for no word."""
+        own, at = found_in(self.frequent, before)
         first = len(self.frequent) + 1
-        shared = first + (mix(tokens.astype(np.uint64)) % np.uint64(self.size - first)).astype(np.int64)
-        number = np.where(own, at + 1, shared)
-        return np.where(np.diff(row, prepend=-1) > 0, 0, np.append(0, number[:-1]))
+        shared = first + (mix(before.astype(np.uint64)) % np.uint64(self.size - first)).astype(np.int64)
+        return np.where(before == 0, 0, np.where(own, at + 1, shared))
+
+    def grouped(self, context: np.ndarray) -> np.ndarray:
+        return context > len(self.frequent)
+
+    def dealt(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(order, parts, edges): entries edges[i] to edges[i + 1] in that order belong to parts[i].
+
+        Equal numbers stand together.
+        """
+        spread_out = mix(numbers.astype(np.uint64))
+        order = np.argsort(spread_out, kind="stable")
+        part = ((spread_out[order] >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)).astype(np.int32)
+        edges = np.flatnonzero(np.diff(part, prepend=-1))
+        return order, part[edges], np.append(edges, len(part))
+
+
+def found_in(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is among the sorted known ones, and its place there."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[at] == values, at
 
 
 def tokens_of(part: TextSlice, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,13 +124,18 @@ def tokens_of(part: TextSlice, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(part.rows), np.bincount(found.row, minlength=part.rows) + 1)
 
 
+def words_before(tokens: np.ndarray, row: np.ndarray) -> np.ndarray:
+    return np.where(np.diff(row, prepend=-1) > 0, 0, np.append(0, tokens[:-1]))
+
+
 def choose_contexts(docs: DataFrame) -> Contexts:
     """As many contexts as the corpus has room for; half of them belong to its most frequent words."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    bits = max(LEAST_CONTEXT_BITS, LEAST_CONTEXT_BITS + (int(size).bit_length() - 30) // 4)
+    size = int(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1)
+    bits = max(LEAST_CONTEXT_BITS, LEAST_CONTEXT_BITS + (size.bit_length() - 30) // 4)
     seen = count_keys(docs, lambda part: tokens_of(part, bits)[0], most_frequent=8 << bits)
     top = seen.filter(F.col("key") != END).groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key")
-    return Contexts(bits, np.sort(np.array([row.key for row in top.limit(1 << (bits - 1)).collect()], np.int64)))
+    frequent = np.sort(np.array([row.key for row in top.limit(1 << (bits - 1)).collect()], np.int64))
+    return Contexts(bits, frequent, max(LEAST_PARTS, size // PART_BYTES))
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, seeds: np.ndarray) -> np.ndarray:
@@ -129,45 +180,111 @@ class Totals:
         return (own + new) / (WORD_STRENGTH + self.word_customers)
 
 
-def seatings(word: np.ndarray, context: np.ndarray, n: np.ndarray, history: list[Totals]) -> Iterator[tuple]:
-    """(context tables, word customers, word tables) after each sweep that follows a total of `history`.
-
-    Pairs are sorted by word; `word` numbers the distinct ones from 0.
-    """
-    size = int(word[-1]) + 1
-    seeds = mix(mix(word.astype(np.uint64)) + context.astype(np.uint64)) ^ mix(n.astype(np.uint64))
-    customers = np.bincount(word, minlength=size).astype(np.float64)
-    tables = np.ones(size)
+@dataclass
+class Entries:
+    """The words of a part of the lexicon, and each one's contexts with their counts."""
+
+    words: np.ndarray  # sorted word numbers
+    word: np.ndarray  # place in `words` of each pair of word and context
+    context: np.ndarray
+    n: np.ndarray
+
+    @staticmethod
+    def read(row: dict[str, pa.Scalar]) -> Entries:
+        sizes = unpacked(row["sizes"], np.int32)
+        word = np.repeat(np.arange(len(sizes)), sizes)
+        return Entries(unpacked(row["words"], np.int64), word, unpacked(row["contexts"], np.int32), unpacked(row["counts"], np.int64))
+
+    @staticmethod
+    def of_keys(keys: np.ndarray, n: np.ndarray, bits: int) -> Entries:
+        """From sorted keys, each a word number and a context of so many bits."""
+        numbers, word = np.unique(keys >> bits, return_inverse=True)
+        return Entries(numbers, word, (keys & ((1 << bits) - 1)).astype(np.int32), n)
+
+    def keys(self, bits: int) -> np.ndarray:
+        return self.words[self.word] << bits | self.context
+
+    def row(self, part: int) -> dict:
+        sizes = np.bincount(self.word, minlength=len(self.words)).astype(np.int32)
+        columns = {"words": self.words, "sizes": sizes, "contexts": self.context, "counts": self.n}
+        return {"part": part} | {name: packed(values) for name, values in columns.items()}
+
+    def counts(self) -> np.ndarray:
+        return np.bincount(self.word, weights=self.n, minlength=len(self.words)).astype(np.int64)
+
+    def only(self, chosen: np.ndarray) -> Entries:
+        """Those of some words, given as a mask."""
+        kept = chosen[self.word]
+        return Entries(self.words[chosen], (np.cumsum(chosen) - 1)[self.word[kept]], self.context[kept], self.n[kept])
+
+
+NO_ENTRIES = Entries(*(np.empty(0, np.int64) for _ in range(4)))
+
+
+def rows_of(table: pa.RecordBatch | pa.Table) -> Iterator[dict[str, pa.Scalar]]:
+    for i in range(table.num_rows):
+        yield {name: table.column(name)[i] for name in table.schema.names}
+
+
+def entries_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+    """The entries of lexicon rows, some parts at a time, whose words are not in order."""
+
+    def joined() -> Entries:
+        first = np.cumsum([0, *(len(e.words) for e in held)])
+        word = np.concatenate([e.word + start for e, start in zip(held, first)])
+        return Entries(*(np.concatenate(c) for c in ([e.words for e in held], [word], [e.context for e in held], [e.n for e in held])))
+
+    held: list[Entries] = []
+    for row in (row for batch in batches for row in rows_of(batch)):
+        held.append(Entries.read(row))
+        if sum(len(e.n) for e in held) >= BLOCK_TOKENS:
+            yield joined()
+            held = []
+    if held:
+        yield joined()
+
+
+def seatings(entries: Entries, history: list[Totals]) -> Iterator[tuple]:
+    """(context tables, word customers, word tables) after each sweep that follows a total of `history`."""
+    size = len(entries.words)
+    many = np.flatnonzero(entries.n > 1)  # the others have one table each
+    word, context, n = entries.word[many], entries.context[many], entries.n[many]
+    word_seeds = mix(entries.words.astype(np.uint64))
+    seeds = mix(word_seeds[word] + context.astype(np.uint64))
+    customers, tables = np.bincount(entries.word, minlength=size).astype(np.float64), np.ones(size)
+    single = customers - np.bincount(word, minlength=size)
+    at_tables = np.ones(len(entries.n))
     for sweep, totals in enumerate(history):
         salt = np.uint64((sweep + 1) << 40)
         parent = totals.word_probability(customers, tables)
-        at_tables = seat(n, totals.context_new()[context] * parent[word], CONTEXT_DISCOUNT, seeds + salt)
-        customers = np.bincount(word, weights=at_tables, minlength=size)
+        at_tables[many] = seat(n, totals.context_new()[context] * parent[word], CONTEXT_DISCOUNT, seeds + salt)
+        customers = single + np.bincount(word, weights=at_tables[many], minlength=size)
         even = (WORD_STRENGTH + WORD_DISCOUNT * totals.word_tables) / (totals.known_words + 1)
-        tables = seat(customers.astype(np.int64), np.full(size, even), WORD_DISCOUNT, seeds[:size] + salt)
+        tables = seat(customers.astype(np.int64), np.full(size, even), WORD_DISCOUNT, word_seeds + salt)
         yield at_tables, customers, tables
 
 
-def flat_pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word, context, n) of a batch of lexicon rows, one entry per pair."""
-    contexts, counts = batch.column("contexts"), batch.column("counts")
-    per_word = np.diff(contexts.offsets.to_numpy())
-    return np.repeat(np.arange(len(batch)), per_word), contexts.flatten().to_numpy().astype(np.int64), counts.flatten().to_numpy()
-
-
 def build_lexicon(docs: DataFrame, contexts: Contexts) -> DataFrame:
-    """(word, n, contexts, counts) of every distinct word of `docs`, written once."""
+    """One row of `Entries` for each part, with every distinct word of `docs`; written once."""
+    bits = contexts.bits
 
     def keys_of(part: TextSlice) -> np.ndarray:
-        tokens, row = tokens_of(part, contexts.bits)
-        return tokens << contexts.bits | contexts.before(tokens, row)
+        tokens, row = tokens_of(part, bits)
+        return tokens << bits | contexts.after(words_before(tokens, row))
+
+    def dealt(keys: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        order, parts, edges = contexts.dealt(keys >> bits)
+        places = (np.sort(order[a:b]) for a, b in zip(edges, edges[1:]))
+        return pa.RecordBatch.from_pylist([Entries.of_keys(keys[at], n[at], bits).row(part) for part, at in zip(parts.tolist(), places)], rows)
 
-    pairs = count_keys(docs, keys_of)
-    pairs = pairs.withColumn("word", F.shiftright("key", contexts.bits)).repartition("word")
-    pairs = pairs.groupBy("word", "key").agg(F.sum("n").alias("n"))
-    entry = F.struct((F.col("key") - F.shiftleft("word", contexts.bits)).cast("int").alias("context"), "n")
-    lexicon = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.array_sort(F.collect_list(entry)).alias("pairs"))
-    return staged(lexicon.select("word", "n", F.col("pairs.context").alias("contexts"), F.col("pairs.n").alias("counts")), "lexicon")
+    def merge(part: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        found = [Entries.read(row) for row in rows_of(table)]
+        keys, n = counted(np.concatenate([e.keys(bits) for e in found]), np.concatenate([e.n for e in found]))
+        return pa.Table.from_pylist([Entries.of_keys(keys, n, bits).row(part[0].as_py())], rows)
+
+    rows = pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in ("words", "sizes", "contexts", "counts"))])
+    counts = count_keys(docs, keys_of, form=dealt, schema=LEXICON)
+    return staged(counts.groupBy("part").applyInArrow(merge, LEXICON), "lexicon")
 
 
 def sample_totals(lexicon: DataFrame, contexts: int, sweeps: int = SWEEPS) -> list[Totals]:
@@ -176,16 +293,14 @@ def sample_totals(lexicon: DataFrame, contexts: int, sweeps: int = SWEEPS) -> li
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(2 * contexts + 3)
-        for batch in batches:
-            if not len(batch):
-                continue
-            word, context, n = flat_pairs(batch)
-            at_tables, customers, tables = np.ones(len(n)), np.bincount(word).astype(np.float64), np.ones(len(batch))
-            for at_tables, customers, tables in seatings(word, context, n, history):
+        for entries in entries_in(batches):
+            at_tables, tables = np.ones(len(entries.n)), np.ones(len(entries.words))
+            customers = np.bincount(entries.word).astype(np.float64)
+            for at_tables, customers, tables in seatings(entries, history):
                 pass
-            sums[:contexts] += np.bincount(context, weights=n, minlength=contexts)
-            sums[contexts:-3] += np.bincount(context, weights=at_tables, minlength=contexts)
-            sums[-3:] += customers.sum(), tables.sum(), len(batch)
+            sums[:contexts] += np.bincount(entries.context, weights=entries.n, minlength=contexts)
+            sums[contexts:-3] += np.bincount(entries.context, weights=at_tables, minlength=contexts)
+            sums[-3:] += customers.sum(), tables.sum(), len(entries.words)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["place", "total"])
 
     for _ in range(sweeps + 1):
@@ -197,64 +312,54 @@ def sample_totals(lexicon: DataFrame, contexts: int, sweeps: int = SWEEPS) -> li
     return history
 
 
-def word_probabilities(lexicon: DataFrame, history: list[Totals]) -> DataFrame:
-    """(word, n, contexts, own, shared): the averaged predictive probability of every word.
+def predicted(entries: Entries, history: list[Totals]) -> tuple[np.ndarray, np.ndarray]:
+    """(own, shared): the averaged predictive probability of every word.
 
-    In context c it is own[c] (0 if c isn't listed) plus, for each averaged sweep, the weight of
-    the shared restaurant in c times shared[sweep].
+    In context c it is that of `own` (0 if the word has no such entry) plus, for each averaged
+    sweep, the weight of the shared restaurant in c times shared[word, sweep].
     """
+    own, shared = np.zeros(len(entries.n)), []
+    for after, (at_tables, customers, tables) in zip(history[1:], seatings(entries, history[:-1])):
+        if len(history) - 1 - AVERAGED <= len(shared):
+            own += (entries.n - CONTEXT_DISCOUNT * at_tables) / (CONTEXT_STRENGTH + after.customers[entries.context]) / AVERAGED
+        shared.append(after.word_probability(customers, tables))
+    return own, np.stack(shared[-AVERAGED:], axis=1)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            word, context, n = flat_pairs(batch)
-            own, shared = np.zeros(len(n)), []
-            for after, (at_tables, customers, tables) in zip(history[1:], seatings(word, context, n, history[:-1])):
-                if len(history) - 1 - AVERAGED <= len(shared):
-                    own += (n - CONTEXT_DISCOUNT * at_tables) / (CONTEXT_STRENGTH + after.customers[context]) / AVERAGED
-                shared.append(after.word_probability(customers, tables))
-            last = np.stack(shared[-AVERAGED:], axis=1)
-            columns = [
-                batch.column("word"),
-                batch.column("n"),
-                batch.column("contexts"),
-                pa.ListArray.from_arrays(batch.column("contexts").offsets, pa.array(own)),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * AVERAGED, pa.int32()), pa.array(last.ravel())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "contexts", "own", "shared"])
-
-    return lexicon.mapInArrow(predict, "word long, n long, contexts array<int>, own array<double>, shared array<double>")
-
-
-def held_words(model: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def held_words(lexicon: DataFrame, history: list[Totals], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted word numbers, counts and log10 probabilities by context of the most frequent words.
 
     At most HELD_PROBABILITIES are held; the least count among them follows from a histogram.
     """
-    bucket = F.floor(F.log("n") * 20)
+
+    def buckets(entries: Entries) -> np.ndarray:
+        return np.floor(np.log(entries.counts()) * 20).astype(np.int64)
+
+    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in entries_in(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in counted(buckets(entries))], ["bucket", "n"])
+
     least, held = None, 0
-    for row in sorted(model.groupBy(bucket.alias("bucket")).count().collect(), key=lambda r: -r.bucket):
-        held += row["count"]
+    seen = lexicon.mapInArrow(histogram, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    for row in sorted(seen.collect(), key=lambda r: -r.bucket):
+        held += row.n
         if held * weights.shape[1] > HELD_PROBABILITIES:
             break
         least = row.bucket
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            shared = batch.column("shared").flatten().to_numpy().reshape(len(batch), -1)
-            dense = shared @ weights
-            contexts = batch.column("contexts")
-            word = np.repeat(np.arange(len(batch)), np.diff(contexts.offsets.to_numpy()))
-            dense[word, contexts.flatten().to_numpy()] += batch.column("own").flatten().to_numpy()
-            packed = [batch.column("word").to_numpy(), batch.column("n").to_numpy(), np.log10(dense).astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in packed], ["word", "n", "dense"])
+        for entries in entries_in(batches):
+            entries = entries.only(buckets(entries) >= least)
+            if len(entries.words):
+                own, shared = predicted(entries, history)
+                dense = shared @ weights
+                dense[entries.word, entries.context] += own
+                values = [entries.words, entries.counts(), np.log10(dense).astype(np.float32)]
+                yield pa.RecordBatch.from_arrays([pa.array([v.tobytes()], pa.binary()) for v in values], ["word", "n", "dense"])
 
     if least is None:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, weights.shape[1]), np.float32)
-    parts = model.filter(bucket >= least).mapInArrow(pack, "word binary, n binary, dense binary").collect()
+    parts = lexicon.mapInArrow(pack, "word binary, n binary, dense binary").collect()
     word = np.frombuffer(b"".join(p.word for p in parts), np.int64)
     order = np.argsort(word)
     n = np.frombuffer(b"".join(p.n for p in parts), np.int64)
@@ -262,64 +367,182 @@ def held_words(model: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return word[order], n[order], dense[order]
 
 
-def token_sums(texts: DataFrame, contexts: Contexts, held: Broadcast, smoothed: float) -> DataFrame:
-    """For each text one row of sums over its held tokens, and one row for each token that needs more.
+@dataclass
+class Model:
+    """What every task needs to score tokens."""
+
+    contexts: Contexts
+    history: list[Totals]
+    weights: np.ndarray  # of the shared restaurant, by averaged sweep and context
+    held: tuple[np.ndarray, np.ndarray, np.ndarray]
+
+    @property
+    def smoothed(self) -> float:
+        return self.history[-1].customers.sum() + 0.1 * (self.history[-1].known_words + 1)
+
+    def base(self, n: np.ndarray) -> np.ndarray:
+        return np.log10((n + 0.1) / self.smoothed)
+
+    def lead(self, tokens: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """What a word of a group takes from the probability of the word after it."""
+        grouped = (tokens != END) & ~found_in(self.contexts.frequent, tokens)[0]
+        return np.where(grouped, np.log10(PAIR_STRENGTH / (n + PAIR_STRENGTH)), 0.0)
+
+
+def questions(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """For each block of texts one row with their ids and sums over the tokens that need no part,
+    and for each part up to two rows with the tokens that it has to answer for.
 
-    Sums have context -1 and a word number without meaning, which spreads them over partitions.
-    A token that is not held has its word and context. After a word of a group, `before` is that
-    word, and `learned` is 1 in a text that the model learns from. A held token there has context
-    -2, a number of the pair as its word, and in `log` its probability in the group. `leads` marks
-    words of a group that are not held.
+    Where the next word is held, a pair belongs to the part of its first word (`held`), else to
+    that of its second one. `keys` are the numbers of these words, each with so many (`times`)
+    `others`, the codes of the pairs' other words. `texts` is twice the text's place in the block,
+    plus 1 if the model learns from it.
     """
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model: Model = shared.value
+        contexts, (held_word, held_n, held_log) = model.contexts, model.held
+        name = TaskContext.get().partitionId() << 32
+        gathered: list[tuple] = []
+
+        def block() -> pa.RecordBatch:
+            ids, learns, tokens, lengths = (list(parts) for parts in zip(*gathered))
+            tokens, lengths, learns = np.concatenate(tokens), np.concatenate(lengths), np.concatenate(learns)
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            before = words_before(tokens, row)
+            context = contexts.after(before)
+            is_held, at = found_in(held_word, tokens)
+            grouped = contexts.grouped(context)
+            codes = np.where(is_held, at, tokens + NUMBERS)
+
+            known, place = np.bincount(row[is_held], minlength=len(lengths)), at[is_held]
+            logs = model.lead(held_word, held_n)[place] + np.where(grouped[is_held], 0.0, held_log[place, context[is_held]])
+            base, logs = (np.bincount(row[is_held], weights=v, minlength=len(lengths)) for v in (model.base(held_n)[place], logs))
+            own = {"texts": np.arange(len(lengths), dtype=np.int32), "tokens": lengths}
+            own |= {c: v.astype(SUMS[c]) for c, v in (("known", known), ("base", base), ("log", logs))}
+            part = int(mix(np.array([name], np.uint64))[0] % np.uint64(contexts.parts))
+            rows = [{"part": part, "block": name, "ids": pa.concat_arrays(ids).to_pylist()} | {c: packed(v) for c, v in own.items()}]
+
+            codes_before = np.where(before == 0, NUMBERS, np.append(0, codes[:-1]))
+            marked = (2 * row + learns[row]).astype(np.int32)
+            for first, chosen, key, other in ((False, ~is_held, tokens, codes_before), (True, is_held & grouped, before, codes)):
+                chosen = np.flatnonzero(chosen)
+                order, parts, edges = contexts.dealt(key[chosen])
+                order = chosen[order]
+                for part, a, b in zip(parts.tolist(), edges, edges[1:]):
+                    keys = key[order[a:b]]
+                    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+                    columns = {"keys": keys[starts], "times": np.diff(np.append(starts, b - a)).astype(np.int32)}
+                    columns |= {"others": other[order[a:b]], "texts": marked[order[a:b]]}
+                    rows.append({"part": part, "block": name, "held": first} | {c: packed(v) for c, v in columns.items()})
+            kinds = [pa.int32(), pa.int64(), pa.list_(ids[0].type), pa.bool_()]
+            return pa.RecordBatch.from_pylist(rows, pa.schema([*zip(names, kinds), *((c, pa.binary()) for c in names[4:])]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_word, held_n, held_log = held.value
-        held_base = np.log10((held_n + 0.1) / smoothed)
-        held_lead = np.log10(PAIR_STRENGTH / (held_n + PAIR_STRENGTH))
         for batch in batches:
             learns = batch.column(2).to_numpy(zero_copy_only=False)
             for part in text_slices(batch.column(1)):
                 tokens, row = tokens_of(part, contexts.bits)
-                context = contexts.before(tokens, row)
-                grouped = context > len(contexts.frequent)
-                leads = np.append(grouped[1:], False)
-                before = np.where(grouped, np.append(0, tokens[:-1]), 0)
-                at = np.minimum(np.searchsorted(held_word, tokens), max(len(held_word) - 1, 0))
-                is_held = held_word[at] == tokens if len(held_word) else np.zeros(len(at), bool)
-                other, paired = np.flatnonzero(~is_held), np.flatnonzero(is_held & grouped)
-                pair = mix(mix(before[paired].astype(np.uint64)) + tokens[paired].astype(np.uint64))
-                chance = 10.0 ** held_log[at[paired], context[paired]]
-                logs = np.where(leads[is_held], held_lead[at[is_held]], 0.0)
-                logs += np.where(grouped[is_held], 0.0, held_log[at[is_held], context[is_held]])
-                at, inside = at[is_held], row[is_held]
-                base, logs = (np.bincount(inside, weights=values, minlength=part.rows) for values in (held_base[at], logs))
-                texts, single = np.arange(part.rows), np.append(other, paired)
-                nothing = np.zeros(len(single))
-                ids = batch.column(0).slice(part.first, part.rows)
-                learned = grouped & learns[part.first : part.first + part.rows][row]
-                columns = {
-                    "id": ids.take(pa.array(np.append(texts, row[single]))),
-                    "word": np.concatenate([
-                        (mix(texts.astype(np.uint64)) >> np.uint64(1)).astype(np.int64),
-                        tokens[other],
-                        (pair >> np.uint64(2)).astype(np.int64) | PAIRS,
-                    ]),
-                    "before": np.concatenate([np.zeros(part.rows, np.int64), before[other], np.zeros(len(paired), np.int64)]),
-                    "context": np.concatenate([np.full(part.rows, -1), context[other], np.full(len(paired), -2)]).astype(np.int32),
-                    "learned": np.append(np.zeros(part.rows), learned[single]).astype(np.int32),
-                    "leads": np.concatenate([np.zeros(part.rows, bool), leads[other], np.zeros(len(paired), bool)]),
-                    "tokens": np.append(np.bincount(row, minlength=part.rows), nothing).astype(np.int64),
-                    "known": np.append(np.bincount(inside, minlength=part.rows), nothing).astype(np.int64),
-                    "base": np.append(base, nothing),
-                    "log": np.concatenate([logs, np.zeros(len(other)), chance]),
-                }
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+                inside = slice(part.first, part.first + part.rows)
+                gathered.append((batch.column(0)[inside], learns[inside], tokens, np.bincount(row, minlength=part.rows)))
+                if sum(len(g[2]) for g in gathered) >= BLOCK_TOKENS:
+                    yield block()
+                    name, gathered = name + 1, []
+        if gathered:
+            yield block()
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(
-        score,
-        f"id {kind}, word long, before long, context int, learned int, leads boolean, tokens long, known long, base double, log double",
-    )
+    names = ["part", "block", "ids", "held", "tokens", "known", "base", "log", "keys", "times", "others", "texts"]
+    binary = ", ".join(f"{c} binary" for c in names[4:])
+    return texts.mapInArrow(ask, f"part int, block long, ids array<{kind}>, held boolean, {binary}")
+
+
+def answers(asked: DataFrame, lexicon: DataFrame, shared: Broadcast) -> DataFrame:
+    """Sums over the tokens of each part, by block and text, beside the blocks' own rows.
+
+    `texts` are places in the block.
+    """
+
+    def gathered(rows: list[dict[str, pa.Scalar]]) -> tuple[np.ndarray, ...]:
+        """(key, other, learned, text) of every token; `text` has the row's place in its upper half."""
+        keys, others, learned, texts = [], [], [], []
+        for place, row in enumerate(rows):
+            text = unpacked(row["texts"], np.int32)
+            keys.append(np.repeat(unpacked(row["keys"], np.int64), unpacked(row["times"], np.int32)))
+            others.append(unpacked(row["others"], np.int64))
+            learned.append(text & 1)
+            texts.append((text >> 1) + (np.int64(place) << 32))
+        return tuple(map(np.concatenate, (keys, others, learned, texts)))
+
+    def of_held(model: Model, before: np.ndarray, place: np.ndarray, pairs: np.ndarray) -> dict[str, np.ndarray]:
+        chance = 10.0 ** model.held[2][place, model.contexts.after(before)]
+        return {"log": np.log10(chance + pairs / PAIR_STRENGTH)}
+
+    def of_others(model: Model, entries: Entries, tokens: np.ndarray, code: np.ndarray, pairs: np.ndarray) -> dict[str, np.ndarray]:
+        held_word, bits = model.held[0], model.contexts.bits
+        before = code - NUMBERS
+        before[code < NUMBERS] = held_word[code[code < NUMBERS]]
+        context = model.contexts.after(before)
+        known, at = found_in(entries.words, tokens)
+        n, by_sweep = np.zeros(len(tokens)), np.empty((len(tokens), AVERAGED))
+        by_sweep[:] = [totals.word_probability(0, 0) for totals in model.history[-AVERAGED:]]
+        own = np.zeros(len(tokens))
+        if known.any():
+            of_pairs, of_words = predicted(entries, model.history)
+            n[known], by_sweep[known] = entries.counts()[at[known]], of_words[at[known]]
+            listed, entry = found_in(entries.word << bits | entries.context, at << bits | context)
+            own = np.where(known & listed, of_pairs[entry], 0.0)
+        chance = own + (by_sweep * model.weights.T[context]).sum(axis=1)
+        chance += np.where(model.contexts.grouped(context), pairs, 0) / PAIR_STRENGTH
+        return {"known": known, "base": model.base(n), "log": np.log10(chance) + model.lead(tokens, n)}
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        model: Model = shared.value
+        own = asked.filter(asked["ids"].is_valid()).select(names)
+        found = []
+        for held in (False, True):
+            rows = list(rows_of(asked.filter(pc.equal(asked["held"], held))))
+            if not rows:
+                continue
+            key, other, learned, text = gathered(rows)
+            _, pair = np.unique(mix(mix(key.astype(np.uint64)) + other.astype(np.uint64)), return_inverse=True)
+            pairs = np.bincount(pair, weights=learned)[pair]
+            if held:
+                sums = of_held(model, key, other, pairs)
+            else:
+                entries = [Entries.read(row) for row in rows_of(known)] or [NO_ENTRIES]
+                entries = entries[0].only(~found_in(model.held[0], entries[0].words)[0])
+                sums = of_others(model, entries, key, other, pairs)
+            texts, place = np.unique(text, return_inverse=True)
+            sums = {c: np.bincount(place, weights=v, minlength=len(texts)).astype(SUMS[c]) for c, v in sums.items()}
+            edges = np.searchsorted(texts, np.arange(len(rows) + 1) << 32)
+            for row, a, b in zip(rows, edges, edges[1:]):
+                columns = {"texts": texts[a:b].astype(np.int32)} | {c: v[a:b] for c, v in sums.items()}
+                found.append({"block": row["block"].as_py()} | {c: packed(v) for c, v in columns.items()})
+        return pa.concat_tables([own, pa.Table.from_pylist(found, own.schema)])
+
+    names = ["block", "ids", "tokens", "known", "base", "log", "texts"]
+    schema = ", ".join(f"{c} {asked.schema[c].dataType.simpleString()}" for c in names)
+    return asked.groupBy("part").cogroup(lexicon.groupBy("part")).applyInArrow(answer, schema)
+
+
+def added_up(answered: DataFrame) -> DataFrame:
+    """(id, n_tokens, n_known, base_score, score) of each text, from the sums of all parts."""
+
+    def add_up(table: pa.Table) -> pa.Table:
+        rows = list(rows_of(table))
+        block = next(row for row in rows if row["ids"].is_valid)
+        ids = block["ids"].values
+        sums = {c: np.zeros(len(ids)) for c in SUMS}
+        for row in rows:
+            texts = unpacked(row["texts"], np.int32)
+            for c, kind in SUMS.items():
+                if row[c].is_valid:
+                    sums[c][texts] += unpacked(row[c], kind)
+        columns = [ids, unpacked(block["tokens"], np.int64), sums["known"].astype(np.int64), sums["base"], sums["log"]]
+        return pa.table([pa.array(c) for c in columns], ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    kind = answered.schema["ids"].dataType.elementType.simpleString()
+    return answered.groupBy("block").applyInArrow(add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
 def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -336,32 +559,16 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     contexts = choose_contexts(learned)
     lexicon = build_lexicon(learned, contexts)
     history = sample_totals(lexicon, contexts.size)
-    last = history[-AVERAGED:]
-    weights = np.stack([totals.backoff() for totals in last]) / AVERAGED
-    model = staged(word_probabilities(lexicon, history), "word_probabilities")
-    held = docs.sparkSession.sparkContext.broadcast(held_words(model, weights))
-    train_tokens = int(last[-1].customers.sum())
-    smoothed = train_tokens + 0.1 * (last[-1].known_words + 1)
-
-    weighted = [(c - 1, weights[:, c - 1].tolist() if c else [0.0] * AVERAGED) for c in range(contexts.size + 1)]
-    weighted.append((-2, [0.0] * AVERAGED))
-    backoff = docs.sparkSession.createDataFrame(weighted, "context int, backoff array<double>")
-    rows = token_sums(texts, contexts, held, smoothed).join(model, "word", "left").join(backoff, "context")
-    pairs = F.sum("learned").over(Window.partitionBy("word", "before"))
-    rows = rows.withColumn("pairs", pairs)
-    single, position = F.col("context") >= 0, F.array_position("contexts", F.col("context")).cast("int")
-    chance = F.when(position > 0, F.get("own", position - 1)).otherwise(0.0)
-    for sweep, totals in enumerate(last):
-        chance += F.get("backoff", F.lit(sweep)) * F.coalesce(F.get("shared", F.lit(sweep)), F.lit(float(totals.word_probability(0, 0))))
-    chance = F.when(single, chance).otherwise(F.col("log")) + F.col("pairs") / PAIR_STRENGTH
-    lead = F.when(F.col("leads"), F.log10(PAIR_STRENGTH / (F.coalesce("n", F.lit(0)) + PAIR_STRENGTH))).otherwise(0.0)
-    base = F.log10((F.coalesce("n", F.lit(0)) + 0.1) / smoothed)
-    return rows.groupBy(F.col("id").alias(id_column)).agg(
-        F.sum("tokens").alias("n_tokens"),
-        F.sum(F.when(single, F.col("n").isNotNull().cast("long")).otherwise(F.col("known"))).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        F.sum(F.when(single, base).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(F.col("context") == -1, F.col("log")).otherwise(F.log10(chance) + lead)).alias("score"),
+    weights = np.stack([totals.backoff() for totals in history[-AVERAGED:]]) / AVERAGED
+    model = Model(contexts, history, weights, held_words(lexicon, history, weights))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scored = added_up(answers(questions(texts, shared), lexicon, shared))
+    return scored.groupBy(F.col("id").alias(id_column)).agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"),
+        F.lit(int(history[-1].customers.sum())).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"),
+        F.sum("score").alias("score"),
     )
 
 

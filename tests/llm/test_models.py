@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -45,6 +46,20 @@ def test_every_word_has_its_own_followers(spark):
     assert all(scores[1000 + k] > scores[5000 + k] + 1 for k in range(0, 500, 10))
 
 
+def test_a_token_takes_few_bytes_on_its_way(spark):
+    # made-up words, as unevenly frequent as those of real texts
+    draw = np.random.default_rng(1).zipf(1.2, (2000, 200)) % 100_000
+    docs = spark.createDataFrame([(i, " ".join(f"w{k}" for k in row)) for i, row in enumerate(draw)], "doc_id long, text string").coalesce(2)
+
+    def shuffled() -> dict[Path, int]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file: file.stat().st_size for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    earlier = shuffled()
+    assert score_texts(docs, F.lit(True)).agg(F.sum("n_tokens")).first()[0] == 2000 * 201
+    assert 0 < sum(size for file, size in shuffled().items() if file not in earlier) < 11 * draw.size
+
+
 def test_insults_are_found_in_new_forms(spark):
     # made-up words; the stem "grobz" stands for an insult
     rows = [(i, f"ab{i % 7} cd{i % 5} ef{i % 3}" + f" grobz{i % 40}" * (i % 4 == 0)) for i in range(400)] + [(400, None)]
